@@ -29,7 +29,21 @@ from docweave.operators.lookup import mentions_by_holder as holders_count
 from docweave.operators.numbering import number_rows
 from docweave.plans import ingest
 from docweave.session import read_table, work_path
+from docweave.operators.index_checks import audit_vectors as audit_of
+from docweave.operators.index_checks import duplicate_chunk_ids as duplicates_of
+from docweave.operators.index_checks import index_delta as delta_of
+from docweave.operators.index_checks import stale_chunks as stale_of
+from docweave.plans.reload import reload_checkpoints, winning_records
+from docweave.sinks import checkpoints as checkpoint_sink
 from docweave.sinks.index_table import IndexTable
+from docweave.sources.checkpoints import (
+    checkpoint_files,
+    conform,
+    fail_on_bad_units,
+    loadable_records,
+    parse_checkpoints,
+    quarantine,
+)
 
 SERP_TEXT = ("name", "search_result_title", "search_result_link", "search_result_snippet",
              "page_description", "page_content", "page_language")
@@ -217,3 +231,109 @@ def ingest_search_results(spark: SparkSession, tables: str) -> DataFrame:
     index = IndexTable(spark, work_path(spark, "index"))
     table, _ = ingest.checkpoint_and_load(chunks, work_path(spark, "chunks"), index, reset=True)
     return table.select(*CHUNK_COLUMNS)
+
+
+# ----------------------------------------------------------------------------
+# Checkpoints and the index table
+
+def _checkpoint_units(spark, tables):
+    return parse_checkpoints(read_table(spark, tables, "checkpoint_files"))
+
+
+def _index_rows(spark, tables):
+    return read_table(spark, tables, "index_chunks").drop("loaded_at")
+
+
+def _seeded_index(spark, tables) -> IndexTable:
+    """A new index table whose first version holds the current index rows."""
+    index = IndexTable(spark, work_path(spark, "index"))
+    index.write_version(_index_rows(spark, tables))
+    return index
+
+
+RECORD_COLUMNS = ("path", "pos") + CHUNK_COLUMNS + ("embedding",)
+
+
+def scan_chunks_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Records of JSON array checkpoints; a file that is not one array fails the job."""
+    units = _checkpoint_units(spark, tables).filter(F.col("kind") == "json")
+    return fail_on_bad_units(units).select(*RECORD_COLUMNS)
+
+
+def scan_chunks_jsonl(spark: SparkSession, tables: str) -> DataFrame:
+    """Records of JSON Lines checkpoints; a malformed line fails the job."""
+    units = _checkpoint_units(spark, tables).filter(F.col("kind") == "jsonl")
+    return fail_on_bad_units(units).select(*RECORD_COLUMNS)
+
+
+def quarantine_checkpoint_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Checkpoint lines, files and records that cannot be loaded, with the reason."""
+    return quarantine(_checkpoint_units(spark, tables))
+
+
+def conform_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Checkpoint records of parsable files that fit the index schema."""
+    return conform(loadable_records(_checkpoint_units(spark, tables))).select(*RECORD_COLUMNS)
+
+
+def duplicate_chunk_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids repeated across checkpoints, with version counts and the kept file."""
+    return duplicates_of(loadable_records(_checkpoint_units(spark, tables)))
+
+
+def upsert_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """The index after loading the winning checkpoint records by id."""
+    index = _seeded_index(spark, tables)
+    files = read_table(spark, tables, "checkpoint_files")
+    return index.upsert(winning_records(files)).select(*CHUNK_COLUMNS, "embedding")
+
+
+def reload(spark: SparkSession, tables: str) -> DataFrame:
+    """Reset the index and load it from every checkpoint file."""
+    index = _seeded_index(spark, tables)
+    table, _, _ = reload_checkpoints(read_table(spark, tables, "checkpoint_files"), index, reset=True)
+    return table.select(*CHUNK_COLUMNS, "embedding")
+
+
+def index_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """New, changed, unchanged and index-only chunk ids of a reload."""
+    loaded = winning_records(read_table(spark, tables, "checkpoint_files"))
+    return delta_of(loaded, _index_rows(spark, tables))
+
+
+def stale_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Index chunks that a reload of the checkpoints would leave behind."""
+    loaded = winning_records(read_table(spark, tables, "checkpoint_files"))
+    return stale_of(_index_rows(spark, tables), loaded)
+
+
+def audit_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Index chunks whose stored vector is missing or unusable."""
+    return audit_of(read_table(spark, tables, "index_chunks"))
+
+
+def reset_index_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The index after a requested reset: empty, with the index schema."""
+    index = _seeded_index(spark, tables)
+    return index.reset()
+
+
+def _write_and_read(spark, tables, fmt):
+    rows = _index_rows(spark, tables)
+    folder = work_path(spark, f"checkpoint-{fmt}")
+    if fmt == "json":
+        checkpoint_sink.write_chunks_json(rows, folder)
+    else:
+        checkpoint_sink.write_chunks_jsonl(rows, folder)
+    units = parse_checkpoints(checkpoint_files(spark, folder, kind=fmt))
+    return fail_on_bad_units(units).select(*CHUNK_COLUMNS, "embedding")
+
+
+def write_chunks_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Index rows saved as JSON array files, then read back."""
+    return _write_and_read(spark, tables, "json")
+
+
+def write_chunks_jsonl(spark: SparkSession, tables: str) -> DataFrame:
+    """Index rows saved as JSON Lines files, then read back."""
+    return _write_and_read(spark, tables, "jsonl")
