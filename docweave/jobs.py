@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.config import CONTENT_FIELDS, EMBED_BATCH, METADATA_FIELDS, UPLOAD_BATCH
+from docweave.config import METADATA_FIELDS, VECTOR_DIM
 from docweave.functions import snippets as snip
 from docweave.functions.text import clean_text, normalize_key as key_of, normalize_whitespace as collapse_ws
 from docweave.functions.text import null_invalid as invalid_to_null
@@ -26,6 +26,8 @@ from docweave.operators.lookup import enrich_lookup as enrich
 from docweave.operators.lookup import lookup_conflicts as conflicts_of
 from docweave.operators.lookup import lookup_rows
 from docweave.operators.lookup import mentions_by_holder as holders_count
+from docweave.operators import search, vector_index
+from docweave.operators.embedding import HashingEmbedder
 from docweave.operators.numbering import number_rows
 from docweave.plans import ingest
 from docweave.session import read_table, work_path
@@ -337,3 +339,74 @@ def write_chunks_json(spark: SparkSession, tables: str) -> DataFrame:
 def write_chunks_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     """Index rows saved as JSON Lines files, then read back."""
     return _write_and_read(spark, tables, "jsonl")
+
+
+# ----------------------------------------------------------------------------
+# Search over the index
+
+def _search_inputs(spark, tables):
+    return read_table(spark, tables, "index_chunks"), read_table(spark, tables, "search_requests")
+
+
+def filter_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Index chunks matching each filtered request, without the vector."""
+    return search.filter_chunks(*_search_inputs(spark, tables))
+
+
+def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
+    """Document and collection frequency of every term of the index."""
+    return search.term_statistics(read_table(spark, tables, "index_chunks"))
+
+
+def keyword_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """BM25 top k per keyword request."""
+    return search.keyword_topk(*_search_inputs(spark, tables))
+
+
+def filtered_keyword_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """BM25 top k per keyword request among chunks matching its filters."""
+    return search.keyword_topk(*_search_inputs(spark, tables), filtered=True)
+
+
+def vector_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact cosine top k per vector request."""
+    return search.vector_topk(*_search_inputs(spark, tables))
+
+
+def filtered_vector_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact cosine top k per vector request among chunks matching its filters."""
+    return search.vector_topk(*_search_inputs(spark, tables), filtered=True)
+
+
+def hybrid_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """Reciprocal rank fusion of keyword and vector lists per hybrid request."""
+    return search.hybrid_topk(*_search_inputs(spark, tables))
+
+
+def text_query_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """Cosine top k per text request, its text embedded with the hashing model."""
+    chunks, requests = _search_inputs(spark, tables)
+    return search.text_query_topk(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM)
+
+
+def serve_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every logged request answered by its mode and filters."""
+    chunks, requests = _search_inputs(spark, tables)
+    return search.serve(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM)
+
+
+def build_vector_partitions(spark: SparkSession, tables: str) -> DataFrame:
+    """K-means partitions of the index vectors."""
+    assignments, _ = vector_index.kmeans_partitions(read_table(spark, tables, "index_chunks"))
+    return assignments
+
+
+def ann_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate cosine top k per vector request, probing k-means partitions."""
+    return vector_index.ann_topk(*_search_inputs(spark, tables))
+
+
+def ann_recall_at_k(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of the exact top k that the approximate search finds, per request."""
+    chunks, requests = _search_inputs(spark, tables)
+    return vector_index.recall_at_k(search.vector_topk(chunks, requests), vector_index.ann_topk(chunks, requests))
