@@ -193,3 +193,41 @@ def word_pieces(tokens, max_bytes: int, size: int) -> Column:
             F.raise_error(F.lit(f"one token is longer than {max_bytes} bytes")).cast("struct<start:int,len:int,suffix:string>"),
         ).otherwise(p),
     )
+
+
+def bpe_doc_stats(tokenizer: BpeTokenizer, size: int, overlap: int, min_tokens: int, max_bytes: int):
+    """A pandas UDF: per text, struct<n_tokens, n_windows, n_chunks> as the
+    chunker would produce them. Windows are decoded only when the whole text
+    could possibly overflow the byte cap."""
+    check_window(size, overlap)
+    schema = T.StructType([
+        T.StructField("n_tokens", T.IntegerType()),
+        T.StructField("n_windows", T.IntegerType()),
+        T.StructField("n_chunks", T.IntegerType()),
+    ])
+
+    def stats(text):
+        enc = tokenizer.load()
+        tokens = enc.encode_ordinary(text or "")
+        offsets = window_offsets(len(tokens), size, overlap)
+        kept = [tokens[o:o + size] for o in offsets if len(tokens[o:o + size]) >= min_tokens]
+        if len((text or "").encode("utf-8")) + 6 * len(offsets) <= max_bytes:
+            chunks = len(kept)
+        else:
+            chunks = sum(1 for w in kept for _ in split_to_fit(enc, w, max_bytes))
+        return {"n_tokens": len(tokens), "n_windows": len(offsets), "n_chunks": chunks}
+
+    @F.pandas_udf(schema)
+    def doc_stats(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([stats(t) for t in texts], columns=["n_tokens", "n_windows", "n_chunks"])
+
+    return doc_stats
+
+
+def window_sizes(n_tokens, size: int, overlap: int) -> Column:
+    """Token counts of the windows of a document with `n_tokens` tokens."""
+    check_window(size, overlap)
+    offsets = F.when(n_tokens > 0, F.sequence(F.lit(0), n_tokens - 1, F.lit(size - overlap))).otherwise(
+        F.array().cast("array<int>")
+    )
+    return F.transform(offsets, lambda o: F.least(F.lit(size), n_tokens - o))

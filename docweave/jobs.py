@@ -12,12 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.config import METADATA_FIELDS, VECTOR_DIM
+from docweave.config import (
+    CHUNK_OVERLAP,
+    CHUNK_SIZE,
+    MAX_CHUNK_BYTES,
+    METADATA_FIELDS,
+    MIN_CHUNK_TOKENS,
+    VECTOR_DIM,
+)
 from docweave.functions import snippets as snip
 from docweave.functions.text import clean_text, normalize_key as key_of, normalize_whitespace as collapse_ws
 from docweave.functions.text import null_invalid as invalid_to_null
 from docweave.functions.text import strip_html as html_text
-from docweave.functions.tokens import BpeTokenizer
+from docweave.functions.tokens import BpeTokenizer, bpe_doc_stats, window_sizes
 from docweave.operators import chunking
 from docweave.operators.chunking import chunk_id, chunk_words
 from docweave.operators.documents import assembled_content, serp_documents
@@ -28,7 +35,11 @@ from docweave.operators.lookup import lookup_rows
 from docweave.operators.lookup import mentions_by_holder as holders_count
 from docweave.operators import search, vector_index
 from docweave.operators.embedding import HashingEmbedder
+from docweave.operators import reports
+from docweave.operators.embedding import embed_column
+from docweave.operators.lookup import document_key
 from docweave.operators.numbering import number_rows
+from docweave.sinks.delivery import JsonFolderClient, deliver
 from docweave.plans import ingest
 from docweave.session import read_table, work_path
 from docweave.operators.index_checks import audit_vectors as audit_of
@@ -410,3 +421,106 @@ def ann_recall_at_k(spark: SparkSession, tables: str) -> DataFrame:
     """Share of the exact top k that the approximate search finds, per request."""
     chunks, requests = _search_inputs(spark, tables)
     return vector_index.recall_at_k(search.vector_topk(chunks, requests), vector_index.ann_topk(chunks, requests))
+
+
+# ----------------------------------------------------------------------------
+# Reports over search-result rows
+
+def _row_stats(spark, tables):
+    """Every search-result row with its lookup key, content and the chunker's
+    per-document counts."""
+    serp = _serp(spark, tables)
+    stats = bpe_doc_stats(BpeTokenizer.resolve(), CHUNK_SIZE, CHUNK_OVERLAP, MIN_CHUNK_TOKENS, MAX_CHUNK_BYTES)
+    rows = serp.select(
+        document_key(F.col("name")).alias("key"),
+        invalid_to_null("page_language").alias("page_language"),
+        assembled_content(serp).alias("content"),
+    )
+    return rows.withColumn("s", stats(F.col("content")))
+
+
+def language_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents, chunks and tokens per page language."""
+    rows = _row_stats(spark, tables)
+    return reports.language_summary(rows.filter(F.length("content") > 0))
+
+
+def approx_distinct_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct result links and exact rows per page language."""
+    return reports.approx_distinct_links(read_table(spark, tables, "serp_rows"))
+
+
+def company_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents, chunks and lookup presence per company."""
+    return reports.company_coverage(_row_stats(spark, tables), lookup_of(lookup_rows(_holders(spark, tables))))
+
+
+def ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows read, documents, chunks, request batches and lookup keys of an ingest."""
+    return reports.ingest_counts(_row_stats(spark, tables), lookup_of(lookup_rows(_holders(spark, tables))))
+
+
+def chunk_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quantiles of document and kept-window token counts."""
+    rows = _row_stats(spark, tables).filter(F.length("content") > 0).select(F.col("s.n_tokens").alias("n_tokens"))
+    windows = rows.select(F.explode(window_sizes(F.col("n_tokens"), CHUNK_SIZE, CHUNK_OVERLAP)).alias("n_tokens"))
+    return reports.length_quantiles(rows, windows.filter(F.col("n_tokens") >= MIN_CHUNK_TOKENS))
+
+
+# ----------------------------------------------------------------------------
+# Embedding, delivery and incremental loads
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once under the shared folder and read it back, so the model
+    or service behind it is not called again by later actions."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def embed_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """A vector per index chunk from the hashing model, stored once."""
+    chunks = ingest.spread(read_table(spark, tables, "index_chunks")).select("id", "content")
+    embedded = embed_column(chunks, HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
+    return _stored(embedded.select("id", "embedding"), "embeddings")
+
+
+def ingest_with_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest search results with a vector per chunk, checkpointed before loading."""
+    chunks = search_result_chunks(spark, tables)
+    embedded = embed_column(chunks, HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
+    index = IndexTable(spark, work_path(spark, "index"))
+    table, _ = ingest.checkpoint_and_load(embedded, work_path(spark, "chunks"), index, reset=True)
+    return table
+
+
+def reembed_changed_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Vectors for freshly chunked search results, reusing stored vectors of
+    unchanged chunks and embedding only the rest."""
+    chunks = search_result_chunks(spark, tables).select("id", "content")
+    stored = read_table(spark, tables, "index_chunks").select(
+        "id", F.col("content").alias("_old"), F.col("embedding").alias("_vec")
+    )
+    joined = chunks.join(stored, "id", "left")
+    same = F.col("_vec").isNotNull() & (F.col("_old") == F.col("content"))
+    reused = joined.filter(same).select("id", F.col("_vec").alias("embedding"), F.lit(True).alias("reused"))
+    fresh = embed_column(joined.filter(~same | same.isNull()).select("id", "content"),
+                         HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
+    fresh = fresh.select("id", "embedding", F.lit(False).alias("reused"))
+    return _stored(reused.unionByName(fresh), "reembedded")
+
+
+def deliver_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Send the index chunks in requests of 500 to a folder-backed client and
+    return the receipts, written once."""
+    folder = work_path(spark, "delivered")
+    local = folder.split("file:", 1)[-1]
+    chunks = read_table(spark, tables, "index_chunks").drop("loaded_at")
+    receipts = deliver(chunks, lambda: JsonFolderClient(local))
+    return _stored(receipts, "receipts")
+
+
+def incremental_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Load fresh search-result chunks into the current index without a reset."""
+    index = _seeded_index(spark, tables)
+    return index.upsert(search_result_chunks(spark, tables)).select(*CHUNK_COLUMNS, "embedding")
