@@ -40,7 +40,8 @@ from docweave.operators.embedding import embed_column
 from docweave.operators.lookup import document_key
 from docweave.operators.numbering import number_rows
 from docweave.sinks.delivery import JsonFolderClient, deliver
-from docweave.plans import ingest
+from docweave.plans import corpus, ingest
+from docweave.sources import files as files_source
 from docweave.session import read_table, work_path
 from docweave.operators.index_checks import audit_vectors as audit_of
 from docweave.operators.index_checks import duplicate_chunk_ids as duplicates_of
@@ -524,3 +525,52 @@ def incremental_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load fresh search-result chunks into the current index without a reset."""
     index = _seeded_index(spark, tables)
     return index.upsert(search_result_chunks(spark, tables)).select(*CHUNK_COLUMNS, "embedding")
+
+
+# ----------------------------------------------------------------------------
+# The input folder
+
+def _folder(spark, tables):
+    return read_table(spark, tables, "drop_files")
+
+
+def scan_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Files of the input folder that ingest reads, with their kind."""
+    return files_source.scan_corpus(_folder(spark, tables)).select("path", "kind")
+
+
+def scan_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """String rows of the folder's CSV files (malformed records and
+    undecodable files are reported by rejected_files_report)."""
+    selected = files_source.scan_corpus(ingest.spread(_folder(spark, tables))).filter(F.col("kind") == "csv")
+    rows = files_source.parse_csv_files(selected).filter(F.col("problem").isNull())
+    return rows.select("path", "row_num", *files_source.SERP_COLUMNS)
+
+
+def scan_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Each valid UTF-8 text file of the folder as one stripped document."""
+    selected = files_source.scan_corpus(_folder(spark, tables)).filter(F.col("kind") == "text")
+    return files_source.read_text_files(selected).filter(F.col("valid_utf8")).select("path", "filename", "content")
+
+
+def rejected_files_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Files of the folder that give no document, with the reason."""
+    return corpus.rejected_files(_folder(spark, tables))
+
+
+def union_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """CSV-row and text-file documents of the folder in one shape."""
+    return corpus.corpus_documents(_folder(spark, tables))
+
+
+def number_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Ordinal of every document of the folder by path and row position."""
+    docs = corpus.number_corpus_documents(corpus.corpus_documents(_folder(spark, tables)))
+    return docs.select("path", "row_num", "doc_ordinal")
+
+
+def ingest_corpus_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the whole folder into a freshly reset index."""
+    index = IndexTable(spark, work_path(spark, "index"))
+    table, _, _ = corpus.ingest_corpus(_folder(spark, tables), work_path(spark, "chunks"), index, reset=True)
+    return table.select(*CHUNK_COLUMNS)
