@@ -151,8 +151,7 @@ def chunk_words(docs: DataFrame, text: str = "content", size: int = CHUNK_SIZE,
     windows = docs.select(*others, F.explode(token_windows(word_tokens(F.col(text)), size, overlap)).alias("_w"))
     kept = windows.filter(F.size("_w.tokens") >= min_tokens)
     tok = F.col("_w.tokens")
-    fits = F.aggregate(F.transform(tok, lambda t: F.octet_length(t).cast("long")), F.lit(0).cast("long"),
-                       lambda a, x: a + x) <= max_bytes
+    fits = F.octet_length(F.array_join(tok, "")) <= max_bytes
     whole = F.array(F.struct(F.lit(0).alias("start"), F.size(tok).alias("len"), F.lit("").alias("suffix")))
     pieces = kept.select(
         *others,
