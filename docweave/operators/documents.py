@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.config import CONTENT_FIELDS, METADATA_FIELDS
+from docweave.config import CONTENT_FIELDS, METADATA_FIELDS, NULL_TOKENS
 from docweave.functions.text import clean_text, null_invalid, strip_ws
 
 
@@ -55,3 +55,21 @@ def serp_documents(rows: DataFrame, keys=("file_path", "row_num"), extra=("name"
         *[null_invalid(_field(rows, f)).alias(f) for f in METADATA_FIELDS],
     )
     return drop_empty_documents(docs)
+
+
+def _valid_sql(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in ("",) + NULL_TOKENS_SQL)
+    stripped = f"regexp_replace({col}, '^{WS_SQL}+|{WS_SQL}+$', '', 'g')"
+    return (f"CASE WHEN {col} IS NULL OR {col} IN ({tokens}) OR lower({stripped}) IN ('', 'nan') "
+            f"THEN NULL ELSE {col} END AS {col}")
+
+
+# The same validity rule written in SQL over the search-result rows: the three
+# metadata fields kept unchanged when valid, else null.
+NULL_TOKENS_SQL = NULL_TOKENS
+WS_SQL = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+PROJECT_METADATA_SQL = (
+    "SELECT file_path, row_num, "
+    + ", ".join(_valid_sql(c) for c in METADATA_FIELDS)
+    + " FROM serp_rows"
+)
