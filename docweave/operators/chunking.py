@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from docweave.config import CHUNK_OVERLAP, CHUNK_SIZE, MAX_CHUNK_BYTES, MIN_CHUNK_TOKENS
+from docweave.functions.text import NON_WS, WS
+from docweave.operators.documents import normalize_whitespace_sql, strip_html_sql
 from docweave.functions.tokens import (
     BpeTokenizer,
     bpe_decode,
@@ -171,3 +173,32 @@ def chunk_words(docs: DataFrame, text: str = "content", size: int = CHUNK_SIZE,
 def chunk_id(ordinal, offset, suffix) -> "F.Column":
     """doc_<ordinal>_<token offset><suffix>."""
     return F.concat(F.lit("doc_"), ordinal.cast("string"), F.lit("_"), offset.cast("string"), suffix)
+
+
+# ----------------------------------------------------------------------------
+# Word chunking written in DuckDB SQL, an independent reference for tests. It
+# covers windows and the minimum size; it does not halve oversize windows.
+
+def word_chunks_sql(source: str, key: str, text: str, extra: str = "", size: int = CHUNK_SIZE,
+                    min_tokens: int = MIN_CHUNK_TOKENS) -> str:
+    tokens = f"regexp_extract_all({text}, '{WS}*{NON_WS}+')"
+    extra_cols = f", {extra}" if extra else ""
+    return (
+        f"WITH t AS (SELECT {key}{extra_cols}, {tokens} AS tok FROM {source}), "
+        f"w AS (SELECT *, unnest(range(0, len(tok), {size})) AS off FROM t), "
+        f"s AS (SELECT *, list_slice(tok, off + 1, off + {size}) AS wt FROM w) "
+        f"SELECT 'doc_' || {key} || '_' || off AS id{extra_cols}, {key}, array_to_string(wt, '') AS content, "
+        f"len(wt) AS n_tokens FROM s WHERE len(wt) >= {min_tokens}"
+    )
+
+
+CHUNK_DOCUMENTS_SQL = word_chunks_sql("documents", "doc_id", "text")
+CHUNK_PAGES_SQL = (
+    "SELECT id, search_result_link, content, n_tokens FROM ("
+    + word_chunks_sql(
+        f"(SELECT page_id, url AS search_result_link, {normalize_whitespace_sql(strip_html_sql('html'))} AS body "
+        "FROM pages WHERE length(" + normalize_whitespace_sql(strip_html_sql("html")) + ") > 0)",
+        "page_id", "body", "search_result_link",
+    )
+    + ")"
+)

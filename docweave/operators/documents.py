@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.config import CONTENT_FIELDS, METADATA_FIELDS, NULL_TOKENS
-from docweave.functions.text import clean_text, null_invalid, strip_ws
+from docweave.functions.text import WS, clean_text, null_invalid, strip_ws
 
 
 def _field(df: DataFrame, name: str):
@@ -57,19 +57,53 @@ def serp_documents(rows: DataFrame, keys=("file_path", "row_num"), extra=("name"
     return drop_empty_documents(docs)
 
 
-def _valid_sql(col: str) -> str:
-    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in ("",) + NULL_TOKENS_SQL)
+# ----------------------------------------------------------------------------
+# The same rules written in DuckDB SQL over the search-result rows, used as
+# independent references in tests. The HTML rule here is a regular-expression
+# strip plus the entities that occur in the exports; it agrees with the parser
+# on those exports, not on arbitrary HTML.
+
+WS_SQL = WS
+_HTML_TAGS_SQL = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[a-z/!?][^>]*>"
+
+
+def valid_sql(col: str) -> str:
+    """SQL for a cell that is null when invalid and unchanged otherwise."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in ("",) + NULL_TOKENS)
     stripped = f"regexp_replace({col}, '^{WS_SQL}+|{WS_SQL}+$', '', 'g')"
-    return (f"CASE WHEN {col} IS NULL OR {col} IN ({tokens}) OR lower({stripped}) IN ('', 'nan') "
-            f"THEN NULL ELSE {col} END AS {col}")
+    return f"CASE WHEN {col} IS NULL OR {col} IN ({tokens}) OR lower({stripped}) IN ('', 'nan') THEN NULL ELSE {col} END"
+
+
+def strip_html_sql(col: str) -> str:
+    text = f"regexp_replace({col}, '{_HTML_TAGS_SQL}', '', 'g')"
+    for entity, char in (("&copy;", "'©'"), ("&middot;", "'·'"), ("&quot;", "'\"'"), ("&nbsp;", "chr(160)")):
+        text = f"replace({text}, '{entity}', {char})"
+    return f"regexp_replace({text}, '&amp;?', '&', 'g')"
+
 
+def normalize_whitespace_sql(col: str) -> str:
+    return f"trim(regexp_replace({col}, '{WS_SQL}+', ' ', 'g'), ' ')"
 
-# The same validity rule written in SQL over the search-result rows: the three
-# metadata fields kept unchanged when valid, else null.
-NULL_TOKENS_SQL = NULL_TOKENS
-WS_SQL = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+def assembled_content_sql(fields=CONTENT_FIELDS) -> str:
+    parts = [f"CASE WHEN {valid_sql(f)} IS NOT NULL THEN {normalize_whitespace_sql(strip_html_sql(f))} END"
+             for f in fields]
+    return f"regexp_replace(concat_ws(chr(10), {', '.join(parts)}), '^{WS_SQL}+|{WS_SQL}+$', '', 'g')"
+
+
+SERP_TEXT_COLUMNS = ("name", "search_result_title", "search_result_link", "search_result_snippet",
+                     "page_description", "page_content", "page_language")
+NULL_INVALID_SQL = (
+    "SELECT file_path, row_num, " + ", ".join(f"{valid_sql(c)} AS {c}" for c in SERP_TEXT_COLUMNS)
+    + " FROM serp_rows"
+)
 PROJECT_METADATA_SQL = (
-    "SELECT file_path, row_num, "
-    + ", ".join(_valid_sql(c) for c in METADATA_FIELDS)
+    "SELECT file_path, row_num, " + ", ".join(f"{valid_sql(c)} AS {c}" for c in METADATA_FIELDS)
     + " FROM serp_rows"
 )
+STRIP_HTML_SQL = f"SELECT file_path, row_num, {strip_html_sql('page_content')} AS text FROM serp_rows"
+NORMALIZE_WHITESPACE_SQL = (
+    f"SELECT file_path, row_num, {normalize_whitespace_sql('search_result_snippet')} AS text FROM serp_rows"
+)
+ASSEMBLE_CONTENT_SQL = f"SELECT file_path, row_num, {assembled_content_sql()} AS content FROM serp_rows"
+DROP_EMPTY_DOCUMENTS_SQL = f"SELECT * FROM ({ASSEMBLE_CONTENT_SQL}) WHERE length(content) > 0"
