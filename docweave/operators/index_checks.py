@@ -81,3 +81,18 @@ def audit_vectors(index: DataFrame, dim: int = VECTOR_DIM, tolerance: float = 1e
         lambda p: p.isNotNull(),
     )
     return index.select("id", F.explode(problems).alias("problem"))
+
+
+# The vector audit written in DuckDB SQL, an independent reference for tests.
+AUDIT_VECTORS_SQL = f"""
+WITH v AS (
+  SELECT id, embedding,
+         list_bool_and(list_transform(embedding, lambda x: NOT isnan(x) AND NOT isinf(x))) AS finite,
+         sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS norm
+  FROM index_chunks)
+SELECT id, 'missing' AS problem FROM v WHERE embedding IS NULL
+UNION ALL SELECT id, 'wrong_length' FROM v WHERE embedding IS NOT NULL AND len(embedding) <> {VECTOR_DIM}
+UNION ALL SELECT id, 'not_finite' FROM v WHERE embedding IS NOT NULL AND NOT coalesce(finite, true)
+UNION ALL SELECT id, 'not_unit' FROM v
+  WHERE embedding IS NOT NULL AND coalesce(finite, true) AND abs(coalesce(norm, 0) - 1) > 0.001
+"""

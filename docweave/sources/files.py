@@ -165,3 +165,11 @@ def read_text_files(files: DataFrame) -> DataFrame:
         F.is_valid_utf8(raw).alias("valid_utf8"),
         text.alias("text"),
     ).select("path", "filename", F.when(F.col("valid_utf8"), F.col("text")).alias("content"), "valid_utf8")
+
+
+# File selection written in DuckDB SQL, an independent reference for tests.
+SCAN_CORPUS_SQL = (
+    "WITH f AS (SELECT path, lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1)) AS ext "
+    "FROM drop_files) SELECT path, CASE ext WHEN '.csv' THEN 'csv' ELSE 'text' END AS kind FROM f "
+    "WHERE ext IN ('.csv', '.txt') AND NOT ends_with(lower(path), 'lookup/holders.csv')"
+)
