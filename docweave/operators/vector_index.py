@@ -22,7 +22,8 @@ from docweave.session import checkpoint_root
 
 N_PARTITIONS = 64
 MAX_ITERATIONS = 20
-N_PROBE = 8
+N_PROBE = 4
+CANDIDATE_FACTOR = 8
 
 ASSIGN_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -99,11 +100,14 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
 
 
 def ann_topk(chunks: DataFrame, requests: DataFrame, n_partitions: int = N_PARTITIONS, n_probe: int = N_PROBE,
-             max_iterations: int = MAX_ITERATIONS, chunk_block: int = 8192, mode: str | None = "vector",
+             candidate_factor: int = CANDIDATE_FACTOR, max_iterations: int = MAX_ITERATIONS,
+             chunk_block: int = 8192, mode: str | None = "vector",
              index: tuple[DataFrame, np.ndarray] | None = None) -> DataFrame:
     """Approximate k nearest chunks per vector request.
 
-    Each query probes its `n_probe` nearest partitions; candidates are scored
+    Each query visits its nearest partitions in order until they hold at least
+    `candidate_factor * k` vectors, and at least `n_probe` partitions; so the
+    work per query grows with k, not with the index. Candidates are scored
     exactly by cosine inside each (partition, sub-block) group, so a very large
     partition still splits into groups of about `chunk_block` chunks.
     """
@@ -112,28 +116,32 @@ def ann_topk(chunks: DataFrame, requests: DataFrame, n_partitions: int = N_PARTI
     spark = chunks.sparkSession
     if centroids.size == 0:
         return spark.createDataFrame([], "request_id long, rank int, id string, score double")
-    largest = assignments.groupBy("partition").count().agg(F.max("count")).first()[0] or 1
-    subs = max(1, -(-int(largest) // chunk_block))
-    bc = spark.sparkContext.broadcast(centroids)
-    probe = min(n_probe, len(centroids))
+    sizes = np.zeros(len(centroids), dtype=np.int64)
+    for r in assignments.groupBy("partition").count().collect():
+        sizes[r["partition"]] = r["count"]
+    subs = max(1, -(-int(sizes.max()) // chunk_block))
+    bc = spark.sparkContext.broadcast((centroids, sizes))
 
     def probes(frames):
-        c = bc.value
+        c, size = bc.value
         for pdf in frames:
             if pdf.empty:
                 continue
             out_ids, out_parts = [], []
-            for rid, vec in zip(pdf["request_id"], pdf["query_vector"]):
+            for rid, vec, k in zip(pdf["request_id"], pdf["query_vector"], pdf["k"]):
                 q = np.asarray(vec, dtype=np.float64)
                 if q.shape[0] != c.shape[1]:
                     continue
-                order = np.argsort(np.linalg.norm(c - q[None, :], axis=1), kind="stable")[:probe]
-                out_ids += [rid] * len(order)
-                out_parts += [int(p) for p in order]
+                order = np.argsort(np.linalg.norm(c - q[None, :], axis=1), kind="stable")
+                covered = np.cumsum(size[order])
+                enough = int(np.searchsorted(covered, candidate_factor * int(k))) + 1
+                take = order[:min(len(order), max(n_probe, enough))]
+                out_ids += [rid] * len(take)
+                out_parts += [int(p) for p in take]
             yield pd.DataFrame({"request_id": pd.Series(out_ids, dtype="int64"),
                                 "partition": pd.Series(out_parts, dtype="int32")})
 
-    probed = req.select("request_id", "query_vector").mapInPandas(probes, "request_id long, partition int")
+    probed = req.select("request_id", "query_vector", "k").mapInPandas(probes, "request_id long, partition int")
     q_keyed = req.join(probed, "request_id").withColumn("sub", F.explode(F.sequence(F.lit(0), F.lit(subs - 1))))
     c_keyed = chunks.join(assignments.select("id", "partition"), "id").withColumn(
         "sub", F.pmod(F.xxhash64("id"), F.lit(subs)).cast("int")
