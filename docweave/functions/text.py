@@ -24,6 +24,11 @@ WS_SET = (
 )
 WS = f"[{WS_SET}]"
 NON_WS = f"[^{WS_SET}]"
+# The same set through Java's Unicode White_Space class, which its regex engine
+# matches much faster than the spelled-out class; valid in patterns that start
+# with the (?U) flag.
+WS_U = r"[\s\x1c-\x1f]"
+NON_WS_U = r"[^\s\x1c-\x1f]"
 WS_CHARS = "".join(
     chr(c) for c in (
         0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
@@ -38,12 +43,12 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(c), f"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(_col(c), f"(?U)^{WS_U}+|{WS_U}+$", "")
 
 
 def normalize_whitespace(c) -> Column:
     """Collapse each run of white space to one space and trim both ends."""
-    return F.trim(F.regexp_replace(_col(c), f"{WS}+", " "))
+    return F.trim(F.regexp_replace(_col(c), f"(?U){WS_U}+", " "))
 
 
 def null_invalid(c) -> Column:

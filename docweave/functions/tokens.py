@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.functions.text import NON_WS, WS
+from docweave.functions.text import NON_WS, NON_WS_U, WS, WS_U
 
 # Pre-tokenization pattern that goes with plain .tiktoken rank files (the
 # byte-level BPE split rule: contractions, letter runs, number runs, other
@@ -141,8 +141,16 @@ WORD_TOKEN = f"{WS}*{NON_WS}+"
 
 def word_tokens(text) -> Column:
     """Word tokens of a text column; their concatenation is the text without
-    trailing white space."""
-    return F.regexp_extract_all(text, F.lit(WORD_TOKEN), 0)
+    trailing white space.
+
+    Computed as a split at every place where white space follows non-white
+    space, after trailing white space is removed; this yields exactly the
+    matches of WORD_TOKEN and is cheaper than extracting them.
+    """
+    trimmed = F.regexp_replace(text, f"(?U){WS_U}+$", "")
+    return F.when(F.length(trimmed) == 0, F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, f"(?U)(?<={NON_WS_U})(?={WS_U})")
+    )
 
 
 def token_windows(tokens, size: int, overlap: int) -> Column:

@@ -150,7 +150,8 @@ def chunk_words(docs: DataFrame, text: str = "content", size: int = CHUNK_SIZE,
     """Word-token chunks of `text`: columns offset, suffix, n_tokens and content
     replace it. Pieces are the text's tokens joined with no separator."""
     others = [c for c in docs.columns if c != text]
-    windows = docs.select(*others, F.explode(token_windows(word_tokens(F.col(text)), size, overlap)).alias("_w"))
+    tokenized = docs.select(*others, word_tokens(F.col(text)).alias("_all"))
+    windows = tokenized.select(*others, F.explode(token_windows(F.col("_all"), size, overlap)).alias("_w"))
     kept = windows.filter(F.size("_w.tokens") >= min_tokens)
     tok = F.col("_w.tokens")
     fits = F.octet_length(F.array_join(tok, "")) <= max_bytes

@@ -56,3 +56,16 @@ def test_missing_content_column_is_null(spark):
     df = spark.createDataFrame([("a",)], "search_result_snippet string")
     assert df.select(assembled_content(df).alias("c")).first().c == "a"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_unicode_class_form_matches_spelled_out_class(spark):
+    from docweave.functions.text import NON_WS, NON_WS_U, WS, WS_U
+
+    chars = [chr(c) for c in range(0x3100) if not 0xD800 <= c <= 0xDFFF]
+    df = spark.createDataFrame([(c,) for c in chars], "c string")
+    got = df.select(
+        "c",
+        F.col("c").rlike(f"^{WS}$").alias("a"), F.col("c").rlike(f"(?U)^{WS_U}$").alias("b"),
+        F.col("c").rlike(f"^{NON_WS}$").alias("x"), F.col("c").rlike(f"(?U)^{NON_WS_U}$").alias("y"),
+    ).collect()
+    assert all(r.a == r.b and r.x == r.y and r.a == r.c.isspace() for r in got)
