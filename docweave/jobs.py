@@ -515,9 +515,8 @@ def deliver_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Send the index chunks in requests of 500 to a folder-backed client and
     return the receipts, written once."""
     folder = work_path(spark, "delivered")
-    local = folder.split("file:", 1)[-1]
     chunks = read_table(spark, tables, "index_chunks").drop("loaded_at")
-    receipts = deliver(chunks, lambda: JsonFolderClient(local))
+    receipts = deliver(chunks, lambda: JsonFolderClient(folder))
     return _stored(receipts, "receipts")
 
 

@@ -31,21 +31,23 @@ RECEIPT_SCHEMA = T.StructType([
 
 
 class JsonFolderClient:
-    """A client that stores each request as a JSON array file in a folder
-    (for a mounted or shared file system). The file name is a digest of the
-    request's ids, so sending the same request twice writes the same file."""
+    """A client that stores each request as a JSON array file under a folder
+    URI (local, HDFS or object store, as pyarrow.fs resolves it). The file name
+    is a digest of the request's ids, so sending the same request twice writes
+    the same file."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
 
     def __call__(self, chunks: list[dict]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else
+                                                  "file://" + os.path.abspath(self.folder.split("file:", 1)[-1]))
+        filesystem.create_dir(root, recursive=True)
         digest = hashlib.sha1("\n".join(c["id"] for c in chunks).encode("utf-8")).hexdigest()
-        path = os.path.join(self.folder, f"request-{digest}.json")
-        tmp = f"{path}.{os.getpid()}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(chunks, fh, ensure_ascii=False)
-        os.replace(tmp, path)
+        with filesystem.open_output_stream(f"{root}/request-{digest}.json") as out:
+            out.write(json.dumps(chunks, ensure_ascii=False).encode("utf-8"))
 
 
 def _document(row: dict) -> dict:
