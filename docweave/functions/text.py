@@ -114,12 +114,17 @@ def html_to_text(value):
 
 
 @F.pandas_udf(T.StringType())
-def strip_html(values: pd.Series) -> pd.Series:
-    """Text nodes of an HTML column, joined with no separator; entities decoded,
-    comments, scripts and styles left out."""
+def _strip_html(values: pd.Series) -> pd.Series:
     return values.map(html_to_text, na_action="ignore")
 
 
+# Text nodes of an HTML column, joined with no separator; entities decoded,
+# comments, scripts and styles left out. Declared non-deterministic only so
+# that Catalyst never copies the call into a pushed-down filter, which would
+# parse every page twice.
+strip_html = _strip_html.asNondeterministic()
+
+
 def clean_text(c) -> Column:
     """HTML to visible text, then white space collapsed."""
     return normalize_whitespace(strip_html(_col(c)))

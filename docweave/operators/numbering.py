@@ -11,6 +11,7 @@ per partition, so broadcasting it has a fixed bound.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +31,15 @@ def number_rows(df: DataFrame, order, out: str = "ordinal", partitions: int | No
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    staged = df.withColumn("_tie", F.monotonically_increasing_id())
+    # The range partitioner samples its input in a job of its own before the
+    # shuffle reads it; persisting lets both passes share one evaluation of
+    # whatever produced the rows.
+    staged = df.withColumn("_tie", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     ranged = staged.repartitionByRange(n, *order, F.col("_tie")).sortWithinPartitions(*order, F.col("_tie"))
     placed = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.col("_part").cast("long") * F.lit(_PART_SHIFT)
     ).checkpoint(eager=True)
+    staged.unpersist()
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
         "_part",
