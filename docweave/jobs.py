@@ -370,14 +370,20 @@ def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return search.term_statistics(read_table(spark, tables, "index_chunks"))
 
 
+def _keyword_index(spark, chunks):
+    return search.build_keyword_index(chunks, work_path(spark, "keyword-index"))
+
+
 def keyword_topk(spark: SparkSession, tables: str) -> DataFrame:
-    """BM25 top k per keyword request."""
-    return search.keyword_topk(*_search_inputs(spark, tables))
+    """BM25 top k per keyword request, from a keyword index built once."""
+    chunks, requests = _search_inputs(spark, tables)
+    return search.keyword_topk(chunks, requests, index=_keyword_index(spark, chunks))
 
 
 def filtered_keyword_topk(spark: SparkSession, tables: str) -> DataFrame:
     """BM25 top k per keyword request among chunks matching its filters."""
-    return search.keyword_topk(*_search_inputs(spark, tables), filtered=True)
+    chunks, requests = _search_inputs(spark, tables)
+    return search.keyword_topk(chunks, requests, filtered=True, index=_keyword_index(spark, chunks))
 
 
 def vector_topk(spark: SparkSession, tables: str) -> DataFrame:
@@ -392,7 +398,8 @@ def filtered_vector_topk(spark: SparkSession, tables: str) -> DataFrame:
 
 def hybrid_topk(spark: SparkSession, tables: str) -> DataFrame:
     """Reciprocal rank fusion of keyword and vector lists per hybrid request."""
-    return search.hybrid_topk(*_search_inputs(spark, tables))
+    chunks, requests = _search_inputs(spark, tables)
+    return search.hybrid_topk(chunks, requests, index=_keyword_index(spark, chunks))
 
 
 def text_query_topk(spark: SparkSession, tables: str) -> DataFrame:
@@ -404,7 +411,8 @@ def text_query_topk(spark: SparkSession, tables: str) -> DataFrame:
 def serve_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Every logged request answered by its mode and filters."""
     chunks, requests = _search_inputs(spark, tables)
-    return search.serve(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM)
+    return search.serve(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM,
+                        index=_keyword_index(spark, chunks))
 
 
 def build_vector_partitions(spark: SparkSession, tables: str) -> DataFrame:
