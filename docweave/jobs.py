@@ -421,15 +421,21 @@ def build_vector_partitions(spark: SparkSession, tables: str) -> DataFrame:
     return assignments
 
 
+def _vector_index(spark, chunks):
+    return vector_index.build_vector_index(chunks, work_path(spark, "vector-index"))
+
+
 def ann_topk(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate cosine top k per vector request, probing k-means partitions."""
-    return vector_index.ann_topk(*_search_inputs(spark, tables))
+    """Approximate cosine top k per vector request, probing a stored k-means index."""
+    chunks, requests = _search_inputs(spark, tables)
+    return vector_index.ann_topk(chunks, requests, index=_vector_index(spark, chunks))
 
 
 def ann_recall_at_k(spark: SparkSession, tables: str) -> DataFrame:
     """Share of the exact top k that the approximate search finds, per request."""
     chunks, requests = _search_inputs(spark, tables)
-    return vector_index.recall_at_k(search.vector_topk(chunks, requests), vector_index.ann_topk(chunks, requests))
+    approx = vector_index.ann_topk(chunks, requests, index=_vector_index(spark, chunks))
+    return vector_index.recall_at_k(search.vector_topk(chunks, requests), approx)
 
 
 # ----------------------------------------------------------------------------

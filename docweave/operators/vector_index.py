@@ -9,6 +9,8 @@ which aggregates partially per task. Only the centroids reach the driver.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
@@ -99,28 +101,52 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
     return final, centroids
 
 
-def ann_topk(chunks: DataFrame, requests: DataFrame, n_partitions: int = N_PARTITIONS, n_probe: int = N_PROBE,
-             candidate_factor: int = CANDIDATE_FACTOR, max_iterations: int = MAX_ITERATIONS,
-             chunk_block: int = 8192, mode: str | None = "vector",
-             index: tuple[DataFrame, np.ndarray] | None = None) -> DataFrame:
+@dataclass
+class VectorIndex:
+    """Chunk vectors grouped by k-means partition, with the centroids and the
+    partition sizes. Built once, then probed by queries."""
+
+    vectors: DataFrame  # id, embedding, partition
+    centroids: np.ndarray
+    sizes: np.ndarray
+
+
+def build_vector_index(chunks: DataFrame, path: str | None = None, n_partitions: int = N_PARTITIONS,
+                       max_iterations: int = MAX_ITERATIONS) -> VectorIndex:
+    """Partition the chunk vectors with k-means and, with `path`, store them
+    partitioned by k-means partition, so a query reads only the partitions it
+    probes (dynamic partition pruning on the probe join)."""
+    assignments, centroids = kmeans_partitions(chunks, n_partitions, max_iterations)
+    vectors = chunks.select("id", "embedding").join(assignments.select("id", "partition"), "id")
+    if path and centroids.size:
+        vectors.write.partitionBy("partition").parquet(path)
+        vectors = chunks.sparkSession.read.parquet(path)
+    sizes = np.zeros(len(centroids), dtype=np.int64)
+    for r in vectors.groupBy("partition").count().collect():
+        sizes[r["partition"]] = r["count"]
+    return VectorIndex(vectors, centroids, sizes)
+
+
+def ann_topk(chunks: DataFrame, requests: DataFrame, n_probe: int = N_PROBE,
+             candidate_factor: int = CANDIDATE_FACTOR, chunk_block: int = 8192, mode: str | None = "vector",
+             index: VectorIndex | None = None) -> DataFrame:
     """Approximate k nearest chunks per vector request.
 
     Each query visits its nearest partitions in order until they hold at least
     `candidate_factor * k` vectors, and at least `n_probe` partitions; so the
-    work per query grows with k, not with the index. Candidates are scored
-    exactly by cosine inside each (partition, sub-block) group, so a very large
-    partition still splits into groups of about `chunk_block` chunks.
+    work per query grows with k, not with the index. Only probed partitions
+    are read; candidates are scored exactly by cosine inside each (partition,
+    sub-block) group, so a very large partition still splits into groups of
+    about `chunk_block` chunks. Without a prebuilt `index`, one is built in
+    memory for this query.
     """
     req = requests_of(requests, mode).filter(F.col("query_vector").isNotNull() & (F.col("k") > 0))
-    assignments, centroids = index or kmeans_partitions(chunks, n_partitions, max_iterations)
+    index = index or build_vector_index(chunks)
     spark = chunks.sparkSession
-    if centroids.size == 0:
+    if index.centroids.size == 0:
         return spark.createDataFrame([], "request_id long, rank int, id string, score double")
-    sizes = np.zeros(len(centroids), dtype=np.int64)
-    for r in assignments.groupBy("partition").count().collect():
-        sizes[r["partition"]] = r["count"]
-    subs = max(1, -(-int(sizes.max()) // chunk_block))
-    bc = spark.sparkContext.broadcast((centroids, sizes))
+    subs = max(1, -(-int(index.sizes.max()) // chunk_block))
+    bc = spark.sparkContext.broadcast((index.centroids, index.sizes))
 
     def probes(frames):
         c, size = bc.value
@@ -143,7 +169,8 @@ def ann_topk(chunks: DataFrame, requests: DataFrame, n_partitions: int = N_PARTI
 
     probed = req.select("request_id", "query_vector", "k").mapInPandas(probes, "request_id long, partition int")
     q_keyed = req.join(probed, "request_id").withColumn("sub", F.explode(F.sequence(F.lit(0), F.lit(subs - 1))))
-    c_keyed = chunks.join(assignments.select("id", "partition"), "id").withColumn(
+    wanted = probed.select("partition").distinct()
+    c_keyed = index.vectors.join(wanted, "partition", "left_semi").withColumn(
         "sub", F.pmod(F.xxhash64("id"), F.lit(subs)).cast("int")
     )
     candidates = vector_candidates(c_keyed, q_keyed, keys=["partition", "sub"])

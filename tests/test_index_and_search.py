@@ -187,6 +187,6 @@ def test_ann_recall_and_partitions(spark):
         d = np.linalg.norm(centroids - vecs[cid], axis=1)
         assert part == int(np.argmin(d)) and abs(dist - d.min()) < 1e-6
     exact = search.vector_topk(chunks, req)
-    approx = vector_index.ann_topk(chunks, req, n_partitions=4, n_probe=4)
+    approx = vector_index.ann_topk(chunks, req, index=vector_index.build_vector_index(chunks, n_partitions=4))
     recall = vector_index.recall_at_k(exact, approx).agg(F.avg("recall")).first()[0]
     assert recall == pytest.approx(1.0)
