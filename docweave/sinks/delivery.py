@@ -33,8 +33,8 @@ RECEIPT_SCHEMA = T.StructType([
 class JsonFolderClient:
     """A client that stores each request as a JSON array file under a folder
     URI (local, HDFS or object store, as pyarrow.fs resolves it). The file name
-    is a digest of the request's ids, so sending the same request twice writes
-    the same file."""
+    is a digest of the request's ids; a request whose file exists is already
+    stored, so sending it again changes nothing."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -46,7 +46,10 @@ class JsonFolderClient:
                                                   "file://" + os.path.abspath(self.folder.split("file:", 1)[-1]))
         filesystem.create_dir(root, recursive=True)
         digest = hashlib.sha1("\n".join(c["id"] for c in chunks).encode("utf-8")).hexdigest()
-        with filesystem.open_output_stream(f"{root}/request-{digest}.json") as out:
+        target = f"{root}/request-{digest}.json"
+        if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+            return
+        with filesystem.open_output_stream(target) as out:
             out.write(json.dumps(chunks, ensure_ascii=False).encode("utf-8"))
 
 
