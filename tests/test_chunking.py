@@ -88,3 +88,23 @@ def test_counts_on_shared_tables(spark, tables_dir):
     small = f"{tables_dir}/sf0.001"
     assert jobs.chunk_pages(spark, small).count() == 59
     assert jobs.chunk_documents(spark, small).count() == 251
+
+
+def test_bpe_chunker_halves_under_a_small_cap(spark):
+    tok = BpeTokenizer.resolve()
+    enc = tok.load()
+    text = "Übersicht: actionnaire Société Générale, données 2024 — été. " * 30
+    df = spark.createDataFrame([("d", text)], "doc string, content string")
+    pieces = chunk_bpe(df, tok, size=64, min_tokens=10, max_bytes=60).collect()
+    assert all(len(p.content.encode("utf-8")) <= 60 for p in pieces)
+    tokens = enc.encode_ordinary(text)
+    by_offset = {}
+    for p in pieces:
+        by_offset.setdefault(p.offset, []).append(p)
+    for offset, group in by_offset.items():
+        window = tokens[offset:offset + 64]
+        assert sum(p.n_tokens for p in group) == len(window)
+        if len(group) == 1:
+            assert group[0].suffix == "" or len(enc.decode(window).encode("utf-8")) > 60
+        else:
+            assert all(p.suffix and set(p.suffix.split("_")[1:]) <= {"a", "b"} for p in group)
