@@ -44,6 +44,7 @@ from docweave.plans import corpus, ingest
 from docweave.sources import files as files_source
 from docweave.session import read_table, work_path
 from docweave.operators.index_checks import audit_vectors as audit_of
+from docweave.operators.index_checks import checkpoint_summary as summary_of
 from docweave.operators.index_checks import duplicate_chunk_ids as duplicates_of
 from docweave.operators.index_checks import index_delta as delta_of
 from docweave.operators.index_checks import stale_chunks as stale_of
@@ -285,6 +286,12 @@ def quarantine_checkpoint_lines(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine(_checkpoint_units(spark, tables))
 
 
+def checkpoint_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per checkpoint file: records, unparsable units, loadability, records set
+    aside and distinct ids, to review checkpoints before a reload."""
+    return summary_of(_checkpoint_units(spark, tables))
+
+
 def conform_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Checkpoint records of parsable files that fit the index schema."""
     return conform(loadable_records(_checkpoint_units(spark, tables))).select(*RECORD_COLUMNS)

@@ -96,3 +96,24 @@ UNION ALL SELECT id, 'not_finite' FROM v WHERE embedding IS NOT NULL AND NOT coa
 UNION ALL SELECT id, 'not_unit' FROM v
   WHERE embedding IS NOT NULL AND coalesce(finite, true) AND abs(coalesce(norm, 0) - 1) > 0.001
 """
+
+
+def checkpoint_summary(units: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    """One row per checkpoint file: its kind and arrival time, parsed records,
+    unparsable units, whether a reload would load it, records it would set
+    aside (missing id or wrong vector length) and distinct ids."""
+    ok = F.col("ok")
+    bad_record = ok & (F.col("id").isNull() | (F.col("id") == "") |
+                       (F.col("embedding").isNotNull() & (F.size("embedding") != dim)))
+    per_file = units.groupBy("path", "kind").agg(
+        F.max("written_at").alias("written_at"),
+        F.count(F.when(ok, 1)).cast("long").alias("records"),
+        F.count(F.when(~ok, 1)).cast("long").alias("unparsable"),
+        F.count(F.when(bad_record, 1)).cast("long").alias("set_aside"),
+    )
+    ids = units.filter(ok & F.col("id").isNotNull()).groupBy("path", "id").agg(F.lit(1).alias("_one")) \
+        .groupBy("path").agg(F.count(F.lit(1)).cast("long").alias("distinct_ids"))
+    return per_file.join(ids, "path", "left").select(
+        "path", "kind", "written_at", "records", "unparsable", (F.col("unparsable") == 0).alias("loadable"),
+        "set_aside", F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("long").alias("distinct_ids"),
+    )

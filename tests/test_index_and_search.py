@@ -43,6 +43,21 @@ def test_quarantine_reasons(spark):
                    ("b.json", -1, "not_an_array"), ("c.json", 0, "vector_length")]
 
 
+def test_checkpoint_summary(spark):
+    from docweave.operators.index_checks import checkpoint_summary
+
+    # Made-up checkpoint bodies: a torn line, a missing id, a short vector.
+    files = spark.createDataFrame([
+        ("a.jsonl", '{"id": "x"}\n{"id": "y"\n{"id": "x", "embedding": [1.0]}\n'),
+        ("b.json", '[{"id": "z"}, {"content": "no id"}]'),
+        ("c.json", '{"id": "x"}'),
+    ], "path string, body string").withColumn("written_at", F.current_timestamp())
+    got = {r.path: (r.kind, r.records, r.unparsable, r.loadable, r.set_aside, r.distinct_ids)
+           for r in checkpoint_summary(parse_checkpoints(files), dim=2).collect()}
+    assert got == {"a.jsonl": ("jsonl", 2, 1, False, 1, 1), "b.json": ("json", 2, 0, True, 1, 1),
+                   "c.json": ("json", 0, 1, False, 0, 0)}
+
+
 def test_upsert_is_whole_row_and_idempotent(spark):
     index = IndexTable(spark, work_path(spark, "test-index"))
     index.write_version(_chunks(spark, [("a", "t", None, None, None, None, "old a", None), ("b", None, None, None, None, None, "old b", None)]))
