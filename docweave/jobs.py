@@ -36,6 +36,7 @@ from docweave.operators.lookup import mentions_by_holder as holders_count
 from docweave.operators import search, vector_index
 from docweave.operators.embedding import HashingEmbedder
 from docweave.operators import reports
+from docweave.operators.rerank import HashingReranker, rerank_topk
 from docweave.operators.embedding import embed_column
 from docweave.operators.lookup import document_key
 from docweave.operators.numbering import number_rows
@@ -422,6 +423,16 @@ def serve_search_requests(spark: SparkSession, tables: str) -> DataFrame:
                         index=_keyword_index(spark, chunks))
 
 
+def semantic_rerank_topk(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request's served top results re-ordered by a re-ranking model over
+    title and content; here the local hashing re-ranker stands in for a
+    hosted semantic model."""
+    chunks, requests = _search_inputs(spark, tables)
+    served = search.serve(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM,
+                          index=_keyword_index(spark, chunks))
+    return rerank_topk(served, chunks, requests, HashingReranker(VECTOR_DIM))
+
+
 def build_vector_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """K-means partitions of the index vectors."""
     assignments, _ = vector_index.kmeans_partitions(read_table(spark, tables, "index_chunks"))

@@ -205,3 +205,25 @@ def test_ann_recall_and_partitions(spark):
     approx = vector_index.ann_topk(chunks, req, index=vector_index.build_vector_index(chunks, n_partitions=4))
     recall = vector_index.recall_at_k(exact, approx).agg(F.avg("recall")).first()[0]
     assert recall == pytest.approx(1.0)
+
+
+def test_rerank_reorders_in_bounded_batches(spark, tmp_path):
+    from docweave.operators.rerank import rerank_topk
+
+    marker = str(tmp_path)
+
+    class LongerIsBetter:
+        def __call__(self, queries, titles, contents):
+            with open(os.path.join(marker, "sizes"), "a") as fh:
+                fh.write(f"{len(queries)}\n")
+            return [float(len(c)) for c in contents]
+
+    chunks = _chunks(spark, [(f"c{i}", "t", None, None, None, None, "x" * i, None) for i in range(1, 8)])
+    results = spark.createDataFrame([(1, r, f"c{r}", 0.0) for r in range(1, 8)] + [(2, 1, "c7", 0.0), (2, 2, "c1", 0.0)],
+                                    "request_id long, rank int, id string, score double")
+    requests = spark.createDataFrame([(1, "find x"), (2, "  ")], "request_id long, query_text string")
+    got = rerank_topk(results, chunks, requests.coalesce(1), LongerIsBetter(), depth=5, batch_size=2)
+    rows = sorted((r.request_id, r.rank, r.id, r.first_rank) for r in got.collect())
+    assert rows == [(1, 1, "c5", 5), (1, 2, "c4", 4), (1, 3, "c3", 3), (1, 4, "c2", 2), (1, 5, "c1", 1),
+                    (2, 1, "c7", 1), (2, 2, "c1", 2)]
+    assert all(int(x) <= 2 for x in open(os.path.join(marker, "sizes")).read().split())
