@@ -227,3 +227,16 @@ def test_rerank_reorders_in_bounded_batches(spark, tmp_path):
     assert rows == [(1, 1, "c5", 5), (1, 2, "c4", 4), (1, 3, "c3", 3), (1, 4, "c2", 2), (1, 5, "c1", 1),
                     (2, 1, "c7", 1), (2, 2, "c1", 2)]
     assert all(int(x) <= 2 for x in open(os.path.join(marker, "sizes")).read().split())
+
+
+def test_embedding_keeps_vectors_with_rows_across_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.range(501).select(F.col("id"), F.concat(F.lit("word"), F.col("id").cast("string")).alias("content"))
+        out = embed_column(df.coalesce(1), HashingEmbedder(16), batch_size=250, dim=16).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = HashingEmbedder(16)([r.content for r in out])
+    assert len(out) == 501
+    assert all(np.allclose(r.embedding, e) for r, e in zip(out, expected))
+    assert sorted(r.id for r in out) == list(range(501))
