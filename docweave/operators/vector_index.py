@@ -2,7 +2,7 @@
 approximate search that probes the partitions nearest to each query.
 
 K-means runs as Spark jobs: each iteration assigns every vector to its nearest
-centroid in `mapInPandas` (the centroids, n_partitions x dim doubles, are a
+centroid in `mapInArrow` (the centroids, n_partitions x dim doubles, are a
 broadcast of fixed size) and recomputes the centroids with `Summarizer.mean`,
 which aggregates partially per task. Only the centroids reach the driver.
 """
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.operators.search import requests_of, top_k, vector_candidates
+from docweave.config import VECTOR_DIM
 from docweave.session import checkpoint_root
 
 N_PARTITIONS = 64
@@ -50,23 +53,33 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, block: int = 32):
 
 
 def _assign(vecs: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Nearest centroid of every vector, in Arrow batches; also returns the
+    vector as doubles for the centroid update."""
     bc = vecs.sparkSession.sparkContext.broadcast(centroids)
 
-    def run(frames):
+    def run(batches):
         c = bc.value
-        for pdf in frames:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+            emb = batch.column("embedding")
+            lengths = pc.list_value_length(emb).to_numpy(zero_copy_only=False)
+            x = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lengths), -1)
             p, d = _nearest(x, c)
-            yield pd.DataFrame({"id": pdf["id"], "partition": p.astype("int32"), "distance": d, "v": list(x)})
+            offsets = pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(p.astype(np.int32)), pa.array(d, pa.float64()),
+                 pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), pa.float64()))],
+                names=["id", "partition", "distance", "v"],
+            )
 
-    return vecs.mapInPandas(run, ASSIGN_SCHEMA)
+    return vecs.mapInArrow(run, ASSIGN_SCHEMA)
 
 
 def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
-                      max_iterations: int = MAX_ITERATIONS) -> tuple[DataFrame, np.ndarray]:
-    """Partition the non-null chunk vectors.
+                      max_iterations: int = MAX_ITERATIONS, dim: int = VECTOR_DIM) -> tuple[DataFrame, np.ndarray]:
+    """Partition the non-null chunk vectors of length `dim` (vectors of other
+    lengths have no distance to the centroids and are left out).
 
     Start: the vectors of the `n_partitions` smallest ids, in that order.
     Each round assigns vectors to the nearest centroid (Euclidean) and moves
@@ -75,7 +88,8 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
     (id, partition) pairs. Returns (id, partition, distance) and the centroids.
     """
     checkpoint_root(chunks.sparkSession)
-    vecs = chunks.filter(F.col("embedding").isNotNull()).select("id", "embedding").checkpoint(eager=True)
+    usable = F.col("embedding").isNotNull() & (F.size("embedding") == dim)
+    vecs = chunks.filter(usable).select("id", "embedding").checkpoint(eager=True)
     seeds = vecs.orderBy("id").limit(n_partitions).collect()
     if not seeds:
         return vecs.sparkSession.createDataFrame([], "id string, partition int, distance double"), np.zeros((0, 0))
@@ -112,11 +126,11 @@ class VectorIndex:
 
 
 def build_vector_index(chunks: DataFrame, path: str | None = None, n_partitions: int = N_PARTITIONS,
-                       max_iterations: int = MAX_ITERATIONS) -> VectorIndex:
+                       max_iterations: int = MAX_ITERATIONS, dim: int = VECTOR_DIM) -> VectorIndex:
     """Partition the chunk vectors with k-means and, with `path`, store them
     partitioned by k-means partition, so a query reads only the partitions it
     probes (dynamic partition pruning on the probe join)."""
-    assignments, centroids = kmeans_partitions(chunks, n_partitions, max_iterations)
+    assignments, centroids = kmeans_partitions(chunks, n_partitions, max_iterations, dim)
     vectors = chunks.select("id", "embedding").join(assignments.select("id", "partition"), "id")
     if path and centroids.size:
         vectors.write.partitionBy("partition").parquet(path)

@@ -195,14 +195,14 @@ def test_keyword_topk_scores(spark):
 
 def test_ann_recall_and_partitions(spark):
     rows, _, chunks, req = _vector_fixture(spark)
-    assignments, centroids = vector_index.kmeans_partitions(chunks, n_partitions=4)
+    assignments, centroids = vector_index.kmeans_partitions(chunks, n_partitions=4, dim=8)
     got = {r.id: (r.partition, r.distance) for r in assignments.collect()}
     vecs = {r[0]: np.asarray(r[7], dtype=np.float64) for r in rows}
     for cid, (part, dist) in got.items():
         d = np.linalg.norm(centroids - vecs[cid], axis=1)
         assert part == int(np.argmin(d)) and abs(dist - d.min()) < 1e-6
     exact = search.vector_topk(chunks, req)
-    approx = vector_index.ann_topk(chunks, req, index=vector_index.build_vector_index(chunks, n_partitions=4))
+    approx = vector_index.ann_topk(chunks, req, index=vector_index.build_vector_index(chunks, n_partitions=4, dim=8))
     recall = vector_index.recall_at_k(exact, approx).agg(F.avg("recall")).first()[0]
     assert recall == pytest.approx(1.0)
 
