@@ -12,54 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.config import (
-    CHUNK_OVERLAP,
-    CHUNK_SIZE,
-    MAX_CHUNK_BYTES,
-    METADATA_FIELDS,
-    MIN_CHUNK_TOKENS,
-    VECTOR_DIM,
-)
-from docweave.functions import snippets as snip
-from docweave.functions.text import clean_text, normalize_key as key_of, normalize_whitespace as collapse_ws
-from docweave.functions.text import null_invalid as invalid_to_null
-from docweave.functions.text import strip_html as html_text
-from docweave.functions.tokens import BpeTokenizer, bpe_doc_stats, window_sizes
-from docweave.operators import chunking
-from docweave.operators.chunking import chunk_id, chunk_words
-from docweave.operators.documents import assembled_content, serp_documents
-from docweave.operators.lookup import build_lookup as lookup_of
-from docweave.operators.lookup import enrich_lookup as enrich
-from docweave.operators.lookup import lookup_conflicts as conflicts_of
-from docweave.operators.lookup import lookup_rows
-from docweave.operators.lookup import mentions_by_holder as holders_count
-from docweave.operators import search, vector_index
-from docweave.operators.embedding import HashingEmbedder
-from docweave.operators import reports
-from docweave.operators.rerank import HashingReranker, rerank_topk
-from docweave.operators.embedding import embed_column
-from docweave.operators.lookup import document_key
+from docweave.config import CHUNK_OVERLAP, CHUNK_SIZE, MAX_CHUNK_BYTES, METADATA_FIELDS, MIN_CHUNK_TOKENS, VECTOR_DIM
+from docweave.functions import snippets, text, tokens
+from docweave.functions.tokens import BpeTokenizer
+from docweave.operators import chunking, documents, embedding, index_checks, lookup, reports, rerank, search, vector_index
 from docweave.operators.numbering import number_rows
-from docweave.sinks.delivery import JsonFolderClient, deliver
-from docweave.plans import corpus, ingest
-from docweave.sources import files as files_source
+from docweave.plans import corpus, ingest, reload as reloading
 from docweave.session import read_table, work_path
-from docweave.operators.index_checks import audit_vectors as audit_of
-from docweave.operators.index_checks import checkpoint_summary as summary_of
-from docweave.operators.index_checks import duplicate_chunk_ids as duplicates_of
-from docweave.operators.index_checks import index_delta as delta_of
-from docweave.operators.index_checks import stale_chunks as stale_of
-from docweave.plans.reload import reload_checkpoints, winning_records
 from docweave.sinks import checkpoints as checkpoint_sink
+from docweave.sinks import delivery
 from docweave.sinks.index_table import IndexTable
-from docweave.sources.checkpoints import (
-    checkpoint_files,
-    conform,
-    fail_on_bad_units,
-    loadable_records,
-    parse_checkpoints,
-    quarantine,
-)
+from docweave.sources import checkpoints as checkpoint_source
+from docweave.sources import files as files_source
 
 SERP_TEXT = ("name", "search_result_title", "search_result_link", "search_result_snippet",
              "page_description", "page_content", "page_language")
@@ -81,36 +45,36 @@ def _holders(spark, tables):
 def null_invalid(spark: SparkSession, tables: str) -> DataFrame:
     """Invalid text cells of search-result rows set to null."""
     serp = read_table(spark, tables, "serp_rows")
-    return serp.select("file_path", "row_num", *[invalid_to_null(c).alias(c) for c in SERP_TEXT])
+    return serp.select("file_path", "row_num", *[text.null_invalid(c).alias(c) for c in SERP_TEXT])
 
 
 def assemble_content(spark: SparkSession, tables: str) -> DataFrame:
     """Each search-result row's document text."""
     serp = _serp(spark, tables)
-    return serp.select("file_path", "row_num", assembled_content(serp).alias("content"))
+    return serp.select("file_path", "row_num", documents.assembled_content(serp).alias("content"))
 
 
 def drop_empty_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Search-result rows with non-empty document text."""
-    return serp_documents(_serp(spark, tables), extra=()).select("file_path", "row_num", "content")
+    return documents.serp_documents(_serp(spark, tables), extra=()).select("file_path", "row_num", "content")
 
 
 def project_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """Valid title, link and language of each search-result row, unchanged."""
     serp = read_table(spark, tables, "serp_rows")
-    return serp.select("file_path", "row_num", *[invalid_to_null(c).alias(c) for c in METADATA_FIELDS])
+    return serp.select("file_path", "row_num", *[text.null_invalid(c).alias(c) for c in METADATA_FIELDS])
 
 
 def strip_html(spark: SparkSession, tables: str) -> DataFrame:
     """Visible text of each row's page content."""
     serp = _serp(spark, tables)
-    return serp.select("file_path", "row_num", html_text("page_content").alias("text"))
+    return serp.select("file_path", "row_num", text.strip_html("page_content").alias("text"))
 
 
 def normalize_whitespace(spark: SparkSession, tables: str) -> DataFrame:
     """Each row's snippet with white space collapsed and trimmed."""
     serp = read_table(spark, tables, "serp_rows")
-    return serp.select("file_path", "row_num", collapse_ws("search_result_snippet").alias("text"))
+    return serp.select("file_path", "row_num", text.normalize_whitespace("search_result_snippet").alias("text"))
 
 
 # ----------------------------------------------------------------------------
@@ -118,7 +82,7 @@ def normalize_whitespace(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalize_key(spark: SparkSession, tables: str) -> DataFrame:
     """Join key of each lookup row's company name."""
-    return _holders(spark, tables).select("file_path", "row_num", "name", key_of("name").alias("key"))
+    return _holders(spark, tables).select("file_path", "row_num", "name", text.normalize_key("name").alias("key"))
 
 
 def parse_snippets(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,7 +91,7 @@ def parse_snippets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_snippets_col(c):
-    return snip.parse_snippets(F.col(c))
+    return snippets.parse_snippets(F.col(c))
 
 
 def extract_mentions(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,46 +103,46 @@ def extract_mentions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def extract_mentions_col(c):
-    return snip.extract_mentions(F.col(c))
+    return snippets.extract_mentions(F.col(c))
 
 
 def collect_mentions(spark: SparkSession, tables: str) -> DataFrame:
     """One shareholder string per lookup row."""
-    return lookup_rows(_holders(spark, tables)).select("file_path", "row_num", "actionnaires")
+    return lookup.lookup_rows(_holders(spark, tables)).select("file_path", "row_num", "actionnaires")
 
 
 def build_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Company key to shareholders, the last lookup row winning."""
-    return lookup_of(lookup_rows(_holders(spark, tables)))
+    return lookup.build_lookup(lookup.lookup_rows(_holders(spark, tables)))
 
 
 def enrich_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Shareholders of each search-result row's company."""
     serp = read_table(spark, tables, "serp_rows").select("file_path", "row_num", "name")
-    return enrich(serp, lookup_of(lookup_rows(_holders(spark, tables))))
+    return lookup.enrich_lookup(serp, lookup.build_lookup(lookup.lookup_rows(_holders(spark, tables))))
 
 
 def lookup_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Company keys whose lookup rows disagree, with the winning value."""
-    return conflicts_of(lookup_rows(_holders(spark, tables)))
+    return lookup.lookup_conflicts(lookup.lookup_rows(_holders(spark, tables)))
 
 
 def mentions_by_holder(spark: SparkSession, tables: str) -> DataFrame:
     """Number of companies listing each shareholder in their winning lookup row."""
-    return holders_count(lookup_of(lookup_rows(_holders(spark, tables)), with_mentions=True))
+    return lookup.mentions_by_holder(lookup.build_lookup(lookup.lookup_rows(_holders(spark, tables)), with_mentions=True))
 
 
 # ----------------------------------------------------------------------------
 # Chunking
 
 def _bpe_documents(spark, tables):
-    return serp_documents(_serp(spark, tables), extra=()).select("file_path", "row_num", "content")
+    return documents.serp_documents(_serp(spark, tables), extra=()).select("file_path", "row_num", "content")
 
 
 def tokenize_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Byte-pair token ids and counts of each search-result document."""
-    tokens = chunking.tokenize_documents(_bpe_documents(spark, tables), BpeTokenizer.resolve())
-    return tokens.select("file_path", "row_num", "tokens", "n_tokens")
+    tokenized = chunking.tokenize_documents(_bpe_documents(spark, tables), BpeTokenizer.resolve())
+    return tokenized.select("file_path", "row_num", "tokens", "n_tokens")
 
 
 def _windows(spark, tables):
@@ -210,7 +174,7 @@ def assign_chunk_ids(spark: SparkSession, tables: str) -> DataFrame:
     docs = number_rows(_bpe_documents(spark, tables), ingest.DOC_ORDER, "doc_ordinal")
     chunks = chunking.chunk_bpe(docs, BpeTokenizer.resolve())
     return chunks.select(
-        chunk_id(F.col("doc_ordinal"), F.col("offset"), F.col("suffix")).alias("id"),
+        chunking.chunk_id(F.col("doc_ordinal"), F.col("offset"), F.col("suffix")).alias("id"),
         "doc_ordinal", "offset", "suffix", "n_tokens",
     )
 
@@ -218,17 +182,17 @@ def assign_chunk_ids(spark: SparkSession, tables: str) -> DataFrame:
 def chunk_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Word-token chunks of the prose documents."""
     docs = ingest.spread(read_table(spark, tables, "documents")).select("doc_id", F.col("text").alias("content"))
-    chunks = chunk_words(docs)
-    return chunks.select(chunk_id(F.col("doc_id"), F.col("offset"), F.col("suffix")).alias("id"),
+    chunks = chunking.chunk_words(docs)
+    return chunks.select(chunking.chunk_id(F.col("doc_id"), F.col("offset"), F.col("suffix")).alias("id"),
                          "doc_id", "content", "n_tokens")
 
 
 def chunk_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Clean word chunks of raw web pages, ready to index."""
     pages = ingest.spread(read_table(spark, tables, "pages"))
-    docs = pages.select("page_id", F.col("url").alias("search_result_link"), clean_text("html").alias("content"))
-    chunks = chunk_words(docs.filter(F.length("content") > 0))
-    return chunks.select(chunk_id(F.col("page_id"), F.col("offset"), F.col("suffix")).alias("id"),
+    docs = pages.select("page_id", F.col("url").alias("search_result_link"), text.clean_text("html").alias("content"))
+    chunks = chunking.chunk_words(docs.filter(F.length("content") > 0))
+    return chunks.select(chunking.chunk_id(F.col("page_id"), F.col("offset"), F.col("suffix")).alias("id"),
                          "search_result_link", "content", "n_tokens")
 
 
@@ -253,7 +217,7 @@ def ingest_search_results(spark: SparkSession, tables: str) -> DataFrame:
 # Checkpoints and the index table
 
 def _checkpoint_units(spark, tables):
-    return parse_checkpoints(read_table(spark, tables, "checkpoint_files"))
+    return checkpoint_source.parse_checkpoints(read_table(spark, tables, "checkpoint_files"))
 
 
 def _index_rows(spark, tables):
@@ -273,65 +237,65 @@ RECORD_COLUMNS = ("path", "pos") + CHUNK_COLUMNS + ("embedding",)
 def scan_chunks_json(spark: SparkSession, tables: str) -> DataFrame:
     """Records of JSON array checkpoints; a file that is not one array fails the job."""
     units = _checkpoint_units(spark, tables).filter(F.col("kind") == "json")
-    return fail_on_bad_units(units).select(*RECORD_COLUMNS)
+    return checkpoint_source.fail_on_bad_units(units).select(*RECORD_COLUMNS)
 
 
 def scan_chunks_jsonl(spark: SparkSession, tables: str) -> DataFrame:
     """Records of JSON Lines checkpoints; a malformed line fails the job."""
     units = _checkpoint_units(spark, tables).filter(F.col("kind") == "jsonl")
-    return fail_on_bad_units(units).select(*RECORD_COLUMNS)
+    return checkpoint_source.fail_on_bad_units(units).select(*RECORD_COLUMNS)
 
 
 def quarantine_checkpoint_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Checkpoint lines, files and records that cannot be loaded, with the reason."""
-    return quarantine(_checkpoint_units(spark, tables))
+    return checkpoint_source.quarantine(_checkpoint_units(spark, tables))
 
 
 def checkpoint_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per checkpoint file: records, unparsable units, loadability, records set
     aside and distinct ids, to review checkpoints before a reload."""
-    return summary_of(_checkpoint_units(spark, tables))
+    return index_checks.checkpoint_summary(_checkpoint_units(spark, tables))
 
 
 def conform_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Checkpoint records of parsable files that fit the index schema."""
-    return conform(loadable_records(_checkpoint_units(spark, tables))).select(*RECORD_COLUMNS)
+    return checkpoint_source.conform(checkpoint_source.loadable_records(_checkpoint_units(spark, tables))).select(*RECORD_COLUMNS)
 
 
 def duplicate_chunk_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Ids repeated across checkpoints, with version counts and the kept file."""
-    return duplicates_of(loadable_records(_checkpoint_units(spark, tables)))
+    return index_checks.duplicate_chunk_ids(checkpoint_source.loadable_records(_checkpoint_units(spark, tables)))
 
 
 def upsert_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """The index after loading the winning checkpoint records by id."""
     index = _seeded_index(spark, tables)
     files = read_table(spark, tables, "checkpoint_files")
-    return index.upsert(winning_records(files)).select(*CHUNK_COLUMNS, "embedding")
+    return index.upsert(reloading.winning_records(files)).select(*CHUNK_COLUMNS, "embedding")
 
 
 def reload(spark: SparkSession, tables: str) -> DataFrame:
     """Reset the index and load it from every checkpoint file."""
     index = _seeded_index(spark, tables)
-    table, _, _ = reload_checkpoints(read_table(spark, tables, "checkpoint_files"), index, reset=True)
+    table, _, _ = reloading.reload_checkpoints(read_table(spark, tables, "checkpoint_files"), index, reset=True)
     return table.select(*CHUNK_COLUMNS, "embedding")
 
 
 def index_delta(spark: SparkSession, tables: str) -> DataFrame:
     """New, changed, unchanged and index-only chunk ids of a reload."""
-    loaded = winning_records(read_table(spark, tables, "checkpoint_files"))
-    return delta_of(loaded, _index_rows(spark, tables))
+    loaded = reloading.winning_records(read_table(spark, tables, "checkpoint_files"))
+    return index_checks.index_delta(loaded, _index_rows(spark, tables))
 
 
 def stale_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Index chunks that a reload of the checkpoints would leave behind."""
-    loaded = winning_records(read_table(spark, tables, "checkpoint_files"))
-    return stale_of(_index_rows(spark, tables), loaded)
+    loaded = reloading.winning_records(read_table(spark, tables, "checkpoint_files"))
+    return index_checks.stale_chunks(_index_rows(spark, tables), loaded)
 
 
 def audit_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Index chunks whose stored vector is missing or unusable."""
-    return audit_of(read_table(spark, tables, "index_chunks"))
+    return index_checks.audit_vectors(read_table(spark, tables, "index_chunks"))
 
 
 def reset_index_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -347,8 +311,8 @@ def _write_and_read(spark, tables, fmt):
         checkpoint_sink.write_chunks_json(rows, folder)
     else:
         checkpoint_sink.write_chunks_jsonl(rows, folder)
-    units = parse_checkpoints(checkpoint_files(spark, folder, kind=fmt))
-    return fail_on_bad_units(units).select(*CHUNK_COLUMNS, "embedding")
+    units = checkpoint_source.parse_checkpoints(checkpoint_source.checkpoint_files(spark, folder, kind=fmt))
+    return checkpoint_source.fail_on_bad_units(units).select(*CHUNK_COLUMNS, "embedding")
 
 
 def write_chunks_json(spark: SparkSession, tables: str) -> DataFrame:
@@ -413,13 +377,13 @@ def hybrid_topk(spark: SparkSession, tables: str) -> DataFrame:
 def text_query_topk(spark: SparkSession, tables: str) -> DataFrame:
     """Cosine top k per text request, its text embedded with the hashing model."""
     chunks, requests = _search_inputs(spark, tables)
-    return search.text_query_topk(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM)
+    return search.text_query_topk(chunks, requests, embedding.HashingEmbedder(VECTOR_DIM), VECTOR_DIM)
 
 
 def serve_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Every logged request answered by its mode and filters."""
     chunks, requests = _search_inputs(spark, tables)
-    return search.serve(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM,
+    return search.serve(chunks, requests, embedding.HashingEmbedder(VECTOR_DIM), VECTOR_DIM,
                         index=_keyword_index(spark, chunks))
 
 
@@ -428,9 +392,9 @@ def semantic_rerank_topk(spark: SparkSession, tables: str) -> DataFrame:
     title and content; here the local hashing re-ranker stands in for a
     hosted semantic model."""
     chunks, requests = _search_inputs(spark, tables)
-    served = search.serve(chunks, requests, HashingEmbedder(VECTOR_DIM), VECTOR_DIM,
+    served = search.serve(chunks, requests, embedding.HashingEmbedder(VECTOR_DIM), VECTOR_DIM,
                           index=_keyword_index(spark, chunks))
-    return rerank_topk(served, chunks, requests, HashingReranker(VECTOR_DIM))
+    return rerank.rerank_topk(served, chunks, requests, rerank.HashingReranker(VECTOR_DIM))
 
 
 def build_vector_partitions(spark: SparkSession, tables: str) -> DataFrame:
@@ -463,11 +427,11 @@ def _row_stats(spark, tables):
     """Every search-result row with its lookup key, content and the chunker's
     per-document counts."""
     serp = _serp(spark, tables)
-    stats = bpe_doc_stats(BpeTokenizer.resolve(), CHUNK_SIZE, CHUNK_OVERLAP, MIN_CHUNK_TOKENS, MAX_CHUNK_BYTES)
+    stats = tokens.bpe_doc_stats(BpeTokenizer.resolve(), CHUNK_SIZE, CHUNK_OVERLAP, MIN_CHUNK_TOKENS, MAX_CHUNK_BYTES)
     rows = serp.select(
-        document_key(F.col("name")).alias("key"),
-        invalid_to_null("page_language").alias("page_language"),
-        assembled_content(serp).alias("content"),
+        lookup.document_key(F.col("name")).alias("key"),
+        text.null_invalid("page_language").alias("page_language"),
+        documents.assembled_content(serp).alias("content"),
     )
     return rows.withColumn("s", stats(F.col("content")))
 
@@ -485,18 +449,18 @@ def approx_distinct_links(spark: SparkSession, tables: str) -> DataFrame:
 
 def company_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Documents, chunks and lookup presence per company."""
-    return reports.company_coverage(_row_stats(spark, tables), lookup_of(lookup_rows(_holders(spark, tables))))
+    return reports.company_coverage(_row_stats(spark, tables), lookup.build_lookup(lookup.lookup_rows(_holders(spark, tables))))
 
 
 def ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows read, documents, chunks, request batches and lookup keys of an ingest."""
-    return reports.ingest_counts(_row_stats(spark, tables), lookup_of(lookup_rows(_holders(spark, tables))))
+    return reports.ingest_counts(_row_stats(spark, tables), lookup.build_lookup(lookup.lookup_rows(_holders(spark, tables))))
 
 
 def chunk_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate quantiles of document and kept-window token counts."""
     rows = _row_stats(spark, tables).filter(F.length("content") > 0).select(F.col("s.n_tokens").alias("n_tokens"))
-    windows = rows.select(F.explode(window_sizes(F.col("n_tokens"), CHUNK_SIZE, CHUNK_OVERLAP)).alias("n_tokens"))
+    windows = rows.select(F.explode(tokens.window_sizes(F.col("n_tokens"), CHUNK_SIZE, CHUNK_OVERLAP)).alias("n_tokens"))
     return reports.length_quantiles(rows, windows.filter(F.col("n_tokens") >= MIN_CHUNK_TOKENS))
 
 
@@ -514,14 +478,14 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def embed_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """A vector per index chunk from the hashing model, stored once."""
     chunks = ingest.spread(read_table(spark, tables, "index_chunks")).select("id", "content")
-    embedded = embed_column(chunks, HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
+    embedded = embedding.embed_column(chunks, embedding.HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
     return _stored(embedded.select("id", "embedding"), "embeddings")
 
 
 def ingest_with_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest search results with a vector per chunk, checkpointed before loading."""
     chunks = search_result_chunks(spark, tables)
-    embedded = embed_column(chunks, HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
+    embedded = embedding.embed_column(chunks, embedding.HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
     index = IndexTable(spark, work_path(spark, "index"))
     table, _ = ingest.checkpoint_and_load(embedded, work_path(spark, "chunks"), index, reset=True)
     return table
@@ -537,8 +501,8 @@ def reembed_changed_chunks(spark: SparkSession, tables: str) -> DataFrame:
     joined = chunks.join(stored, "id", "left")
     same = F.col("_vec").isNotNull() & (F.col("_old") == F.col("content"))
     reused = joined.filter(same).select("id", F.col("_vec").alias("embedding"), F.lit(True).alias("reused"))
-    fresh = embed_column(joined.filter(~same | same.isNull()).select("id", "content"),
-                         HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
+    fresh = embedding.embed_column(joined.filter(~same | same.isNull()).select("id", "content"),
+                         embedding.HashingEmbedder(VECTOR_DIM), dim=VECTOR_DIM)
     fresh = fresh.select("id", "embedding", F.lit(False).alias("reused"))
     return _stored(reused.unionByName(fresh), "reembedded")
 
@@ -548,7 +512,7 @@ def deliver_batches(spark: SparkSession, tables: str) -> DataFrame:
     return the receipts, written once."""
     folder = work_path(spark, "delivered")
     chunks = read_table(spark, tables, "index_chunks").drop("loaded_at")
-    receipts = deliver(chunks, lambda: JsonFolderClient(folder))
+    receipts = delivery.deliver(chunks, lambda: delivery.JsonFolderClient(folder))
     return _stored(receipts, "receipts")
 
 
