@@ -108,3 +108,15 @@ def test_bpe_chunker_halves_under_a_small_cap(spark):
             assert group[0].suffix == "" or len(enc.decode(window).encode("utf-8")) > 60
         else:
             assert all(p.suffix and set(p.suffix.split("_")[1:]) <= {"a", "b"} for p in group)
+
+
+def test_numbering_spreads_a_hot_group_of_copies(spark):
+    rows = [(f"f{i % 7}", i) for i in range(2000)] + [("f3", 17)] * 1000
+    df = spark.createDataFrame(rows, "file_path string, row_num long").repartition(4)
+    numbered = number_rows(df, ["file_path", "row_num"], "n", partitions=8)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) < 0.25 * len(rows)
+    got = sorted((r.file_path, r.row_num, r.n) for r in numbered.collect())
+    assert [n for _, _, n in got] == list(range(len(rows)))
+    hot = [n for f, r, n in got if (f, r) == ("f3", 17)]
+    assert hot == list(range(hot[0], hot[0] + 1001))
