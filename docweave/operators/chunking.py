@@ -189,7 +189,7 @@ def word_chunks_sql(source: str, key: str, text: str, extra: str = "", size: int
         f"w AS (SELECT *, unnest(range(0, len(tok), {size})) AS off FROM t), "
         f"s AS (SELECT *, list_slice(tok, off + 1, off + {size}) AS wt FROM w) "
         f"SELECT 'doc_' || {key} || '_' || off AS id{extra_cols}, {key}, array_to_string(wt, '') AS content, "
-        f"len(wt) AS n_tokens FROM s WHERE len(wt) >= {min_tokens}"
+        f"len(wt)::INTEGER AS n_tokens FROM s WHERE len(wt) >= {min_tokens}"
     )
 
 
