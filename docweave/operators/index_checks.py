@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.config import TEXT_FIELDS, VECTOR_DIM
+from docweave.sources.checkpoints import CHECKPOINT_UNITS_SQL
 
 
 def index_delta(loaded: DataFrame, index: DataFrame) -> DataFrame:
@@ -117,3 +118,33 @@ def checkpoint_summary(units: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
         "path", "kind", "written_at", "records", "unparsable", (F.col("unparsable") == 0).alias("loadable"),
         "set_aside", F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("long").alias("distinct_ids"),
     )
+
+
+# Checkpoint reports written in DuckDB SQL over checkpoint_files (and
+# index_chunks), independent references for tests.
+QUARANTINE_CHECKPOINT_LINES_SQL = f"""
+WITH {CHECKPOINT_UNITS_SQL}
+SELECT path, pos::BIGINT AS pos, CASE kind WHEN 'jsonl' THEN 'malformed_json' ELSE 'not_an_array' END AS reason
+FROM units WHERE NOT ok
+UNION ALL SELECT path, pos, 'missing_id' FROM records WHERE id IS NULL OR id = ''
+UNION ALL SELECT path, pos, 'vector_length' FROM records WHERE emb_len IS NOT NULL AND emb_len <> {VECTOR_DIM}
+"""
+
+DUPLICATE_CHUNK_IDS_SQL = f"""
+WITH {CHECKPOINT_UNITS_SQL},
+kept AS (SELECT * FROM records WHERE loadable AND id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY written_at DESC, path DESC, pos DESC) AS r FROM kept)
+SELECT id, count(*)::BIGINT AS occurrences,
+       (count(DISTINCT content) + max(CASE WHEN content IS NULL THEN 1 ELSE 0 END))::BIGINT AS versions,
+       max(CASE WHEN r = 1 THEN path END) AS winner_path
+FROM ranked GROUP BY id HAVING count(*) >= 2
+"""
+
+STALE_CHUNKS_SQL = f"""
+WITH {CHECKPOINT_UNITS_SQL},
+loaded AS (SELECT DISTINCT id FROM records
+           WHERE loadable AND id IS NOT NULL AND id <> '' AND (emb_len IS NULL OR emb_len = {VECTOR_DIM})),
+docs AS (SELECT DISTINCT regexp_extract(id, '^[^_]*(_[^_]*)?', 0) AS doc FROM loaded)
+SELECT c.id, regexp_extract(c.id, '^[^_]*(_[^_]*)?', 0) AS doc FROM index_chunks c
+WHERE regexp_extract(c.id, '^[^_]*(_[^_]*)?', 0) IN (SELECT doc FROM docs) AND c.id NOT IN (SELECT id FROM loaded)
+"""
