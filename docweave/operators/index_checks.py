@@ -148,3 +148,39 @@ docs AS (SELECT DISTINCT regexp_extract(id, '^[^_]*(_[^_]*)?', 0) AS doc FROM lo
 SELECT c.id, regexp_extract(c.id, '^[^_]*(_[^_]*)?', 0) AS doc FROM index_chunks c
 WHERE regexp_extract(c.id, '^[^_]*(_[^_]*)?', 0) IN (SELECT doc FROM docs) AND c.id NOT IN (SELECT id FROM loaded)
 """
+
+_TEXT_SQL = ", ".join(
+    f"CASE WHEN json_valid(item) THEN json_extract_string(item, '$.{f}') END AS {f}" for f in TEXT_FIELDS
+)
+WINNING_RECORDS_SQL = f"""
+{CHECKPOINT_UNITS_SQL.replace("records AS (", "parsed AS (", 1)},
+fields AS (
+  SELECT u.path, u.written_at, u.pos, {_TEXT_SQL},
+         CASE WHEN json_valid(u.item) AND json_type(json_extract(u.item, '$.embedding')) = 'ARRAY'
+              THEN json_extract(u.item, '$.embedding')::FLOAT[] END AS embedding
+  FROM units u WHERE u.ok AND u.path NOT IN (SELECT path FROM bad_files)),
+conformed AS (
+  SELECT * FROM fields WHERE id IS NOT NULL AND id <> '' AND (embedding IS NULL OR len(embedding) = {VECTOR_DIM})),
+winners AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY written_at DESC, path DESC, pos DESC) AS r FROM conformed)
+  WHERE r = 1)
+"""
+_CHUNK_COLUMNS_SQL = ", ".join(TEXT_FIELDS + ("embedding",))
+
+RELOAD_SQL = f"WITH {WINNING_RECORDS_SQL} SELECT {_CHUNK_COLUMNS_SQL} FROM winners"
+
+UPSERT_CHUNKS_SQL = f"""
+WITH {WINNING_RECORDS_SQL}
+SELECT {_CHUNK_COLUMNS_SQL} FROM index_chunks WHERE id NOT IN (SELECT id FROM winners)
+UNION ALL SELECT {_CHUNK_COLUMNS_SQL} FROM winners
+"""
+
+INDEX_DELTA_SQL = f"""
+WITH {WINNING_RECORDS_SQL}
+SELECT coalesce(w.id, c.id) AS id,
+       CASE WHEN c.id IS NULL THEN 'new' WHEN w.id IS NULL THEN 'only_index'
+            WHEN {" AND ".join(f"w.{f} IS NOT DISTINCT FROM c.{f}" for f in TEXT_FIELDS + ("embedding",))}
+            THEN 'unchanged' ELSE 'changed' END AS status
+FROM winners w FULL OUTER JOIN index_chunks c ON w.id = c.id
+"""
