@@ -155,7 +155,7 @@ _TEXT_SQL = ", ".join(
 WINNING_RECORDS_SQL = f"""
 {CHECKPOINT_UNITS_SQL.replace("records AS (", "parsed AS (", 1)},
 fields AS (
-  SELECT u.path, u.written_at, u.pos, {_TEXT_SQL},
+  SELECT u.path, u.written_at, u.pos, u.kind, {_TEXT_SQL},
          CASE WHEN json_valid(u.item) AND json_type(json_extract(u.item, '$.embedding')) = 'ARRAY'
               THEN json_extract(u.item, '$.embedding')::FLOAT[] END AS embedding
   FROM units u WHERE u.ok AND u.path NOT IN (SELECT path FROM bad_files)),
@@ -184,3 +184,14 @@ SELECT coalesce(w.id, c.id) AS id,
             THEN 'unchanged' ELSE 'changed' END AS status
 FROM winners w FULL OUTER JOIN index_chunks c ON w.id = c.id
 """
+
+_RECORD_COLUMNS_SQL = "path, pos::BIGINT AS pos, " + _CHUNK_COLUMNS_SQL
+
+CONFORM_CHUNKS_SQL = f"WITH {WINNING_RECORDS_SQL} SELECT {_RECORD_COLUMNS_SQL} FROM conformed"
+SCAN_CHUNKS_JSON_SQL = f"WITH {WINNING_RECORDS_SQL} SELECT {_RECORD_COLUMNS_SQL} FROM fields WHERE kind = 'json'"
+SCAN_CHUNKS_JSONL_SQL = f"WITH {WINNING_RECORDS_SQL} SELECT {_RECORD_COLUMNS_SQL} FROM fields WHERE kind = 'jsonl'"
+
+# A checkpoint written and read back holds exactly the rows written; a reset
+# index is empty.
+WRITE_CHUNKS_SQL = f"SELECT {_CHUNK_COLUMNS_SQL} FROM index_chunks"
+RESET_INDEX_TABLE_SQL = f"SELECT {_CHUNK_COLUMNS_SQL} FROM index_chunks WHERE false"
