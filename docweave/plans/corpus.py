@@ -16,6 +16,7 @@ from docweave.operators.numbering import number_rows
 from docweave.plans.ingest import LoadReport, checkpoint_and_load, chunk_documents_bpe, spread
 from docweave.sinks.index_table import IndexTable
 from docweave.sources.files import (
+    EXTENSION_SQL,
     EXTENSIONS,
     LOOKUP_COLUMNS,
     LOOKUP_SUFFIXES,
@@ -107,3 +108,17 @@ def ingest_corpus(files: DataFrame, checkpoint: str, index: IndexTable, reset: b
     rejected = rejected_files(files)
     report = CorpusReport(files=files.count(), rejected=rejected.count(), load=load)
     return table, rejected, report
+
+
+# The rejected-file report written in DuckDB SQL, an independent reference for
+# tests. A CSV file is undecodable when it is neither UTF-8 nor starts with a
+# UTF-16 byte-order mark.
+REJECTED_FILES_REPORT_SQL = f"""
+WITH f AS (SELECT path, content, {EXTENSION_SQL} AS ext, ends_with(lower(path), 'lookup/holders.csv') AS is_lookup
+           FROM drop_files)
+SELECT path, 'lookup_file' AS reason FROM f WHERE is_lookup
+UNION ALL SELECT path, 'unsupported_extension' FROM f WHERE NOT is_lookup AND ext NOT IN ('.csv', '.txt')
+UNION ALL SELECT path, 'undecodable_csv' FROM f WHERE NOT is_lookup AND ext = '.csv' AND try(decode(content)) IS NULL
+  AND content[1:2] NOT IN ('\\xFF\\xFE'::BLOB, '\\xFE\\xFF'::BLOB)
+UNION ALL SELECT path, 'invalid_utf8_text' FROM f WHERE NOT is_lookup AND ext = '.txt' AND try(decode(content)) IS NULL
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.config import CONTENT_FIELDS, METADATA_FIELDS, NULL_TOKENS
-from docweave.functions.text import strip_ws
+from docweave.functions.text import WS, strip_ws
 
 EXTENSIONS = (".csv", ".txt")
 LOOKUP_SUFFIXES = ("lookup/holders.csv",)
@@ -173,3 +173,17 @@ SCAN_CORPUS_SQL = (
     "FROM drop_files) SELECT path, CASE ext WHEN '.csv' THEN 'csv' ELSE 'text' END AS kind FROM f "
     "WHERE ext IN ('.csv', '.txt') AND NOT ends_with(lower(path), 'lookup/holders.csv')"
 )
+
+# Lower-cased extension of `path`, in SQL.
+EXTENSION_SQL = "lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1))"
+_WS_SQL = WS
+
+# Text files written in DuckDB SQL: valid UTF-8 only, CRLF and CR made LF,
+# white space stripped at both ends.
+SCAN_TEXT_SQL = (
+    f"WITH f AS (SELECT path, try(decode(content)) AS txt FROM drop_files WHERE {EXTENSION_SQL} = '.txt' "
+    "AND NOT ends_with(lower(path), 'lookup/holders.csv')) "
+    "SELECT path, regexp_extract(path, '([^/]*)$', 1) AS filename, "
+    f"regexp_replace(regexp_replace(txt, '\\r\\n?', chr(10), 'g'), '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS content "
+    "FROM f WHERE txt IS NOT NULL"
+)
