@@ -240,3 +240,33 @@ def test_embedding_keeps_vectors_with_rows_across_arrow_batches(spark):
     assert len(out) == 501
     assert all(np.allclose(r.embedding, e) for r, e in zip(out, expected))
     assert sorted(r.id for r in out) == list(range(501))
+
+
+def test_serve_equals_the_operator_of_each_mode(spark):
+    rows, queries, chunks, _ = _vector_fixture(spark)
+    modes = ["keyword", "vector", "hybrid", "text", "hybrid", "keyword", "text", "vector"]
+    ks = [3, None, 5, 4, 0, 60, 2, 7]
+    texts = ["common word1", "word2", "word3 common", "word4", "common", "WORD1", "   ", "x"]
+    rng = np.random.default_rng(9)
+    fr = ("", None, "fr", None)
+    requests = spark.createDataFrame(
+        [(i, modes[i], texts[i], rng.normal(size=8).astype(np.float32).tolist() if modes[i] != "keyword" else None,
+          ks[i], fr if i % 3 == 0 else None) for i in range(8)],
+        "request_id long, mode string, query_text string, query_vector array<float>, k int, "
+        "filters struct<search_result_title:string, search_result_link:string, page_language:string, filename:string>",
+    ).withColumn("filters", F.when(F.col("filters").isNotNull(), F.struct(
+        F.lit(None).cast("string").alias("search_result_title"), F.lit(None).cast("string").alias("search_result_link"),
+        F.lit("fr").alias("page_language"), F.lit(None).cast("string").alias("filename"))))
+    embedder = HashingEmbedder(8)
+    served = {(r.request_id, r.rank): (r.mode, r.id, round(r.score, 9)) for r in
+              search.serve(chunks, requests, embedder, 8).collect()}
+    expected = {}
+    for mode, df in (
+        ("keyword", search.keyword_topk(chunks, requests, filtered=True)),
+        ("vector", search.vector_topk(chunks, requests, filtered=True)),
+        ("hybrid", search.hybrid_topk(chunks, requests)),
+        ("text", search.text_query_topk(chunks, requests, embedder, 8, filtered=True)),
+    ):
+        expected.update({(r.request_id, r.rank): (mode, r.id, round(r.score, 9)) for r in df.collect()})
+    assert served == expected
+    assert {m for m, _, _ in served.values()} == {"keyword", "vector", "hybrid", "text"}
