@@ -52,9 +52,18 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, block: int = 32):
     return np.concatenate(parts), np.concatenate(dists)
 
 
-def _assign(vecs: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Nearest centroid of every vector, in Arrow batches; also returns the
-    vector as doubles for the centroid update."""
+KEEP_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("distance", T.DoubleType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
+
+def _assign(vecs: DataFrame, centroids: np.ndarray, keep_embedding: bool = False) -> DataFrame:
+    """Nearest centroid of every vector, in Arrow batches. The vector comes
+    along as doubles (`v`, for the centroid update) or, with
+    `keep_embedding`, as the original floats."""
     bc = vecs.sparkSession.sparkContext.broadcast(centroids)
 
     def run(batches):
@@ -66,18 +75,21 @@ def _assign(vecs: DataFrame, centroids: np.ndarray) -> DataFrame:
             lengths = pc.list_value_length(emb).to_numpy(zero_copy_only=False)
             x = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lengths), -1)
             p, d = _nearest(x, c)
-            offsets = pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32))
+            if keep_embedding:
+                vector, name = emb, "embedding"
+            else:
+                offsets = pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32))
+                vector, name = pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), pa.float64())), "v"
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(p.astype(np.int32)), pa.array(d, pa.float64()),
-                 pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), pa.float64()))],
-                names=["id", "partition", "distance", "v"],
+                [batch.column("id"), pa.array(p.astype(np.int32)), pa.array(d, pa.float64()), vector],
+                names=["id", "partition", "distance", name],
             )
 
-    return vecs.mapInArrow(run, ASSIGN_SCHEMA)
+    return vecs.mapInArrow(run, KEEP_SCHEMA if keep_embedding else ASSIGN_SCHEMA)
 
 
-def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
-                      max_iterations: int = MAX_ITERATIONS, dim: int = VECTOR_DIM) -> tuple[DataFrame, np.ndarray]:
+def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_iterations: int = MAX_ITERATIONS,
+                      dim: int = VECTOR_DIM, keep_embedding: bool = False) -> tuple[DataFrame, np.ndarray]:
     """Partition the non-null chunk vectors of length `dim` (vectors of other
     lengths have no distance to the centroids and are left out).
 
@@ -85,7 +97,8 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
     Each round assigns vectors to the nearest centroid (Euclidean) and moves
     each centroid to its members' mean (an empty partition keeps its centroid);
     rounds stop when no assignment changes, detected by a fingerprint of all
-    (id, partition) pairs. Returns (id, partition, distance) and the centroids.
+    (id, partition) pairs. Returns (id, partition, distance), plus the vector
+    with `keep_embedding`, and the centroids.
     """
     checkpoint_root(chunks.sparkSession)
     usable = F.col("embedding").isNotNull() & (F.size("embedding") == dim)
@@ -111,8 +124,8 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS,
         for r in stats:
             updated[r["partition"]] = r["mean"].toArray()
         centroids = updated
-    final = _assign(vecs, centroids).select("id", "partition", "distance")
-    return final, centroids
+    final = _assign(vecs, centroids, keep_embedding)
+    return (final if keep_embedding else final.select("id", "partition", "distance")), centroids
 
 
 @dataclass
@@ -130,8 +143,8 @@ def build_vector_index(chunks: DataFrame, path: str | None = None, n_partitions:
     """Partition the chunk vectors with k-means and, with `path`, store them
     partitioned by k-means partition, so a query reads only the partitions it
     probes (dynamic partition pruning on the probe join)."""
-    assignments, centroids = kmeans_partitions(chunks, n_partitions, max_iterations, dim)
-    vectors = chunks.select("id", "embedding").join(assignments.select("id", "partition"), "id")
+    assignments, centroids = kmeans_partitions(chunks, n_partitions, max_iterations, dim, keep_embedding=True)
+    vectors = assignments.select("id", "embedding", "partition")
     if path and centroids.size:
         vectors.write.partitionBy("partition").parquet(path)
         vectors = chunks.sparkSession.read.parquet(path)
