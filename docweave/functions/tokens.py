@@ -30,6 +30,7 @@ DEFAULT_ENCODING = "cl100k_base"
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _LOADED: dict = {}
+_RESOLVED: dict = {}
 
 
 @dataclass(frozen=True)
@@ -51,16 +52,20 @@ class BpeTokenizer:
         TOKENIZER_DIR environment variable).
 
         Call this once on the driver so every executor uses the same vocabulary.
+        The answer is remembered for the process, so a vocabulary that cannot
+        be fetched is not asked for again.
         """
-        try:
-            spec = cls(encoding=encoding)
-            spec.load()
-            return spec
-        except Exception:
-            folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-            if not folder:
-                raise
-            return cls(rank_file=os.path.join(folder, DEFAULT_RANK_FILE))
+        key = (cls, encoding, tokenizer_dir or os.environ.get("TOKENIZER_DIR"))
+        if key not in _RESOLVED:
+            try:
+                spec = cls(encoding=encoding)
+                spec.load()
+            except Exception:
+                if not key[2]:
+                    raise
+                spec = cls(rank_file=os.path.join(key[2], DEFAULT_RANK_FILE))
+            _RESOLVED[key] = spec
+        return _RESOLVED[key]
 
     def load(self):
         enc = _LOADED.get(self)
