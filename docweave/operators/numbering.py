@@ -26,10 +26,14 @@ def number_rows(df: DataFrame, order, out: str = "ordinal", partitions: int | No
     Rows that are equal in the order columns get consecutive numbers in an
     unspecified order among themselves. Numbers do not depend on the input's
     partitioning. The result is checkpointed, which also cuts its lineage.
+    `partitions` sets the number of ranges (default: the larger of the
+    shuffle partitions and the cluster's parallelism); size it so a range
+    fits an executor's memory.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          spark.sparkContext.defaultParallelism)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     # The range partitioner samples its input in a job of its own before the
     # shuffle reads it; persisting lets both passes share one evaluation of
