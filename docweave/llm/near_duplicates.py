@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.families import families, link_families
 from docweave.llm.shingles import _mix, shingle_sets
-from docweave.llm.stored import store
+from docweave.llm.stored import join_few, store
 
 REGISTERS = 128
 MANTISSA = 10
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = some.join(classes, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
     least = percent / 100 - SLACK
     family = store(families(members, lambda a, b: estimated_similarity(a, b) >= least), "families")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(family, "id").withColumn("weight", F.lit(1))
+    texts = join_few(docs.select(F.col("doc_id").alias("id"), "text"), family, "id").withColumn("weight", F.lit(1))
     links = link_families(texts, "text", _similar_sets(words, percent))
     roots = classes.join(links.where("id != root").select("id", "root"), "id", "left").select(
         "same", F.coalesce("root", "id").alias("root"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from docweave.session import work_path
 
@@ -21,6 +22,36 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BITMAP_BITS = 1 << 23
+
+
+def _bitmap(ids: DataFrame, key: str) -> tuple[Column, Column, DataFrame]:
+    """The word and bit of a key, and the words that hold the bits of all `ids`: 131,072 rows at most."""
+    spot = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    word, bit = F.shiftright(spot, 6), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64({key}), 64) AS INT))")
+    return word, bit, ids.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner join of wide rows with the few of them that `few` names.
+
+    A bitmap of bounded size first drops nearly all rows without a match where
+    they lie, so that only the others are shuffled. With very many keys it
+    fills up and drops less; the result is the same.
+    """
+    word, bit, words = _bitmap(few, key)
+    likely = rows.join(F.broadcast(words), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.drop("_word", "_bits").join(few, key)
+
+
+def drop_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The wide rows whose key is not in `few`; only rows that the bitmap can't rule out are shuffled."""
+    word, bit, words = _bitmap(few, key)
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(
+        "_likely", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits")
+    return marked.where("NOT _likely").union(marked.where("_likely").join(few.select(key), key, "left_anti").select(*marked.columns)).drop("_likely")
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Cut a partition that is sorted by `keys` into one table per group, holding one group at a time."""
     held: list[pa.RecordBatch] = []
