@@ -21,6 +21,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     hashed = docs.where(F.length("text") <= max_chars).select("doc_id", F.xxhash64("text").alias("_hash"))
     marked = labels.where(F.col("label").isNotNull()).select("doc_id", "label")
     texts = hashed.join(marked, "doc_id").groupBy("_hash").agg(F.min("label").alias("label"), F.min("doc_id").alias("doc_id"))
+    # Hashes are uniform, so a cut slightly above the wanted share leaves the ranking a bounded number of rows.
+    sizes = texts.groupBy("label").agg(F.count("*").alias("_n"))
+    place = F.col("_hash") / float(1 << 64) + 0.5
+    texts = texts.join(F.broadcast(sizes), "label").where(place <= (1.2 * per_label + 100) / F.col("_n"))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("_hash"))
     chosen = texts.withColumn("_rank", rank).where(F.col("_rank") <= per_label).select("doc_id", "label", "_hash")
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
