@@ -42,8 +42,8 @@ def topic_of(text: Column, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Colu
 def flattened_shares(cells: DataFrame, margin: str, power: float = FLATTENING) -> DataFrame:
     """(value, share): shares proportional to the present tokens to a power below 1, so small groups gain."""
     tokens = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
-    total = tokens.agg(F.sum("size").alias("total"))
-    return tokens.join(F.broadcast(total)).select("value", (F.col("size") / F.col("total")).alias("share"))
+    total = tokens.agg(F.sum("size")).first()[0]
+    return tokens.select("value", (F.col("size") / F.lit(total)).alias("share"))
 
 
 def rake(cells: DataFrame, shares: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,18 +75,18 @@ def _probabilities(cells: DataFrame, budget: float | None) -> DataFrame:
     """Add `probability`: least(1, factor * weight / tokens)."""
     ratio = cells.where("tokens > 0").withColumn("ratio", F.col("weight") / F.col("tokens"))
     if budget is None:
-        factor = ratio.agg((1 / F.max("ratio")).alias("factor"))
+        factor = ratio.agg(1 / F.max("ratio")).first()[0]
     else:
         levels = ratio.groupBy("ratio").agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight"))
         above = Window.orderBy(F.desc("ratio")).rowsBetween(Window.unboundedPreceding, -1)
-        totals = levels.agg(F.sum("tokens").alias("all_tokens"), F.sum("weight").alias("all_weight"))
+        tokens, weight = levels.agg(F.sum("tokens"), F.sum("weight")).first()
         # Groups of higher ratio taken whole leave the rest of the budget, which fixes the factor for the others.
-        cuts = levels.join(F.broadcast(totals)).select(
-            "ratio", ((F.col("all_tokens") * budget - F.coalesce(F.sum("tokens").over(above), F.lit(0)))
-                      / (F.col("all_weight") - F.coalesce(F.sum("weight").over(above), F.lit(0.0)))).alias("factor"))
-        factor = cuts.where("ratio > 0 AND ratio * factor <= 1").agg(F.max_by("factor", "ratio").alias("factor"))
-    share = F.least(F.lit(1.0), F.coalesce(F.col("factor") * F.col("weight") / F.col("tokens"), F.lit(1.0)))
-    return cells.join(F.broadcast(factor)).withColumn("probability", F.when(F.col("tokens") > 0, share).otherwise(1.0)).drop("factor")
+        cuts = levels.select(
+            "ratio", ((F.lit(float(tokens or 0) * budget) - F.coalesce(F.sum("tokens").over(above), F.lit(0)))
+                      / (F.lit(weight) - F.coalesce(F.sum("weight").over(above), F.lit(0.0)))).alias("factor"))
+        factor = cuts.where("ratio > 0 AND ratio * factor <= 1").agg(F.max_by("factor", "ratio")).first()[0]
+    share = F.least(F.lit(1.0), F.coalesce(F.lit(factor).cast("double") * F.col("weight") / F.col("tokens"), F.lit(1.0)))
+    return cells.withColumn("probability", F.when(F.col("tokens") > 0, share).otherwise(1.0))
 
 
 def _cell(docs: DataFrame) -> list[Column]:

@@ -42,9 +42,8 @@ def _places(ring: DataFrame, shards: int) -> DataFrame:
     """(cell, low, high, shard, slot): rows ranked low to high - 1 in a cell go to `shard` from `slot` on."""
     spark = ring.sparkSession
     by_shard = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    total = ring.agg(F.sum("n").alias("total"))
-    share = spark.range(shards).withColumnRenamed("id", "shard").join(F.broadcast(total)).select(
-        "shard", (F.floor(F.col("total") / shards) + (F.col("shard") < F.col("total") % shards).cast("long")).alias("share"))
+    even, extra = divmod(ring.agg(F.sum("n")).first()[0], shards)
+    share = spark.range(shards).select(F.col("id").alias("shard"), (F.lit(even) + (F.col("id") < extra).cast("long")).alias("share"))
     kept = ring.join(F.broadcast(share), "shard").withColumn("before", F.coalesce(F.sum("n").over(by_shard), F.lit(0))).withColumn(
         "stay", F.greatest(F.lit(0), F.least("n", F.col("share") - F.col("before"))))
     kept = store(kept, "ring")
@@ -67,9 +66,10 @@ def _places(ring: DataFrame, shards: int) -> DataFrame:
     along = Window.orderBy("cell", "kind", "shard", "point")
     balance = F.sum(F.when(F.col("kind") == 0, F.col("units")).otherwise(-F.col("units")))
     events = events.withColumn("place", F.row_number().over(along)).withColumn("balance", balance.over(along))
-    lowest = events.agg(F.min_by("place", F.struct("balance", -F.col("place"))).alias("start"))
+    everything = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    events = events.withColumn("start", F.min_by("place", F.struct("balance", -F.col("place"))).over(everything))
     turned = Window.partitionBy("kind").orderBy(F.col("place") <= F.col("start"), "place")
-    events = events.join(F.broadcast(lowest)).withColumn("unit", F.sum("units").over(turned) - F.col("units"))
+    events = events.withColumn("unit", F.sum("units").over(turned) - F.col("units"))
 
     # Overlay both sequences of units: between two bounds, one cell's rows go to one shard.
     def latest(value, kind: int):
@@ -78,10 +78,8 @@ def _places(ring: DataFrame, shards: int) -> DataFrame:
     cuts = events.select(
         "unit", "kind",
         latest(F.struct("cell", "stay", F.col("unit").alias("first")), 0).alias("rows"),
-        latest(F.struct("shard", "slot", F.col("unit").alias("first")), 1).alias("room"))
-    total_over = kept.agg(F.sum(F.col("n") - F.col("stay")))
-    end = F.lead("unit").over(Window.orderBy("unit", "kind"))
-    cuts = cuts.join(F.broadcast(total_over.toDF("last"))).withColumn("until", F.coalesce(end, F.col("last"))).where("unit < until")
+        latest(F.struct("shard", "slot", F.col("unit").alias("first")), 1).alias("room"),
+        F.coalesce(F.lead("unit").over(Window.orderBy("unit", "kind")), F.col("unit") + F.col("units")).alias("until")).where("unit < until")
     moved = cuts.select(
         F.col("rows.cell").alias("cell"), (F.col("rows.stay") + F.col("unit") - F.col("rows.first")).alias("low"),
         (F.col("rows.stay") + F.col("until") - F.col("rows.first")).alias("high"), F.col("room.shard").alias("shard"),
