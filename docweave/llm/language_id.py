@@ -29,7 +29,7 @@ UNKNOWN = "und"
 FOREIGN = 0.5  # phrases per letter from which a text is in none of the learned languages
 LETTERS = 62  # commonest letters of the learned text; all others share one class
 PASSAGE = 512  # letters walked as one passage; each passage starts a new phrase
-BLOCK = 2_000_000  # characters handled at once
+BLOCK = 1_000_000  # characters handled at once
 _SPACE, _OTHER = 0, 1
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -42,7 +42,7 @@ class LanguageModel(NamedTuple):
 
 
 def learn_languages(docs: DataFrame, labels: DataFrame, per_language: int = 200, max_chars: int = 4_000,
-                    total_chars: int = 240_000) -> LanguageModel:
+                    total_chars: int = 160_000) -> LanguageModel:
     """Collect the text that the automata are built over.
 
     `docs` has doc_id and text; `labels` has doc_id and label (the language).
@@ -99,7 +99,8 @@ class CrossParser:
         tables, self.roots, offset = [], [], 0
         for text in model.texts:
             edges = _automaton(self.encode([text])[0])
-            start = np.full(self.width, offset * self.width * 2 + 1, np.int32)
+            edges.append({})  # after a letter that the language lacks, which is a phrase by itself
+            start = np.full(self.width, (offset + len(edges) - 1) * self.width * 2 + 1, np.int32)
             for code, target in edges[0].items():
                 start[code] = (offset + target) * self.width * 2 + 1
             table = np.tile(start, (len(edges), 1))
@@ -146,7 +147,7 @@ class CrossParser:
         return total.T, sizes
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(model: LanguageModel) -> CrossParser:
     return CrossParser(model)
 
