@@ -13,6 +13,8 @@ probability.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,22 +22,23 @@ from pyspark.sql import functions as F
 from docweave.llm.stored import store
 
 MARGINS = ("source", "lang", "topic")
-# Topics by what a text mentions, the first match wins; texts without a match are general.
-TOPIC_PATTERNS = {
-    "legal": r"(?i)\b(licen[sc]ed?|copyright|all rights reserved|warranty)\b",
-    "technical": r"(?i)\b(def|class|function|import|return|token|https?)\b *[(=:{\"]",
-    "contact": r"[\w.]+@[\w.]+\.\w+|\+\d[\d ()-]{7,}",
+# Topics by phrases that a text mentions anywhere, the first match wins; texts without a match are general.
+TOPIC_PHRASES = {
+    "legal": ("icense", "opyright", "ll rights reserved"),
+    "technical": ("http", "token = ", "import ", "return "),
+    "contact": ("@", "+1 ("),
 }
 FLATTENING = 0.95
 SWEEPS = 25
 TOLERANCE = 1e-3
 
 
-def topic_of(text: Column, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Column:
-    """The first topic whose pattern occurs anywhere in the text, else `general`."""
+def topic_of(text: Column, phrases: Mapping[str, tuple[str, ...]] = TOPIC_PHRASES) -> Column:
+    """The first topic with a phrase that occurs in the text, else `general`."""
     found = F.lit("general")
-    for topic, pattern in reversed(patterns.items()):
-        found = F.when(text.rlike(pattern), F.lit(topic)).otherwise(found)
+    for topic, wanted in reversed(phrases.items()):
+        mentions = [text.contains(phrase) for phrase in wanted]
+        found = F.when(reduce(or_, mentions), F.lit(topic)).otherwise(found)
     return found
 
 
@@ -43,7 +46,7 @@ def flattened_shares(cells: DataFrame, margin: str, power: float = FLATTENING) -
     """(value, share): shares proportional to the present tokens to a power below 1, so small groups gain."""
     tokens = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
     total = tokens.agg(F.sum("size")).first()[0]
-    return tokens.select("value", (F.col("size") / F.lit(total)).alias("share"))
+    return tokens.select("value", F.coalesce(F.try_divide("size", F.lit(total)), F.lit(0.0)).alias("share"))
 
 
 def rake(cells: DataFrame, shares: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,15 +78,15 @@ def _probabilities(cells: DataFrame, budget: float | None) -> DataFrame:
     """Add `probability`: least(1, factor * weight / tokens)."""
     ratio = cells.where("tokens > 0").withColumn("ratio", F.col("weight") / F.col("tokens"))
     if budget is None:
-        factor = ratio.agg(1 / F.max("ratio")).first()[0]
+        factor = ratio.agg(F.try_divide(F.lit(1.0), F.max("ratio"))).first()[0]
     else:
         levels = ratio.groupBy("ratio").agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight"))
         above = Window.orderBy(F.desc("ratio")).rowsBetween(Window.unboundedPreceding, -1)
         tokens, weight = levels.agg(F.sum("tokens"), F.sum("weight")).first()
         # Groups of higher ratio taken whole leave the rest of the budget, which fixes the factor for the others.
         cuts = levels.select(
-            "ratio", ((F.lit(float(tokens or 0) * budget) - F.coalesce(F.sum("tokens").over(above), F.lit(0)))
-                      / (F.lit(weight) - F.coalesce(F.sum("weight").over(above), F.lit(0.0)))).alias("factor"))
+            "ratio", F.try_divide(F.lit(float(tokens or 0) * budget) - F.coalesce(F.sum("tokens").over(above), F.lit(0)),
+                                  F.lit(weight) - F.coalesce(F.sum("weight").over(above), F.lit(0.0))).alias("factor"))
         factor = cuts.where("ratio > 0 AND ratio * factor <= 1").agg(F.max_by("factor", "ratio")).first()[0]
     share = F.least(F.lit(1.0), F.coalesce(F.lit(factor).cast("double") * F.col("weight") / F.col("tokens"), F.lit(1.0)))
     return cells.withColumn("probability", F.when(F.col("tokens") > 0, share).otherwise(1.0))
