@@ -29,7 +29,7 @@ MANTISSA = 10
 BAND = 5
 COLLISION = 0.4 / 2**MANTISSA  # chance that two unrelated registers agree
 SLACK = 0.3  # how far below the asked similarity an estimate may lie within a family
-_SHARED_COLUMNS = 8192
+_SHARED_COLUMNS = 2048
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK = 1 << 21  # bytes of text hashed at once; a longer text is a block of its own
+BLOCK = 1 << 20  # bytes of text hashed at once; a longer text is a block of its own
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TURNS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from docweave.llm.samples import labelled_texts
 
 ORDINARY_WORDS = 300  # the commonest words of ordinary text, in both dictionaries
-CACHED_WINDOWS = 500_000
+CACHED_WINDOWS = 200_000
 REJECT_AT = 0.3
 _WINDOW = re.compile(r"\w{1,32}")
 _STEEPNESS = 12.0
@@ -71,7 +71,7 @@ def _toxic_words(toxic: list[str], ordinary: list[str]) -> tuple[tuple[str, ...]
     return tuple(base), tuple(word for _, word in found)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _distance(ordinary: tuple[str, ...], toxic: tuple[str, ...]):
     """A function from text to distance; it keeps the distances of windows that it has seen."""
 
