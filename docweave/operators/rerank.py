@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.config import RETRY_ATTEMPTS, RETRY_FIRST_DELAY, RETRY_JITTER, VECTOR_DIM
 from docweave.functions.text import strip_ws
-from docweave.operators.embedding import HashingEmbedder, with_retry
+from docweave.functions.requests import ask
+from docweave.operators.embedding import HashingEmbedder
 
 RERANK_DEPTH = 50
 RERANK_BATCH = 100
@@ -39,17 +41,23 @@ class HashingReranker:
 
 def score_pairs(pairs: DataFrame, reranker, batch_size: int = RERANK_BATCH, attempts: int = RETRY_ATTEMPTS,
                 first_delay: float = RETRY_FIRST_DELAY, jitter: float = RETRY_JITTER) -> DataFrame:
-    """Add `rerank_score` to rows holding query_text, search_result_title and content."""
+    """Add `rerank_score` to rows holding query_text, search_result_title and content; null where `asked` is false."""
     schema = T.StructType(pairs.schema.fields + [T.StructField("rerank_score", T.DoubleType())])
 
     def run(batches):
         for batch in batches:
+            asked = batch.column("asked")
+            aside = batch.filter(pc.invert(asked))
+            if aside.num_rows:
+                yield pa.RecordBatch.from_arrays(list(aside.columns) + [pa.nulls(aside.num_rows, pa.float64())],
+                                                 schema=aside.schema.append(pa.field("rerank_score", pa.float64())))
+            batch = batch.filter(asked)
             for start in range(0, batch.num_rows, batch_size):
                 part = batch.slice(start, batch_size)
                 q = part.column("query_text").to_pylist()
                 t = part.column("search_result_title").to_pylist()
                 c = part.column("content").to_pylist()
-                scores, _ = with_retry(lambda: reranker(q, t, c), attempts, first_delay, jitter)
+                scores = ask(lambda: reranker(q, t, c), attempts, first_delay, jitter).value
                 scores = np.asarray(scores, dtype=np.float64)
                 if scores.shape != (part.num_rows,):
                     raise ValueError(f"re-ranker returned {scores.shape} scores for {part.num_rows} pairs")
@@ -63,18 +71,17 @@ def rerank_topk(results: DataFrame, chunks: DataFrame, requests: DataFrame, rera
                 depth: int = RERANK_DEPTH, batch_size: int = RERANK_BATCH) -> DataFrame:
     """Re-order each request's first `depth` results by the re-ranker's score.
 
-    `results` holds (request_id, rank, id, ...). Requests with blank query
-    text keep their order with a null score. Output: request_id, rank, id,
+    `results` holds (request_id, rank, id, ...). Results beyond `depth` follow
+    in their order, and requests with blank query text keep theirs; both have a
+    null score. Output: request_id, rank, id,
     score (the re-ranker's) and first_rank (the rank before re-ranking).
     """
-    top = results.filter(F.col("rank") <= depth).select("request_id", F.col("rank").alias("first_rank"), "id")
+    top = results.select("request_id", F.col("rank").alias("first_rank"), "id")
     texts = requests.select("request_id", "query_text")
     docs = chunks.select("id", "search_result_title", "content")
     pairs = top.join(texts, "request_id").join(docs, "id")
     has_text = F.length(strip_ws(F.coalesce(F.col("query_text"), F.lit("")))) > 0
-    scored = score_pairs(pairs.filter(has_text), reranker, batch_size).unionByName(
-        pairs.filter(~has_text).withColumn("rerank_score", F.lit(None).cast("double"))
-    )
+    scored = score_pairs(pairs.withColumn("asked", has_text & (F.col("first_rank") <= depth)), reranker, batch_size)
     order = Window.partitionBy("request_id").orderBy(
         F.col("rerank_score").desc_nulls_last(), F.col("first_rank"), F.col("id")
     )

@@ -14,13 +14,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from docweave.config import RETRY_ATTEMPTS, RETRY_FIRST_DELAY, RETRY_JITTER, UPLOAD_BATCH
-from docweave.operators.embedding import with_retry
+from docweave.functions.requests import RequestFailed, ask
 
 RECEIPT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -33,8 +34,9 @@ RECEIPT_SCHEMA = T.StructType([
 class JsonFolderClient:
     """A client that stores each request as a JSON array file under a folder
     URI (local, HDFS or object store, as pyarrow.fs resolves it). The file name
-    is a digest of the request's ids; a request whose file exists is already
-    stored, so sending it again changes nothing."""
+    is a digest of the whole request, and a file gets that name only once it is
+    complete. So a request whose file exists is stored, and a changed or half
+    written one is sent again."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -45,12 +47,14 @@ class JsonFolderClient:
         filesystem, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else
                                                   "file://" + os.path.abspath(self.folder.split("file:", 1)[-1]))
         filesystem.create_dir(root, recursive=True)
-        digest = hashlib.sha1("\n".join(c["id"] for c in chunks).encode("utf-8")).hexdigest()
-        target = f"{root}/request-{digest}.json"
+        payload = json.dumps(chunks, ensure_ascii=False).encode("utf-8", "surrogatepass")
+        target = f"{root}/request-{hashlib.sha1(payload).hexdigest()}.json"
         if filesystem.get_file_info(target).type != fs.FileType.NotFound:
             return
-        with filesystem.open_output_stream(target) as out:
-            out.write(json.dumps(chunks, ensure_ascii=False).encode("utf-8"))
+        unfinished = f"{target}.{uuid.uuid4().hex}.part"
+        with filesystem.open_output_stream(unfinished) as out:
+            out.write(payload)
+        filesystem.move(unfinished, target)
 
 
 def _document(row: dict) -> dict:
@@ -70,22 +74,17 @@ def deliver(df: DataFrame, client_factory, batch_size: int = UPLOAD_BATCH, attem
         pending: list[dict] = []
 
         def send(rows):
-            used = [0]
-
-            def call():
-                used[0] += 1
-                return client([_document(r) for r in rows])
-
+            documents = [_document(r) for r in rows]
             try:
-                with_retry(call, attempts, first_delay, jitter, sleep or time.sleep)
+                used = ask(lambda: client(documents), attempts, first_delay, jitter, sleep or time.sleep).attempts
                 ok, error = True, None
-            except Exception as exc:
-                ok, error = False, f"{type(exc).__name__}: {exc}"
+            except RequestFailed as failed:
+                ok, used, error = False, len(failed.errors), str(failed)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([r.get("id") for r in rows], pa.string()),
                     pa.array([ok] * len(rows), pa.bool_()),
-                    pa.array([used[0]] * len(rows), pa.int32()),
+                    pa.array([used] * len(rows), pa.int32()),
                     pa.array([error] * len(rows), pa.string()),
                 ],
                 names=[f.name for f in RECEIPT_SCHEMA.fields],
