@@ -88,10 +88,18 @@ def rejected_files(files: DataFrame, extensions=EXTENSIONS, lookup_suffixes=LOOK
     return lookup.unionByName(unsupported).unionByName(bad_csv).unionByName(bad_text)
 
 
+def rejected_records(files: DataFrame) -> DataFrame:
+    """CSV records that cannot be read, in files that otherwise are: path, row_num and reason."""
+    found = parse_csv_files(scan_corpus(spread(files)).filter(F.col("kind") == "csv"))
+    return found.filter(F.col("problem").isNotNull() & (F.col("row_num") >= 0)).select(
+        "path", "row_num", F.col("problem").alias("reason"))
+
+
 @dataclass
 class CorpusReport:
     files: int
     rejected: int
+    rejected_records: int
     load: LoadReport
 
 
@@ -106,7 +114,8 @@ def ingest_corpus(files: DataFrame, checkpoint: str, index: IndexTable, reset: b
     chunks = chunk_documents_bpe(docs, tokenizer, **chunking)
     table, load = checkpoint_and_load(chunks, checkpoint, index, reset=reset, documents=docs)
     rejected = rejected_files(files)
-    report = CorpusReport(files=files.count(), rejected=rejected.count(), load=load)
+    report = CorpusReport(files=files.count(), rejected=rejected.count(),
+                          rejected_records=rejected_records(files).count(), load=load)
     return table, rejected, report
 
 

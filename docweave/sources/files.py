@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,9 @@ def is_lookup_file(path, suffixes=LOOKUP_SUFFIXES) -> "F.Column":
 
 
 def scan_corpus(files: DataFrame, extensions=EXTENSIONS, exclude=LOOKUP_SUFFIXES) -> DataFrame:
-    """Files that ingest reads: path and kind (csv or text)."""
+    """Files that ingest reads: path and kind (csv or text). An extension without a reader is an error."""
+    if unread := {e.lower() for e in extensions} - set(EXTENSIONS):
+        raise ValueError(f"no reader for files ending in {', '.join(sorted(unread))}")
     ext = extension(F.col("path"))
     kind = F.when(ext == ".csv", "csv").when(ext == ".txt", "text")
     accepted = ext.isin(*[e.lower() for e in extensions]) & ~is_lookup_file(F.col("path"), exclude)
@@ -85,9 +88,11 @@ def parse_csv_text(text: str, columns):
     """Records of a header CSV text: yields (row_num, values or None, problem).
 
     Columns bind by header name; absent ones are null. Empty cells and CSV
-    null tokens are null. A record whose field count differs from the
-    header's is reported (values None) and the others are kept.
+    null tokens are null, and so are cells missing at the end of a record. A
+    record with more fields than the header is reported (values None) and the
+    others are kept. Cells may be of any length.
     """
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     try:
         header = next(reader)
@@ -98,10 +103,10 @@ def parse_csv_text(text: str, columns):
     for record in reader:
         if not record:
             continue
-        if len(record) != len(header):
+        if len(record) > len(header):
             yield row_num, None, f"record has {len(record)} fields, header has {len(header)}"
         else:
-            yield row_num, [None if (i := where.get(c)) is None or record[i] in _NULLS else record[i] for c in columns], None
+            yield row_num, [None if (i := where.get(c)) is None or i >= len(record) or record[i] in _NULLS else record[i] for c in columns], None
         row_num += 1
 
 
