@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.config import TEXT_FIELDS, VECTOR_DIM
-from docweave.sources.checkpoints import CHECKPOINT_UNITS_SQL
+from docweave.sources.checkpoints import CHECKPOINT_UNITS_SQL, is_loadable
 
 
 def index_delta(loaded: DataFrame, index: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def stale_chunks(index: DataFrame, new_chunks: DataFrame) -> DataFrame:
 
 def duplicate_chunk_ids(records: DataFrame, order=("written_at", "path", "pos")) -> DataFrame:
     """Ids found in two or more records: record count, distinct contents, and
-    the file of the record a reload keeps.
+    the file of the record a reload keeps (null if it sets all of them aside).
 
     Distinct contents are counted by aggregating (id, content) first, so no id
     gathers its records' texts in one place.
@@ -57,7 +57,7 @@ def duplicate_chunk_ids(records: DataFrame, order=("written_at", "path", "pos"))
     keyed = records.filter(F.col("id").isNotNull())
     rank = F.struct(*[F.col(c) for c in order])
     per_id = keyed.groupBy("id").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.max_by("path", rank).alias("winner_path")
+        F.count(F.lit(1)).alias("occurrences"), F.max_by("path", F.when(is_loadable(), rank)).alias("winner_path")
     ).filter(F.col("occurrences") >= 2)
     versions = keyed.groupBy("id", "content").agg(F.lit(1).alias("_one")) \
         .groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
@@ -133,10 +133,11 @@ UNION ALL SELECT path, pos, 'vector_length' FROM records WHERE emb_len IS NOT NU
 DUPLICATE_CHUNK_IDS_SQL = f"""
 WITH {CHECKPOINT_UNITS_SQL},
 kept AS (SELECT * FROM records WHERE loadable AND id IS NOT NULL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY written_at DESC, path DESC, pos DESC) AS r FROM kept)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY id <> '' AND coalesce(emb_len, {VECTOR_DIM}) = {VECTOR_DIM} DESC,
+                                           written_at DESC, path DESC, pos DESC) AS r FROM kept)
 SELECT id, count(*)::BIGINT AS occurrences,
        (count(DISTINCT content) + max(CASE WHEN content IS NULL THEN 1 ELSE 0 END))::BIGINT AS versions,
-       max(CASE WHEN r = 1 THEN path END) AS winner_path
+       max(CASE WHEN r = 1 AND id <> '' AND coalesce(emb_len, {VECTOR_DIM}) = {VECTOR_DIM} THEN path END) AS winner_path
 FROM ranked GROUP BY id HAVING count(*) >= 2
 """
 
