@@ -47,9 +47,12 @@ class BpeTokenizer:
 
     @classmethod
     def resolve(cls, encoding: str = DEFAULT_ENCODING, tokenizer_dir: str | None = None) -> "BpeTokenizer":
-        """The named tiktoken encoding when it can be loaded here, else the
-        rank file of the same kind found in `tokenizer_dir` (default: the
-        TOKENIZER_DIR environment variable).
+        """The public rank file in `tokenizer_dir` (default: the TOKENIZER_DIR
+        environment variable) where one is named, else the tiktoken encoding.
+
+        Which vocabulary is used depends on these settings alone. One that
+        cannot be loaded is an error, never a reason to take another, since
+        chunk boundaries and ids follow from it.
 
         Call this once on the driver so every executor uses the same vocabulary.
         The answer is remembered for the process, so a vocabulary that cannot
@@ -57,13 +60,8 @@ class BpeTokenizer:
         """
         key = (cls, encoding, tokenizer_dir or os.environ.get("TOKENIZER_DIR"))
         if key not in _RESOLVED:
-            try:
-                spec = cls(encoding=encoding)
-                spec.load()
-            except Exception:
-                if not key[2]:
-                    raise
-                spec = cls(rank_file=os.path.join(key[2], DEFAULT_RANK_FILE))
+            spec = cls(rank_file=os.path.join(key[2], DEFAULT_RANK_FILE)) if key[2] else cls(encoding=encoding)
+            spec.load()
             _RESOLVED[key] = spec
         return _RESOLVED[key]
 

@@ -90,8 +90,8 @@ def _assign(vecs: DataFrame, centroids: np.ndarray, keep_embedding: bool = False
 
 def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_iterations: int = MAX_ITERATIONS,
                       dim: int = VECTOR_DIM, keep_embedding: bool = False) -> tuple[DataFrame, np.ndarray]:
-    """Partition the non-null chunk vectors of length `dim` (vectors of other
-    lengths have no distance to the centroids and are left out).
+    """Partition the finite chunk vectors of length `dim` (others have no
+    distance to the centroids and are left out; `audit_vectors` lists them).
 
     Start: the vectors of the `n_partitions` smallest ids, in that order.
     Each round assigns vectors to the nearest centroid (Euclidean) and moves
@@ -101,7 +101,8 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_i
     with `keep_embedding`, and the centroids.
     """
     checkpoint_root(chunks.sparkSession)
-    usable = F.col("embedding").isNotNull() & (F.size("embedding") == dim)
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col("embedding").isNotNull() & (F.size("embedding") == dim) & finite
     vecs = chunks.filter(usable).select("id", "embedding").checkpoint(eager=True)
     seeds = vecs.orderBy("id").limit(n_partitions).collect()
     if not seeds:
