@@ -9,6 +9,8 @@ output) write under the shared folder named by spark.checkpoint.dir.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from docweave.sources import files as files_source
 
 SERP_TEXT = ("name", "search_result_title", "search_result_link", "search_result_snippet",
              "page_description", "page_content", "page_language")
+log = logging.getLogger(__name__)
 CHUNK_COLUMNS = ("id", "search_result_title", "search_result_link", "page_language", "actionnaires",
                  "filename", "content")
 
@@ -207,9 +210,11 @@ def search_result_chunks(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_search_results(spark: SparkSession, tables: str) -> DataFrame:
     """Chunk search results, checkpoint them as JSON Lines, reset the index
     and load it; returns the loaded index rows."""
-    chunks = search_result_chunks(spark, tables)
+    docs = ingest.search_result_documents(read_table(spark, tables, "serp_rows"), ingest.holder_lookup(_holders(spark, tables)))
+    chunks = ingest.chunk_documents_bpe(docs, BpeTokenizer.resolve())
     index = IndexTable(spark, work_path(spark, "index"))
-    table, _ = ingest.checkpoint_and_load(chunks, work_path(spark, "chunks"), index, reset=True)
+    table, report = ingest.checkpoint_and_load(chunks, work_path(spark, "chunks"), index, reset=True, documents=docs)
+    log.info("ingested %s documents as %s chunks, %s rows loaded", report.documents, report.chunks, report.loaded)
     return table.select(*CHUNK_COLUMNS)
 
 
@@ -535,8 +540,8 @@ def scan_corpus(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """String rows of the folder's CSV files (malformed records and
-    undecodable files are reported by rejected_files_report)."""
+    """String rows of the folder's CSV files. `rejected_files_report` lists
+    undecodable files, `rejected_records_report` malformed records."""
     selected = files_source.scan_corpus(ingest.spread(_folder(spark, tables))).filter(F.col("kind") == "csv")
     rows = files_source.parse_csv_files(selected).filter(F.col("problem").isNull())
     return rows.select("path", "row_num", *files_source.SERP_COLUMNS)
@@ -553,6 +558,11 @@ def rejected_files_report(spark: SparkSession, tables: str) -> DataFrame:
     return corpus.rejected_files(_folder(spark, tables))
 
 
+def rejected_records_report(spark: SparkSession, tables: str) -> DataFrame:
+    """CSV records of the folder that cannot be read, with the reason."""
+    return corpus.rejected_records(_folder(spark, tables))
+
+
 def union_documents(spark: SparkSession, tables: str) -> DataFrame:
     """CSV-row and text-file documents of the folder in one shape."""
     return corpus.corpus_documents(_folder(spark, tables))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docweave.config import CHUNK_SCHEMA
 from docweave.operators import search, vector_index
-from docweave.operators.embedding import HashingEmbedder, embed_column, with_retry
+from docweave.functions.requests import RequestFailed, ask
+from docweave.operators.embedding import HashingEmbedder, embed_column
 from docweave.session import work_path
 from docweave.sinks.checkpoints import write_chunks_json, write_chunks_jsonl
 from docweave.sinks.delivery import deliver
@@ -94,10 +95,16 @@ def test_retry_waits_double_with_jitter():
             raise RuntimeError("busy")
         return "ok"
 
-    assert with_retry(flaky, sleep=waits.append, rng=lambda: 1.0) == ("ok", 3)
+    answer = ask(flaky, sleep=waits.append, chance=lambda: 1.0)
+    assert (answer.value, answer.attempts, [str(e) for e in answer.errors]) == ("ok", 3, ["busy", "busy"])
     assert waits == [7.5, 15.0]
-    with pytest.raises(RuntimeError):
-        with_retry(lambda: (_ for _ in ()).throw(RuntimeError("down")), sleep=waits.append, rng=lambda: 0.0)
+    waits.clear()
+    with pytest.raises(RequestFailed, match="RuntimeError: down") as failed:
+        ask(lambda: (_ for _ in ()).throw(RuntimeError("down")), sleep=waits.append, chance=lambda: 0.0)
+    assert len(failed.value.errors) == 6 and waits == [5.0, 10.0, 20.0, 40.0, 80.0]
+    with pytest.raises(RequestFailed) as failed:
+        ask(lambda: None + 1, sleep=waits.append)
+    assert len(failed.value.errors) == 1
 
 
 def test_delivery_receipts(spark, tmp_path):
@@ -119,13 +126,14 @@ def test_delivery_receipts(spark, tmp_path):
 
 
 def test_csv_and_text_decoding(spark):
-    text = 'name,page_content,extra\n"A, Inc","line 1\nline ""2""",x\nB,NA,y\nC,only two\n'
+    text = 'name,page_content,extra\n"A, Inc","line 1\nline ""2""",x\nB,NA,y\nC,only two\nD,x,y,z\n'
     for data in (text.encode("utf-8"), codecs.BOM_UTF8 + text.encode("utf-8"),
                  codecs.BOM_UTF16_LE + text.encode("utf-16-le"), codecs.BOM_UTF16_BE + text.encode("utf-16-be")):
         rows = list(parse_csv_text(decode_csv_bytes(data), ("name", "page_content", "page_language")))
         assert rows[0] == (0, ["A, Inc", 'line 1\nline "2"', None], None)
         assert rows[1] == (1, ["B", None, None], None)
-        assert rows[2][1] is None and rows[2][2]
+        assert rows[2] == (2, ["C", "only two", None], None)
+        assert rows[3][1] is None and rows[3][2]
     assert decode_csv_bytes("caf\xe9".encode("latin-1")) is None
     files = spark.createDataFrame([
         ("d/a.txt", b"  <b>x</b>\r\n\r\ny \n"), ("d/my notes.txt", b"x"), ("d/blank.txt", b" \n"), ("d/bad.txt", b"\xff\xfe\xfa"),
@@ -225,7 +233,7 @@ def test_rerank_reorders_in_bounded_batches(spark, tmp_path):
     got = rerank_topk(results, chunks, requests.coalesce(1), LongerIsBetter(), depth=5, batch_size=2)
     rows = sorted((r.request_id, r.rank, r.id, r.first_rank) for r in got.collect())
     assert rows == [(1, 1, "c5", 5), (1, 2, "c4", 4), (1, 3, "c3", 3), (1, 4, "c2", 2), (1, 5, "c1", 1),
-                    (2, 1, "c7", 1), (2, 2, "c1", 2)]
+                    (1, 6, "c6", 6), (1, 7, "c7", 7), (2, 1, "c7", 1), (2, 2, "c1", 2)]
     assert all(int(x) <= 2 for x in open(os.path.join(marker, "sizes")).read().split())
 
 
