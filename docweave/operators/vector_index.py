@@ -2,24 +2,23 @@
 approximate search that probes the partitions nearest to each query.
 
 K-means runs as Spark jobs: each iteration assigns every vector to its nearest
-centroid in `mapInArrow` (the centroids, n_partitions x dim doubles, are a
-broadcast of fixed size) and recomputes the centroids with `Summarizer.mean`,
-which aggregates partially per task. Only the centroids reach the driver.
+centroid in `mapInArrow` and returns one sum and count per partition and batch,
+from which the centroids follow, so vectors stay where they are. Only centroids
+reach the driver and are broadcast, MAX_CENTROID_BYTES at most by default.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docweave.operators.search import requests_of, top_k, vector_candidates
 from docweave.config import VECTOR_DIM
@@ -30,12 +29,10 @@ MAX_ITERATIONS = 20
 N_PROBE = 4
 CANDIDATE_FACTOR = 8
 
-ASSIGN_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
-])
+MAX_CENTROID_BYTES = 128 << 20
+
+SUM_SCHEMA = "partition int, total array<double>, n long, mark long"
+KEEP_SCHEMA = "id string, partition int, distance double, embedding array<float>"
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray, block: int = 32):
@@ -52,40 +49,49 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, block: int = 32):
     return np.concatenate(parts), np.concatenate(dists)
 
 
-KEEP_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("embedding", T.ArrayType(T.FloatType())),
-])
+def _unpack(batch) -> np.ndarray:
+    """Vectors of a batch, which all have the same length, as rows of doubles."""
+    return batch.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1)
+
 
+def _partition_sums(vecs: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Per batch and partition: sum and number of the vectors nearest to its
+    centroid, and a mark that changes when another vector joins or leaves."""
+    bc = vecs.sparkSession.sparkContext.broadcast(centroids)
 
-def _assign(vecs: DataFrame, centroids: np.ndarray, keep_embedding: bool = False) -> DataFrame:
-    """Nearest centroid of every vector, in Arrow batches. The vector comes
-    along as doubles (`v`, for the centroid update) or, with
-    `keep_embedding`, as the original floats."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = _unpack(batch)
+            nearest, _ = _nearest(x, bc.value)
+            ids = pd.util.hash_array(np.array(batch.column("id").to_pylist(), dtype=object), categorize=False)
+            found = np.unique(nearest)
+            members = [nearest == p for p in found]
+            marks = np.array([np.bitwise_xor.reduce(ids[m]) for m in members], np.uint64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found.astype(np.int32)), pa.array([x[m].sum(axis=0) for m in members], pa.list_(pa.float64())),
+                pa.array([int(m.sum()) for m in members], pa.int64()), pa.array(marks.view(np.int64)),
+            ], names=["partition", "total", "n", "mark"])
+
+    return vecs.mapInArrow(run, SUM_SCHEMA)
+
+
+def _assign(vecs: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Nearest centroid of every vector and the distance, beside the vector."""
     bc = vecs.sparkSession.sparkContext.broadcast(centroids)
 
     def run(batches):
-        c = bc.value
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            emb = batch.column("embedding")
-            lengths = pc.list_value_length(emb).to_numpy(zero_copy_only=False)
-            x = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lengths), -1)
-            p, d = _nearest(x, c)
-            if keep_embedding:
-                vector, name = emb, "embedding"
-            else:
-                offsets = pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32))
-                vector, name = pa.ListArray.from_arrays(offsets, pa.array(x.ravel(), pa.float64())), "v"
+            p, d = _nearest(_unpack(batch), bc.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(p.astype(np.int32)), pa.array(d, pa.float64()), vector],
-                names=["id", "partition", "distance", name],
+                [batch.column("id"), pa.array(p.astype(np.int32)), pa.array(d, pa.float64()), batch.column("embedding")],
+                names=["id", "partition", "distance", "embedding"],
             )
 
-    return vecs.mapInArrow(run, KEEP_SCHEMA if keep_embedding else ASSIGN_SCHEMA)
+    return vecs.mapInArrow(run, KEEP_SCHEMA)
 
 
 def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_iterations: int = MAX_ITERATIONS,
@@ -96,8 +102,7 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_i
     Start: the vectors of the `n_partitions` smallest ids, in that order.
     Each round assigns vectors to the nearest centroid (Euclidean) and moves
     each centroid to its members' mean (an empty partition keeps its centroid);
-    rounds stop when no assignment changes, detected by a fingerprint of all
-    (id, partition) pairs. Returns (id, partition, distance), plus the vector
+    rounds stop when no partition's members change. Returns (id, partition, distance), plus the vector
     with `keep_embedding`, and the centroids.
     """
     checkpoint_root(chunks.sparkSession)
@@ -110,22 +115,18 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_i
     centroids = np.stack([np.asarray(r["embedding"], dtype=np.float64) for r in seeds])
     previous = None
     for _ in range(max_iterations):
-        assigned = _assign(vecs, centroids)
-        stats = assigned.groupBy("partition").agg(
-            Summarizer.mean(array_to_vector(F.col("v"))).alias("mean"),
-            F.bit_xor(F.xxhash64("id", "partition")).alias("fp"),
+        stats = _partition_sums(vecs, centroids).groupBy("partition").agg(
+            Summarizer.sum(array_to_vector(F.col("total"))).alias("total"), F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"),
         ).collect()
-        fingerprint = 0
-        for r in stats:
-            fingerprint ^= int(r["fp"])
-        if fingerprint == previous:
+        members = {r["partition"]: (r["n"], r["mark"]) for r in stats}
+        if members == previous:
             break
-        previous = fingerprint
+        previous = members
         updated = centroids.copy()
         for r in stats:
-            updated[r["partition"]] = r["mean"].toArray()
+            updated[r["partition"]] = r["total"].toArray() / r["n"]
         centroids = updated
-    final = _assign(vecs, centroids, keep_embedding)
+    final = _assign(vecs, centroids)
     return (final if keep_embedding else final.select("id", "partition", "distance")), centroids
 
 
@@ -139,15 +140,23 @@ class VectorIndex:
     sizes: np.ndarray
 
 
-def build_vector_index(chunks: DataFrame, path: str | None = None, n_partitions: int = N_PARTITIONS,
+def partitions_for(vectors: int, dim: int) -> int:
+    """Partitions that keep both probing and scanning near the square root of
+    the index, as far as the centroids fit MAX_CENTROID_BYTES."""
+    return max(1, min(max(N_PARTITIONS, math.isqrt(vectors)), MAX_CENTROID_BYTES // (8 * dim)))
+
+
+def build_vector_index(chunks: DataFrame, path: str | None = None, n_partitions: int | None = None,
                        max_iterations: int = MAX_ITERATIONS, dim: int = VECTOR_DIM) -> VectorIndex:
     """Partition the chunk vectors with k-means and, with `path`, store them
     partitioned by k-means partition, so a query reads only the partitions it
-    probes (dynamic partition pruning on the probe join)."""
+    probes (dynamic partition pruning on the probe join). The number of
+    partitions grows with the index unless `n_partitions` is given."""
+    n_partitions = n_partitions or partitions_for(chunks.filter(F.col("embedding").isNotNull()).count(), dim)
     assignments, centroids = kmeans_partitions(chunks, n_partitions, max_iterations, dim, keep_embedding=True)
     vectors = assignments.select("id", "embedding", "partition")
     if path and centroids.size:
-        vectors.write.partitionBy("partition").parquet(path)
+        vectors.hint("rebalance", "partition").write.partitionBy("partition").parquet(path)
         vectors = chunks.sparkSession.read.parquet(path)
     sizes = np.zeros(len(centroids), dtype=np.int64)
     for r in vectors.groupBy("partition").count().collect():
@@ -161,8 +170,9 @@ def ann_topk(chunks: DataFrame, requests: DataFrame, n_probe: int = N_PROBE,
     """Approximate k nearest chunks per vector request.
 
     Each query visits its nearest partitions in order until they hold at least
-    `candidate_factor * k` vectors, and at least `n_probe` partitions; so the
-    work per query grows with k, not with the index. Only probed partitions
+    `candidate_factor * k` vectors, and at least `n_probe` partitions. With the
+    default number of partitions the work per query grows with the square root
+    of the index, until the centroids reach their size limit. Only probed partitions
     are read; candidates are scored exactly by cosine inside each (partition,
     sub-block) group, so a very large partition still splits into groups of
     about `chunk_block` chunks. Without a prebuilt `index`, one is built in

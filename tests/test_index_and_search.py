@@ -215,6 +215,23 @@ def test_ann_recall_and_partitions(spark):
     assert recall == pytest.approx(1.0)
 
 
+def test_probing_few_partitions_finds_most_neighbours(spark):
+    """Clustered vectors in 32 partitions, a few of which are probed; one unusable vector changes nothing."""
+    chance = np.random.default_rng(11)
+    centres = chance.normal(size=(24, 8)) * 4
+    points = [(centres[n % 24] + chance.normal(size=8)).astype(np.float32).tolist() for n in range(1200)]
+    chunks = _chunks(spark, [(f"c{n:04d}", None, None, None, None, None, "x", v) for n, v in enumerate(points)])
+    broken = chunks.union(_chunks(spark, [("c", None, None, None, None, None, "x", [float("nan")] * 8)]))
+    asked = spark.createDataFrame([(n, "vector", None, points[n * 7], 10, None) for n in range(40)],
+                                  "request_id long, mode string, query_text string, query_vector array<float>, k int, filters string")
+    index = vector_index.build_vector_index(broken, n_partitions=32, dim=8)
+    assert len(index.centroids) == 32 and index.sizes.sum() == 1200 and (index.sizes > 0).sum() > 20
+    found = vector_index.ann_topk(broken, asked, n_probe=4, index=index)
+    recall = vector_index.recall_at_k(search.vector_topk(chunks, asked), found).agg(F.avg("recall")).first()[0]
+    assert recall >= 0.9
+    assert [vector_index.partitions_for(n, 1536) for n in (10, 10**6, 10**12)] == [64, 1000, 10922]
+
+
 def test_rerank_reorders_in_bounded_batches(spark, tmp_path):
     from docweave.operators.rerank import rerank_topk
 
