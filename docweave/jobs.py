@@ -19,7 +19,7 @@ from docweave.functions import snippets, text, tokens
 from docweave.functions.tokens import BpeTokenizer
 from docweave.operators import chunking, documents, embedding, index_checks, lookup, reports, rerank, search, vector_index
 from docweave.operators.numbering import number_rows
-from docweave.plans import corpus, ingest, reload as reloading
+from docweave.plans import corpus, ingest, reload as reloading, service
 from docweave.session import read_table, work_path
 from docweave.sinks import checkpoints as checkpoint_sink
 from docweave.sinks import delivery
@@ -521,6 +521,24 @@ def deliver_batches(spark: SparkSession, tables: str) -> DataFrame:
     return _stored(receipts, "receipts")
 
 
+def ingest_to_service(spark: SparkSession, tables: str) -> DataFrame:
+    """Chunk and embed the input folder, send every chunk to a folder-backed
+    search service, and return the chunks with their receipts."""
+    target = service.FolderService(work_path(spark, "service"))
+    sent, _, report = service.ingest_to_service(_folder(spark, tables), target, embedding.HashingEmbedder(VECTOR_DIM))
+    log.info("sent %s of %s chunks of %s documents; %s files rejected", report.delivered, report.chunks, report.read, report.set_aside)
+    return sent.select(*CHUNK_COLUMNS, "embedding", "delivered", "attempts", "error")
+
+
+def reload_to_service(spark: SparkSession, tables: str) -> DataFrame:
+    """Send the saved checkpoints to a folder-backed search service and return
+    each chunk's file, position and receipt."""
+    target = service.FolderService(work_path(spark, "service"))
+    sent, _, report = service.reload_to_service(read_table(spark, tables, "checkpoint_files"), target)
+    log.info("sent %s of %s records; %s set aside", report.delivered, report.read, report.set_aside)
+    return sent.select("id", "path", "pos", "delivered", "attempts", "error")
+
+
 def incremental_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load fresh search-result chunks into the current index without a reset."""
     index = _seeded_index(spark, tables)
