@@ -4,8 +4,9 @@ Two zstandard dictionaries are fitted on labelled text: one of ordinary
 wording, and one that adds the wording of toxic texts to it. Each word of a
 document is a window, compressed against both. A toxic word is already in the
 toxic dictionary and shrinks to a reference there, while ordinary words
-compress alike against both. A document's distance is the largest share of a
-window's bytes saved, and a threshold calibrated on labelled rows that the
+compress alike against both. A window's distance is the share saved of the
+bytes that a reference to the whole window would save, so short and long words
+count alike. A document has that of its most telling window, and a threshold calibrated on labelled rows that the
 dictionaries had not seen turns it into a score.
 
 Windows are encoded in UTF-16, so that even short words are long enough for
@@ -86,7 +87,11 @@ def _distance(ordinary: tuple[str, ...], toxic: tuple[str, ...]):
         words_seen.precompute_compress(compression_params=level)
         return zstandard.ZstdCompressor(dict_data=words_seen, compression_params=level)
 
+    def window(word: str) -> bytes:
+        return f" {word} ".encode("utf-16-le", "surrogatepass")
+
     plain, hostile = compressor(ordinary), compressor(ordinary + toxic)
+    least = min((len(hostile.compress(window(word))) for word in toxic), default=0)
     seen: dict[str, float] = {}
 
     def distance(text: str) -> float:
@@ -94,8 +99,8 @@ def _distance(ordinary: tuple[str, ...], toxic: tuple[str, ...]):
         for word in set(_windows(text)):
             saved = seen.get(word)
             if saved is None:
-                window = f" {word} ".encode("utf-16-le", "surrogatepass")
-                saved = (len(plain.compress(window)) - len(hostile.compress(window))) / len(window)
+                length = len(plain.compress(window(word)))
+                saved = (length - len(hostile.compress(window(word)))) / max(1, length - least)
                 if len(seen) >= CACHED_WINDOWS:
                     seen.clear()
                 seen[word] = saved
