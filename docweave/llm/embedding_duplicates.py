@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.families import families, link_families
-from docweave.llm.shingles import _mix
+from docweave.llm.shingles import scatter_bits
 from docweave.llm.stored import store
 
 TABLES = 10
@@ -78,7 +78,7 @@ def polytope_buckets(vectors: np.ndarray, rotations: int) -> np.ndarray:
         for variant in variants:
             key = np.full(rows, table + 1, np.uint64)
             for part in variant.T:
-                key = _mix(key * np.uint64(0xA0761D6478BD642F) + part.astype(np.uint64))
+                key = scatter_bits(key * np.uint64(0xA0761D6478BD642F) + part.astype(np.uint64))
             keys.append(key.view(np.int64))
     return np.stack(keys, axis=1)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.families import families, link_families
-from docweave.llm.shingles import _mix, shingle_sets
+from docweave.llm.shingles import scatter_bits, shingle_sets
 from docweave.llm.stored import join_few, store
 
 REGISTERS = 128
@@ -68,7 +68,7 @@ def _bands(found: np.ndarray) -> np.ndarray:
     parts = found[:, : bands * BAND].reshape(-1, bands, BAND).astype(np.uint64)
     out = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(found), 1))
     for k in range(BAND):
-        out = _mix(out * np.uint64(0xA0761D6478BD642F) + parts[:, :, k])
+        out = scatter_bits(out * np.uint64(0xA0761D6478BD642F) + parts[:, :, k])
     return out.view(np.int64)
 
 

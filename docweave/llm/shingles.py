@@ -18,7 +18,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TURNS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def scatter_bits(x: np.ndarray) -> np.ndarray:
     """Scatter the bits of every value (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -29,7 +29,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def _byte_values() -> np.ndarray:
     folded = np.arange(256, dtype=np.uint64)
     folded[65:91] += np.uint64(32)
-    return _mix((folded + np.uint64(1)) * _BASE)
+    return scatter_bits((folded + np.uint64(1)) * _BASE)
 
 
 @lru_cache(maxsize=1)
@@ -49,9 +49,9 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = ends - starts
     # Each byte is weighted by its place in the word, so equal words hash alike wherever they stand.
     place = np.arange(len(data)) - np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(data)]])))
-    weighted = _mix(_byte_values()[data] + place.astype(np.uint64) * _TURNS[0])
+    weighted = scatter_bits(_byte_values()[data] + place.astype(np.uint64) * _TURNS[0])
     weighted[blank] = 0
-    return _mix(np.add.reduceat(weighted, starts) + lengths.astype(np.uint64)), starts
+    return scatter_bits(np.add.reduceat(weighted, starts) + lengths.astype(np.uint64)), starts
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -78,11 +78,11 @@ def _block_sets(run: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     # Shingle i covers words i to i + words - 1. A short text has one, of all its words.
     rolled = np.zeros(len(hashes), np.uint64)
     for k in range(words):
-        rolled[: len(hashes) - k] = _mix(rolled[: len(hashes) - k] * _TURNS[1] + hashes[k:])
+        rolled[: len(hashes) - k] = scatter_bits(rolled[: len(hashes) - k] * _TURNS[1] + hashes[k:])
     for text in np.flatnonzero((counts > 0) & (counts < words)):
         value = np.zeros(1, np.uint64)
         for word in hashes[bounds[text]:bounds[text + 1]]:
-            value = _mix(value * _TURNS[2] + word)
+            value = scatter_bits(value * _TURNS[2] + word)
         rolled[bounds[text]] = value[0]
     shingles = np.where(counts >= words, counts - words + 1, np.minimum(counts, 1))
     owner = np.repeat(np.arange(len(run)), shingles)
