@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.samples import labelled_texts
+from docweave.llm.samples import held, labelled_texts
 
 UNKNOWN = "und"
 FOREIGN = 0.5  # phrases per letter from which a text is in none of the learned languages
@@ -96,21 +95,23 @@ class CrossParser:
         every = map(chr, range(0x110000))
         self.classes = np.fromiter(
             (classes.get(c.lower()[:1], _OTHER) if c.isalpha() else _SPACE for c in every), np.uint8, 0x110000)
-        tables, self.roots, offset = [], [], 0
-        for text in model.texts:
-            edges = _automaton(self.encode([text])[0])
+        sequences = [self.encode([text])[0] for text in model.texts]
+        # An automaton has at most two states a letter. Rows beyond those in use are never touched and take no memory.
+        table = np.empty((sum(2 * len(codes) + 2 for codes in sequences), self.width), np.int32)
+        self.roots, offset = [], 0
+        for codes in sequences:
+            edges = _automaton(codes)
             edges.append({})  # after a letter that the language lacks, which is a phrase by itself
             start = np.full(self.width, (offset + len(edges) - 1) * self.width * 2 + 1, np.int32)
             for code, target in edges[0].items():
                 start[code] = (offset + target) * self.width * 2 + 1
-            table = np.tile(start, (len(edges), 1))
-            for state, out in enumerate(edges):
+            table[offset:offset + len(edges)] = start
+            for state, out in enumerate(edges, offset):
                 for code, target in out.items():
                     table[state, code] = (offset + target) * self.width * 2
-            tables.append(table.ravel())
             self.roots.append(offset * self.width)
             offset += len(edges)
-        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+        self.table = table[:offset].reshape(-1)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Letter classes of all texts in a row with single spaces between words, and where each text starts and ends."""
@@ -147,11 +148,6 @@ class CrossParser:
         return total.T, sizes
 
 
-@lru_cache(maxsize=1)
-def _parser(model: LanguageModel) -> CrossParser:
-    return CrossParser(model)
-
-
 def _blocks(texts: list[str]):
     """Runs of texts of at most BLOCK characters, or of a single longer text."""
     run, size = [], 0
@@ -177,7 +173,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang string, score double, phrases double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         names, scores, rates = [], [], []
-        parser = _parser(model)
+        parser = held(CrossParser, model)
         for run in _blocks([x or "" for x in texts]):
             if not model.languages:
                 counts, sizes = np.zeros((len(run), 1)), np.ones(len(run))

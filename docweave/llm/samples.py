@@ -1,10 +1,14 @@
-"""Bounded, repeatable samples of labelled texts for fitting small classifiers."""
+"""Helpers of the small classifiers: bounded, repeatable samples of labelled texts, and one fitted model per process."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_HELD: dict[tuple, object] = {}
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> dict[object, list[str]]:
     """Up to `per_label` different texts of every label, as {label: texts}.
@@ -37,3 +41,16 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
 def fold(key: str, folds: int):
     """Column: the fold 0 to `folds` - 1 of a row, from the CRC-32 of its key written as text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def held(build: Callable, *model):
+    """What `build` makes of a model, kept for the next batches of this Python process.
+
+    A process keeps one classifier at a time. The one before goes first, so a
+    worker that serves several jobs never has two in memory.
+    """
+    key = (build, *model)
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build(*model)
+    return _HELD[key]

@@ -6,8 +6,9 @@ document is a window, compressed against both. A toxic word is already in the
 toxic dictionary and shrinks to a reference there, while ordinary words
 compress alike against both. A window's distance is the share saved of the
 bytes that a reference to the whole window would save, so short and long words
-count alike. A document has that of its most telling window, and a threshold calibrated on labelled rows that the
-dictionaries had not seen turns it into a score.
+count alike. A document has that of its most telling window, and a threshold
+calibrated on labelled rows that the dictionaries had not seen turns it into a
+score.
 
 Windows are encoded in UTF-16, so that even short words are long enough for
 the compressor to refer back to.
@@ -18,7 +19,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.samples import labelled_texts
+from docweave.llm.samples import held, labelled_texts
 
 ORDINARY_WORDS = 300  # the commonest words of ordinary text, in both dictionaries
 CACHED_WINDOWS = 200_000
@@ -72,7 +72,6 @@ def _toxic_words(toxic: list[str], ordinary: list[str]) -> tuple[tuple[str, ...]
     return tuple(base), tuple(word for _, word in found)
 
 
-@lru_cache(maxsize=1)
 def _distance(ordinary: tuple[str, ...], toxic: tuple[str, ...]):
     """A function from text to distance; it keeps the distances of windows that it has seen."""
 
@@ -140,7 +139,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500, ma
     scored = []
     for half in (0, 1):
         words = _toxic_words(toxic[half::2], ordinary[half::2])
-        measure = _distance(*words)
+        measure = held(_distance, *words)
         scored += [(measure(text), True) for text in toxic[1 - half::2]]
         scored += [(measure(text), False) for text in ordinary[1 - half::2]]
     return ToxicityModel(*_toxic_words(toxic, ordinary), _calibrate(scored))
@@ -156,7 +155,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        distance = _distance(model.ordinary, model.toxic)
+        distance = held(_distance, model.ordinary, model.toxic)
         return pd.Series([
             1 / (1 + math.exp(-offset - _STEEPNESS * (distance(x or "") - model.threshold))) for x in texts
         ], dtype="float64")
