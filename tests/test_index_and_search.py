@@ -295,3 +295,22 @@ def test_serve_equals_the_operator_of_each_mode(spark):
         expected.update({(r.request_id, r.rank): (mode, r.id, round(r.score, 9)) for r in df.collect()})
     assert served == expected
     assert {m for m, _, _ in served.values()} == {"keyword", "vector", "hybrid", "text"}
+
+
+def test_a_load_writes_only_its_rows_and_the_latest_load_of_an_id_wins(spark, tmp_path):
+    index = IndexTable(spark, str(tmp_path / "index"), dim=2)
+    rows = "id string, content string"
+    index.upsert(spark.createDataFrame([(f"c{n}", "first") for n in range(50)], rows))
+    index.upsert(spark.createDataFrame([("c1", "second"), ("c2", "second")], rows))
+    index.upsert(spark.createDataFrame([("c2", "third"), ("new", "third")], rows))
+    (tmp_path / "index" / "load-000009").mkdir()  # a load that was interrupted
+
+    expected = {f"c{n}": "first" for n in range(50)} | {"c1": "second", "c2": "third", "new": "third"}
+    found = [(r.id, r.content) for r in index.read().collect()]
+    assert len(found) == len(expected) and dict(found) == expected
+    assert spark.read.parquet(str(tmp_path / "index" / "load-000003")).count() == 2
+
+    merged = index.merge()
+    assert {(r.id, r.content) for r in merged.collect()} == set(expected.items())
+    assert index.current_version() == 10 and "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert index.reset().count() == 0
