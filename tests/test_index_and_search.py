@@ -314,3 +314,11 @@ def test_a_load_writes_only_its_rows_and_the_latest_load_of_an_id_wins(spark, tm
     assert {(r.id, r.content) for r in merged.collect()} == set(expected.items())
     assert index.current_version() == 10 and "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
     assert index.reset().count() == 0
+
+
+def test_exact_vector_search_does_not_shuffle_the_chunks(spark):
+    chunks = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", None)], "id string, embedding array<float>")
+    requests = spark.createDataFrame([(n, [1.0, 0.1 * n], 1) for n in range(5)], "request_id long, query_vector array<float>, k int")
+    found = search.vector_candidates(chunks, requests, query_block=2)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.request_id, r.id) for r in found.collect()} >= {(n, "a") for n in range(5)}
