@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.families import families, link_families
+from docweave.llm.families import Likeness, families, link_families
 from docweave.llm.shingles import scatter_bits
 from docweave.llm.stored import store
 
 TABLES = 10
 PROBES = 2  # further buckets per table
 SLACK = 0.15  # how far below the asked cosine two members of a family may lie
+ROUNDING = 1e-4  # more than the error of a cosine in single precision
 
 
 def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -107,6 +108,32 @@ def _cosine(one: Column, other: Column) -> Column:
     return cosine(one, other)
 
 
+def _similar_vectors(cosine: float):
+    """Comparison of vectors of any lengths: links where the cosine is at least `cosine`."""
+
+    def matches(contents: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lengths = np.array([len(x) for x in contents])
+        out = np.zeros((len(left), len(right)), bool)
+        for dim in np.unique(lengths):
+            a, b = np.flatnonzero(lengths[left] == dim), np.flatnonzero(lengths[right] == dim)
+            if len(a) and len(b):
+                first, second = (unit_rows([contents[k] for k in side]) for side in (left[a], right[b]))
+                out[np.ix_(a, b)] = first @ second.T >= cosine
+        return out
+
+    return matches
+
+
+def _likeness(cosine: float) -> Likeness:
+    """Angles add up at most, so a vector within the spare angle of a third one brings its links into that one's reach."""
+    exact = _similar_vectors(cosine - ROUNDING)
+    loose = max(-1.0, cosine - SLACK)
+    spare = math.acos(loose) - math.acos(min(1.0, cosine))
+    return Likeness(
+        _cosine, lambda sketches, left, right: exact([np.frombuffer(x, np.float32) for x in sketches], left, right),
+        loose, math.cos(spare) + ROUNDING)
+
+
 def _hashed(rotations: int):
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,19 +167,8 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     classes = store(good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "vectors")
     hashed = _hashed(rotations_for(classes.count()))
     members = store(classes.select("id", "vector").mapInArrow(hashed, "id long, sketch binary, buckets array<long>"), "buckets")
-    family = store(families(members, lambda a, b: _cosine(a, b) >= cosine - SLACK), "families")
-
-    def matches(contents: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        lengths = np.array([len(x) for x in contents])
-        out = np.zeros((len(left), len(right)), bool)
-        for dim in np.unique(lengths):
-            a, b = np.flatnonzero(lengths[left] == dim), np.flatnonzero(lengths[right] == dim)
-            if len(a) and len(b):
-                first, second = (unit_rows([contents[k] for k in side]) for side in (left[a], right[b]))
-                out[np.ix_(a, b)] = first @ second.T >= cosine
-        return out
-
-    links = link_families(classes.join(family, "id"), "vector", matches)
+    family = store(families(members, _likeness(cosine)), "families")
+    links = link_families(classes.join(family, "id"), "vector", _similar_vectors(cosine))
     found = classes.join(links, "id", "left").select(
         "vector", F.coalesce("root", "id").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     linked = good.join(found, "vector").select("id", "n_links", "root")

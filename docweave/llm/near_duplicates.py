@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.families import families, link_families
+from docweave.llm.families import Likeness, families, link_families
 from docweave.llm.shingles import scatter_bits, shingle_sets
 from docweave.llm.stored import join_few, store
 
@@ -104,6 +104,19 @@ def estimated_similarity(one: Column, other: Column) -> Column:
     return estimate(one, other)
 
 
+def _likeness(share: float) -> Likeness:
+    """Distances of sets add up at most. A third of the slack is for that, the rest for the error of the estimates."""
+
+    def matches(sketches: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = np.frombuffer(b"".join(sketches), np.uint16).reshape(-1, REGISTERS)
+        equal = np.zeros((len(left), len(right)), np.uint8)
+        for one, other in zip(found[left].T, found[right].T, strict=True):
+            equal += one[:, None] == other[None, :]
+        return equal >= (share - SLACK / 2) * REGISTERS
+
+    return Likeness(estimated_similarity, matches, share - SLACK, 1 - SLACK / 3)
+
+
 def _similar_sets(words: int, percent: int):
     """Exact comparison of texts: links where 100 * intersection >= percent * union."""
 
@@ -149,8 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     some = signed.where("n_shingles > 0 AND id IS NOT NULL")
     classes = some.groupBy("same").agg(F.min("id").alias("id"))
     members = some.join(classes, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
-    least = percent / 100 - SLACK
-    family = store(families(members, lambda a, b: estimated_similarity(a, b) >= least), "families")
+    family = store(families(members, _likeness(percent / 100)), "families")
     texts = join_few(docs.select(F.col("doc_id").alias("id"), "text"), family, "id").withColumn("weight", F.lit(1))
     links = link_families(texts, "text", _similar_sets(words, percent))
     roots = classes.join(links.where("id != root").select("id", "root"), "id", "left").select(

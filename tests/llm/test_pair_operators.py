@@ -92,6 +92,31 @@ def test_vector_duplicates_equal_brute_force(spark, monkeypatch):
     assert embedding_duplicates(rows.limit(0)).count() == 0
 
 
+def test_duplicates_in_a_bucket_whose_smallest_row_is_unlike(spark, monkeypatch):
+    """Of 400 loosely similar vectors that all share one bucket, each of the last 200 is a near copy of one before."""
+    monkeypatch.setattr("docweave.llm.embedding_duplicates.polytope_buckets", lambda vectors, *_: np.zeros((len(vectors), 1), np.int64))
+    monkeypatch.setattr(families, "BLOCK_ROWS", 64)
+    chance = np.random.default_rng(4)
+    rows = chance.normal(size=32) + 0.7 * chance.normal(size=(200, 32))
+    data = np.concatenate([rows, rows + 0.1 * chance.normal(size=rows.shape)]).astype(np.float32)
+    unit = data.astype(float) / np.linalg.norm(data.astype(float), axis=1)[:, None]
+    root = _roots(range(len(data)), np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist())
+    assert len(set(root.values())) > 150
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(data)], "vec_id long, embedding array<float>")
+    found = embedding_duplicates(table).select("vec_id", "component_id").collect()
+    assert dict(map(tuple, found)) == root
+
+
+def test_documents_in_a_bucket_whose_smallest_one_is_unlike(spark, monkeypatch):
+    monkeypatch.setattr("docweave.llm.near_duplicates._bands", lambda found: np.zeros((len(found), 1), np.int64))
+    chance = random.Random(8)
+    texts = []
+    for _ in range(60):
+        words = [f"w{chance.randrange(900)}" for _ in range(200)]
+        texts += [" ".join(words), " ".join([*words[:-4], "other", "ending"])]
+    _check_documents(spark, texts, 3, 85)
+
+
 def test_neighbours_equal_brute_force_with_ties(spark):
     good = _vectors(2)
     rows = spark.createDataFrame([(n, v, 1) for n, v in enumerate([*good, *_BAD, [1.0, 2.0]])], "vec_id long, embedding array<float>, tile int")
