@@ -3,13 +3,15 @@
 The standard-library parser reports a page as a stream of events, from which
 the page's lines are built: one for each block of text, with its length and
 the number of tags in it. The ratio of text to tags is smoothed along the page
-by a Gaussian, and lines above a threshold are content. The region that holds
-most of the content, such as an article element, is then taken as a whole, so
-that its headings and short paragraphs stay.
+by a Gaussian, and lines above a threshold are content. An article element, or
+else the region that holds most of the content, is taken as a whole, so that
+its headings and short paragraphs stay. Without an article element, content
+and main headings outside that region are joined to it.
 
 Parts that cannot be content by their kind (menus, footers, forms, scripts)
-or by their name (adverts, notices, reader comments) are left out while
-parsing.
+are left out while parsing. Parts named like adverts, notices or reader
+comments are left out afterwards, unless they hold the article or most of the
+text: layout wrappers carry such names too.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ SIDE_NAMES = frozenset((
 ))
 COMMENT_NAMES = frozenset(("comment", "comments", "reply", "replies", "teaser"))
 SPREAD = 1.0  # standard deviation of the smoothing, in lines
+MOST = 0.8  # share of a text from which a part counts as the text itself
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -55,7 +58,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.parents, self.kinds = [-1], ["page"]
+        self.parents, self.kinds, self.aside = [-1], ["page"], [False]
+        self.headings: set[int] = set()  # lines that are main headings
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
         self.text: list[str] = []
         self.tags = 0
@@ -73,14 +77,15 @@ class _Page(HTMLParser):
     def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED or (tag == "header" and not any(kind == "article" for kind, _, _ in self.open)):
             return True
+        return tag not in ("html", "body", "main") and any(key == "hidden" for key, _ in attrs)
+
+    def named_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main"):
             return False
         names: set[str] = set()
         for key, value in attrs:
             if key in ("class", "id", "role"):
                 names.update(_NAME.findall((value or "").lower()))
-            elif key == "hidden":
-                return True
         return not names.isdisjoint(COMMENT_NAMES if tag == "article" else SIDE_NAMES)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,12 +97,14 @@ class _Page(HTMLParser):
             if tag in LINES and self.open[-1][0] == tag:
                 self.open.pop()  # an unclosed line ends where the next one starts
                 _, container, out = self.open[-1]
-            if tag in LINES and not (attrs and self.left_out(tag, attrs)):
+            aside = bool(attrs) and self.named_aside(tag, attrs)
+            if tag in LINES and not aside and not (attrs and self.left_out(tag, attrs)):
                 return
             out = out or self.left_out(tag, attrs)
-            if not out and tag in CONTAINERS:
+            if not out:
                 self.parents.append(container)
                 self.kinds.append(tag)
+                self.aside.append(aside)
                 container = len(self.parents) - 1
             self.open.append((tag, container, out))
         elif tag == "hr":
@@ -107,7 +114,10 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in CONTAINERS or tag in DROPPED or tag in LINES:
+            before = len(self.lines)
             self.finish_line()
+            if tag == "h1":
+                self.headings.update(range(before, len(self.lines)))
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth][0] == tag:
                     del self.open[depth:]
@@ -129,32 +139,75 @@ def _content_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
     return smooth >= min(ratio.std(), smooth.max())
 
 
+def _sums(page: _Page, values: np.ndarray, lines: list[tuple[str, int, int]]) -> np.ndarray:
+    """For every container: the sum of the values of all lines in it."""
+    total = np.zeros(len(page.parents))
+    np.add.at(total, [container for _, _, container in lines], values)
+    for container in range(len(total) - 1, 0, -1):
+        total[page.parents[container]] += total[container]
+    return total
+
+
+def _side_parts(page: _Page, size: np.ndarray) -> np.ndarray:
+    """Which containers are left out for their name or for that of one around them."""
+    around = [0] * len(size)  # the article or page that a container belongs to
+    wraps = np.zeros(len(size), bool)
+    for k in range(1, len(size)):
+        parent = page.parents[k]
+        around[k] = parent if page.kinds[parent] in ("article", "main") else around[parent]
+        if page.kinds[k] in ("article", "main") and not page.aside[k] and not around[k]:
+            while parent > 0:
+                wraps[parent] = True
+                parent = page.parents[parent]
+    side = np.zeros(len(size), bool)
+    for k in range(1, len(size)):
+        named = page.aside[k] and not wraps[k] and size[k] < MOST * size[around[k]]
+        side[k] = side[page.parents[k]] or named
+    own = np.array([len(text) * (not side[container]) for text, _, container in page.lines], np.float64)
+    left = _sums(page, own, page.lines)
+    # Where such names are on nearly all of a text, they say nothing about its parts.
+    for k in range(len(size)):
+        scope = around[k] if page.kinds[k] not in ("article", "main") else k
+        if not side[scope] and left[scope] < (1 - MOST) * size[scope]:
+            side[k] = False
+    return side
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page; empty for a null or empty page or one without content."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.finish_line()
-    lines = page.lines
+    if not page.lines:
+        return ""
+    side = _side_parts(page, _sums(page, np.array([len(text) for text, _, _ in page.lines], np.float64), page.lines))
+    kept = [k for k, (_, _, container) in enumerate(page.lines) if not side[container]]
+    lines = [page.lines[k] for k in kept]
     if not lines:
         return ""
     size = np.array([len(text) for text, _, _ in lines], np.float64)
     content = _content_lines(lines)
     # A line below the threshold still counts a little, so the only region of a page with short lines is found.
-    mass = np.zeros(len(page.parents))
-    np.add.at(mass, [container for _, _, container in lines], np.where(content, size, size * 1e-3))
-    for container in range(len(mass) - 1, 0, -1):
-        mass[page.parents[container]] += mass[container]
-    articles = [k for k, kind in enumerate(page.kinds) if kind == "article"] or [k for k, kind in enumerate(page.kinds) if kind == "main"]
+    mass = _sums(page, np.where(content, size, size * 1e-3), lines)
+    articles = [k for k, kind in enumerate(page.kinds) if kind == "article" and not side[k]] or [
+        k for k, kind in enumerate(page.kinds) if kind == "main" and not side[k]]
     if articles:
         region = max(articles, key=lambda k: (mass[k], -k))
     else:
-        region = min((k for k in range(len(mass)) if mass[k] >= 0.8 * mass[0]), key=lambda k: (mass[k], -k))
+        region = min((k for k in range(len(mass)) if mass[k] >= MOST * mass[0]), key=lambda k: (mass[k], -k))
     inside = np.zeros(len(mass), bool)
     inside[region] = True
     for container in range(region + 1, len(mass)):
         inside[container] = inside[page.parents[container]] and page.kinds[container] != "form"
-    return " ".join(text for text, _, container in lines if inside[container])
+    taken = np.array([inside[container] for _, _, container in lines])
+    if not articles:
+        form = np.zeros(len(mass), bool)
+        for container in range(1, len(mass)):
+            form[container] = form[page.parents[container]] or page.kinds[container] == "form"
+        heading = np.array([k in page.headings for k in kept])
+        taken |= (content | heading) & ~np.array([form[container] for _, _, container in lines])
+    return " ".join(text for (text, _, _), take in zip(lines, taken, strict=True) if take)
 
 
 def extract_text(html: Column) -> Column:

@@ -28,6 +28,23 @@ def test_main_text_is_the_whole_article_and_nothing_else(main):
     assert main_text(PAGE.format(main=main)) == TEXT
 
 
+def test_main_text_in_parts_named_like_side_parts():
+    text = "A sentence of the article that is long enough to count as content. " * 4
+    body = f"<p>{text}</p><p>{text}</p>"
+    want = " ".join([text.strip()] * 2)
+    side = "<div class='sidebar'><p>More to read</p></div>"
+    assert main_text(f"<div class='layout no-sidebar'><article>{body}</article>{side}</div>") == want
+    assert main_text(f"<body><div class='search-layout'>{body}{side}</div></body>") == want
+    assert main_text("<body>" + f"<div class='widget'><p>{text}</p></div>" * 2 + "</body>") == want
+    assert main_text(f"<article>{body}<div class='related'><p>More to read</p></div></article>") == want
+
+
+def test_main_text_outside_the_largest_part():
+    text = "A sentence of the article that is long enough to count as content. " * 4
+    page = f"<div><h1>Title</h1></div><div><p>{text}</p></div><div>{f'<p>{text}</p>' * 9}</div><div><p>{text}</p></div>"
+    assert main_text(f"<body><ul><li><a>Home</a></li><li><a>News</a></li></ul>{page}</body>") == " ".join(["Title", *[text.strip()] * 11])
+
+
 def test_odd_pages(spark):
     rows = spark.createDataFrame([(None,), ("",), ("<p>",), ("plain <b>text",), ("<![x[ y ]]> z &lt;",)], "html string")
     assert [r[0] for r in rows.select(extract_text(F.col("html"))).collect()] == ["", "", "", "plain text", "z <"]
