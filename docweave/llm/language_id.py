@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from docweave.llm.samples import held, labelled_texts
 
 UNKNOWN = "und"
-FOREIGN = 0.5  # phrases per letter from which a text is in none of the learned languages
+FOREIGN = 0.5  # phrases per letter of a text in an unknown language, where there are too few texts to measure it
 LETTERS = 62  # commonest letters of the learned text; all others share one class
 PASSAGE = 512  # letters walked as one passage; each passage starts a new phrase
 BLOCK = 1_000_000  # characters handled at once
@@ -34,10 +34,14 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
-    """Learned text by language, the most frequent language first."""
+    """Learned text by language, the most frequent language first.
+
+    A text with `limit` or more phrases per letter is in none of the languages.
+    """
 
     languages: tuple[str, ...]
     texts: tuple[str, ...]
+    limit: float = FOREIGN
 
 
 def learn_languages(docs: DataFrame, labels: DataFrame, per_language: int = 200, max_chars: int = 4_000,
@@ -48,12 +52,13 @@ def learn_languages(docs: DataFrame, labels: DataFrame, per_language: int = 200,
     At most `per_language` texts of up to `max_chars` characters are taken of
     each language, and `total_chars` characters over all languages, shared
     equally. Ties between languages go to the one with more labelled text.
+    The limit for texts in other languages is measured on the same texts.
     """
     found = labelled_texts(docs, labels, per_language, max_chars)
     share = min(60_000, total_chars // max(1, len(found)))
     joined = {language: " ".join(texts)[:share] for language, texts in found.items()}
     order = sorted(joined, key=lambda language: (-len(joined[language]), language))
-    return LanguageModel(tuple(order), tuple(joined[language] for language in order))
+    return LanguageModel(tuple(order), tuple(joined[language] for language in order), _foreign_limit(found, share))
 
 
 def _automaton(codes: np.ndarray) -> list[dict[int, int]]:
@@ -148,6 +153,32 @@ class CrossParser:
         return total.T, sizes
 
 
+def _foreign_limit(found: dict[str, list[str]], chars: int) -> float:
+    """Phrases per letter between those of texts in a learned language and of texts whose language was left out.
+
+    Every fifth text is kept from learning and parsed by each language. What
+    the other languages need at least is the rate had its own not been learned.
+    The limit lies a third of the way up, as an unknown language may be closer
+    to a learned one than those are to each other.
+    """
+    tried = {language: texts[::5] for language, texts in found.items()}
+    rates = {}
+    for language, texts in found.items():
+        rest = " ".join(text for k, text in enumerate(texts) if k % 5)[:chars]
+        if _LETTER.search(rest):
+            parser = CrossParser(LanguageModel((language,), (rest,)))
+            for other, sample in tried.items():
+                counts, sizes = parser.phrases(sample)
+                rates[language, other] = counts[:, 0] / sizes
+    learned = sorted({language for language, _ in rates})
+    if len(learned) < 2:
+        return FOREIGN
+    own = max(np.quantile(rates[language, language], 0.99) for language in learned)
+    foreign = min(np.quantile(np.min([rates[other, language] for other in learned if other != language], axis=0), 0.01)
+                  for language in learned)
+    return float(max(own, own + (foreign - own) / 3))
+
+
 def _blocks(texts: list[str]):
     """Runs of texts of at most BLOCK characters, or of a single longer text."""
     run, size = [], 0
