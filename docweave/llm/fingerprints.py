@@ -24,6 +24,8 @@ from math import pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docweave.llm.stored import join_few, store
+
 BITS = 128
 GROUP = 512  # fingerprints that one row of a block table is compared with at once
 _LANES = 0x0000000100000001  # two vote counters of 32 bits share one long
@@ -100,6 +102,7 @@ def close_fingerprints(rows: DataFrame, key: str, radius: int = 3) -> DataFrame:
     """(key, n_close, first_close): how many other rows lie within the radius, and the smallest key among them and the row itself.
 
     `rows` has the key and `fingerprint`, a null of which is close to nothing.
+    `radius` is 20 at most.
     Rows with the same fingerprint are searched for once. No pair of rows
     becomes a row: members of a large bucket meet each other in groups, and
     only counts and smallest keys leave a comparison.
@@ -109,23 +112,26 @@ def close_fingerprints(rows: DataFrame, key: str, radius: int = 3) -> DataFrame:
     texts = marked.where("_high IS NOT NULL").groupBy("_high", "_low").agg(F.count("*").alias("_n"), F.min("_key").alias("_least"))
     tables = _tables(radius)
     masks = F.array(*[F.struct(F.lit(high).alias("high"), F.lit(low).alias("low")) for high, low in tables])
-    place = ["_table", "_lead_high", "_lead_low"]
-    placed = texts.select("*", F.posexplode(masks).alias("_table", "_mask")).select(
-        "_high", "_low", "_n", "_least", "_table", F.col("_high").bitwiseAND(F.col("_mask.high")).alias("_lead_high"),
-        F.col("_low").bitwiseAND(F.col("_mask.low")).alias("_lead_low"))
-    shared = placed.groupBy(*place).agg(F.count("*").alias("_size")).where("_size > 1")
-    members = placed.join(shared, place)
-    groups = members.groupBy(*place, F.pmod(F.xxhash64("_high", "_low"), F.ceil(F.col("_size") / GROUP)).alias("_group")).agg(
+    # A bucket is a table and the leading bits there, hashed into one number that keeps the table.
+    lead = F.xxhash64(F.col("_high").bitwiseAND(F.col("_mask.high")), F.col("_low").bitwiseAND(F.col("_mask.low")))
+    placed = texts.select("_high", "_low", F.posexplode(masks).alias("_table", "_mask")).select(
+        "_high", "_low", F.shiftleft(lead, 8).bitwiseOR(F.col("_table").cast("long")).alias("_bucket"))
+    shared = placed.groupBy("_bucket").agg(F.count("*").alias("_size")).where("_size > 1")
+    members = join_few(placed, store(shared, "fingerprint-buckets"), "_bucket").join(texts, ["_high", "_low"])
+    groups = members.groupBy("_bucket", F.pmod(F.xxhash64("_high", "_low"), F.ceil(F.col("_size") / GROUP)).alias("_group")).agg(
         F.collect_list(F.struct("_high", "_low", "_n", "_least")).alias("_others"))
 
     def found_here(other: Column) -> Column:
-        """Close, unequal, and not already met in an earlier table."""
+        """Close, unequal, and with equal leading bits in this table but in none before it."""
         high, low = F.col("_high").bitwiseXOR(other["_high"]), F.col("_low").bitwiseXOR(other["_low"])
-        apart = F.bit_count(high) + F.bit_count(low)
-        return (apart > 0) & (apart <= radius) & F.forall(F.slice(masks, F.lit(1), F.col("_table")), lambda mask: (
-            high.bitwiseAND(mask["high"]) != 0) | (low.bitwiseAND(mask["low"]) != 0))
+        apart, table = F.bit_count(high) + F.bit_count(low), F.col("_bucket").bitwiseAND(F.lit(255)).cast("int")
+
+        def meet(mask: Column) -> Column:
+            return (high.bitwiseAND(mask["high"]) == 0) & (low.bitwiseAND(mask["low"]) == 0)
+
+        return (apart > 0) & (apart <= radius) & meet(F.get(masks, table)) & ~F.exists(F.slice(masks, F.lit(1), table), meet)
 
-    met = members.join(groups, place).select("_high", "_low", F.filter("_others", found_here).alias("_found")).where(F.size("_found") > 0)
+    met = members.join(groups, "_bucket").select("_high", "_low", F.filter("_others", found_here).alias("_found")).where(F.size("_found") > 0)
     close = met.groupBy("_high", "_low").agg(
         F.sum(F.aggregate("_found", F.lit(0).cast("long"), lambda total, other: total + other["_n"])).alias("_near"),
         F.min(F.array_min(F.transform("_found", lambda other: other["_least"]))).alias("_first"))
