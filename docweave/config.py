@@ -6,6 +6,10 @@ user gets when passing nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
 from pyspark.sql import types as T
 
 # Chunking: window size and stride in tokens, shortest kept window, and the
@@ -50,12 +54,35 @@ FILTER_FIELDS = ("search_result_title", "search_result_link", "page_language", "
 CHUNK_FIELDS = TEXT_FIELDS + ("embedding",)
 
 
-def index_schema(dim: int = VECTOR_DIM) -> T.StructType:
-    """Schema of the index table, with each field's search role kept in its metadata."""
+@dataclass(frozen=True)
+class IndexField:
+    """A field that a caller adds to the index.
+
+    `fill` computes it from the columns of the source row; all chunks of a
+    document carry its document's value.
+    """
+
+    name: str
+    type: str
+    fill: Column
+    filterable: bool = True
+
+
+def index_schema(dim: int = VECTOR_DIM, further: Sequence[IndexField] = ()) -> T.StructType:
+    """Schema of the index table, with each field's search role kept in its metadata.
+
+    `further` fields follow the standard ones. One that repeats another field's
+    name, in whatever case, is an error.
+    """
 
     def text(name, nullable=True, **roles):
         return T.StructField(name, T.StringType(), nullable, metadata=roles)
 
+    names = [f.lower() for f in CHUNK_FIELDS]
+    for field in further:
+        if field.name.lower() in names:
+            raise ValueError(f"the index has a field named {field.name} already")
+        names.append(field.name.lower())
     return T.StructType([
         text("id", False, key=True),
         text("search_result_title", filterable=True),
@@ -68,6 +95,9 @@ def index_schema(dim: int = VECTOR_DIM) -> T.StructType:
             "embedding", T.ArrayType(T.FloatType()), True,
             metadata={"searchable": True, "retrievable": False, "dimensions": dim},
         ),
+    ] + [
+        T.StructField(field.name, T.DataType.fromDDL(field.type), True, metadata={"filterable": field.filterable})
+        for field in further
     ])
 
 

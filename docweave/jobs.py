@@ -14,18 +14,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.config import CHUNK_OVERLAP, CHUNK_SIZE, MAX_CHUNK_BYTES, METADATA_FIELDS, MIN_CHUNK_TOKENS, VECTOR_DIM
+from docweave.config import CHUNK_OVERLAP, CHUNK_SIZE, MAX_CHUNK_BYTES, METADATA_FIELDS, MIN_CHUNK_TOKENS, VECTOR_DIM, IndexField
 from docweave.functions import snippets, text, tokens
 from docweave.functions.tokens import BpeTokenizer
-from docweave.operators import chunking, documents, embedding, index_checks, lookup, reports, rerank, search, vector_index
+from docweave.operators import chunking, documents, embedding, index_checks, lookup, passages, reports, rerank, search, vector_index
 from docweave.operators.numbering import number_rows
-from docweave.plans import corpus, ingest, reload as reloading, service
+from docweave.plans import accounting, corpus, ingest, reload as reloading, service
 from docweave.session import read_table, work_path
 from docweave.sinks import checkpoints as checkpoint_sink
 from docweave.sinks import delivery
 from docweave.sinks.index_table import IndexTable
 from docweave.sources import checkpoints as checkpoint_source
 from docweave.sources import files as files_source
+from docweave.sources import readers
 
 SERP_TEXT = ("name", "search_result_title", "search_result_link", "search_result_snippet",
              "page_description", "page_content", "page_language")
@@ -207,6 +208,16 @@ def search_result_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.search_result_chunks(read_table(spark, tables, "serp_rows"), _holders(spark, tables))
 
 
+def ingest_custom_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest search results into an index that can also be filtered by company
+    and by the time a page was fetched."""
+    company = IndexField("company", "string", text.normalize_key(text.null_invalid("name")))
+    fetched = IndexField("fetched_at", "timestamp", F.col("fetched_at"))
+    table, _ = ingest.ingest_rows(read_table(spark, tables, "serp_rows"), _holders(spark, tables), work_path(spark, "chunks"),
+                                  work_path(spark, "index"), further=(company, fetched))
+    return table.select(*CHUNK_COLUMNS, "company", "fetched_at")
+
+
 def ingest_search_results(spark: SparkSession, tables: str) -> DataFrame:
     """Chunk search results, checkpoint them as JSON Lines, reset the index
     and load it; returns the loaded index rows."""
@@ -425,6 +436,12 @@ def ann_recall_at_k(spark: SparkSession, tables: str) -> DataFrame:
     return vector_index.recall_at_k(search.vector_topk(chunks, requests), approx)
 
 
+def answer_contexts(spark: SparkSession, tables: str) -> DataFrame:
+    """For every logged request, the passages that answer it: the served chunks
+    with their neighbours, joined per document."""
+    return passages.answer_contexts(serve_search_requests(spark, tables), read_table(spark, tables, "index_chunks"))
+
+
 # ----------------------------------------------------------------------------
 # Reports over search-result rows
 
@@ -597,3 +614,18 @@ def ingest_corpus_files(spark: SparkSession, tables: str) -> DataFrame:
     index = IndexTable(spark, work_path(spark, "index"))
     table, _, _ = corpus.ingest_corpus(_folder(spark, tables), work_path(spark, "chunks"), index, reset=True)
     return table.select(*CHUNK_COLUMNS)
+
+
+def ingest_new_formats(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the whole folder, Markdown files and JSON notes included."""
+    index = IndexTable(spark, work_path(spark, "index"))
+    table, rejected, _ = corpus.ingest_corpus(
+        _folder(spark, tables), work_path(spark, "chunks"), index, readers={".md": readers.read_utf8, ".json": readers.json_field("note")})
+    log.info("%s files rejected", rejected.count())
+    return table.select(*CHUNK_COLUMNS)
+
+
+def reconcile_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """What an ingest makes of every file of the folder, and what it loses.
+    `rejected_records_report` lists the malformed records."""
+    return accounting.reconcile_ingest(_folder(spark, tables))

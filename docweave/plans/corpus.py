@@ -14,6 +14,7 @@ from docweave.operators.documents import serp_documents
 from docweave.operators.lookup import build_lookup, enrich_lookup, lookup_rows
 from docweave.operators.numbering import number_rows
 from docweave.plans.ingest import LoadReport, checkpoint_and_load, chunk_documents_bpe, spread
+from docweave.session import stored
 from docweave.sinks.index_table import IndexTable
 from docweave.sources.files import (
     EXTENSION_SQL,
@@ -26,6 +27,7 @@ from docweave.sources.files import (
     read_text_files,
     scan_corpus,
 )
+from docweave.sources.readers import Reader, by_extension, read_further_files
 
 DOCUMENT_COLUMNS = ("path", "row_num", "content") + METADATA_FIELDS + ("actionnaires", "filename")
 
@@ -57,10 +59,17 @@ def text_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def corpus_documents(files: DataFrame) -> DataFrame:
-    """CSV documents and text documents of the folder, in one shape."""
+def further_documents(read: DataFrame) -> DataFrame:
+    """Documents of files that `read_further_files` has read."""
+    return read.filter(F.col("problem").isNull()).select("path", "row_num", "content", "filename")
+
+
+def corpus_documents(files: DataFrame, further: DataFrame | None = None) -> DataFrame:
+    """CSV documents and text documents of the folder, in one shape, and those of
+    further formats (`further`, from `read_further_files`)."""
     csv_docs = csv_documents(files, folder_lookup(files)).select(*DOCUMENT_COLUMNS)
-    return csv_docs.unionByName(text_documents(files).select(*DOCUMENT_COLUMNS))
+    docs = csv_docs.unionByName(text_documents(files).select(*DOCUMENT_COLUMNS))
+    return docs.unionByName(further_documents(further), allowMissingColumns=True) if further is not None else docs
 
 
 def number_corpus_documents(docs: DataFrame) -> DataFrame:
@@ -68,15 +77,17 @@ def number_corpus_documents(docs: DataFrame) -> DataFrame:
     return number_rows(docs, ("path", "row_num"), "doc_ordinal")
 
 
-def rejected_files(files: DataFrame, extensions=EXTENSIONS, lookup_suffixes=LOOKUP_SUFFIXES) -> DataFrame:
+def rejected_files(files: DataFrame, extensions=EXTENSIONS, lookup_suffixes=LOOKUP_SUFFIXES,
+                   readers: dict[str, Reader] | None = None, further: DataFrame | None = None) -> DataFrame:
     """Every file that yields no document, with the reason: lookup_file,
-    unsupported_extension, undecodable_csv or invalid_utf8_text."""
+    unsupported_extension, undecodable_csv or invalid_utf8_text, or what a
+    reader of `readers` raised (`further` holds what these have read)."""
     lookup = files.filter(is_lookup_file(F.col("path"), lookup_suffixes)).select(
         "path", F.lit("lookup_file").alias("reason")
     )
     ext = extension(F.col("path"))
     unsupported = files.filter(
-        ~is_lookup_file(F.col("path"), lookup_suffixes) & ~ext.isin(*[e.lower() for e in extensions])
+        ~is_lookup_file(F.col("path"), lookup_suffixes) & ~ext.isin(*[e.lower() for e in extensions], *by_extension(readers))
     ).select("path", F.lit("unsupported_extension").alias("reason"))
     selected = scan_corpus(spread(files), extensions, lookup_suffixes)
     bad_csv = parse_csv_files(selected.filter(F.col("kind") == "csv")).filter(
@@ -85,7 +96,10 @@ def rejected_files(files: DataFrame, extensions=EXTENSIONS, lookup_suffixes=LOOK
     bad_text = read_text_files(selected.filter(F.col("kind") == "text")).filter(~F.col("valid_utf8")).select(
         "path", F.lit("invalid_utf8_text").alias("reason")
     )
-    return lookup.unionByName(unsupported).unionByName(bad_csv).unionByName(bad_text)
+    rejected = lookup.unionByName(unsupported).unionByName(bad_csv).unionByName(bad_text)
+    if further is None:
+        return rejected
+    return rejected.unionByName(further.filter(F.col("problem").isNotNull()).select("path", F.col("problem").alias("reason")))
 
 
 def rejected_records(files: DataFrame) -> DataFrame:
@@ -104,16 +118,20 @@ class CorpusReport:
 
 
 def ingest_corpus(files: DataFrame, checkpoint: str, index: IndexTable, reset: bool = True,
-                  tokenizer: BpeTokenizer | None = None, **chunking) -> tuple[DataFrame, DataFrame, CorpusReport]:
+                  tokenizer: BpeTokenizer | None = None, readers: dict[str, Reader] | None = None,
+                  **chunking) -> tuple[DataFrame, DataFrame, CorpusReport]:
     """Read, number, chunk, checkpoint and load a whole folder.
 
-    Returns the loaded index table, the rejected files and the run's counts.
+    `readers` has a reader for each further extension; every file is read by
+    its reader once. Returns the loaded index table, the rejected files and the
+    run's counts.
     """
     tokenizer = tokenizer or BpeTokenizer.resolve()
-    docs = number_corpus_documents(corpus_documents(files))
+    further = stored(read_further_files(spread(files), readers), "further-files") if by_extension(readers) else None
+    docs = number_corpus_documents(corpus_documents(files, further))
     chunks = chunk_documents_bpe(docs, tokenizer, **chunking)
     table, load = checkpoint_and_load(chunks, checkpoint, index, reset=reset, documents=docs)
-    rejected = rejected_files(files)
+    rejected = rejected_files(files, readers=readers, further=further)
     report = CorpusReport(files=files.count(), rejected=rejected.count(),
                           rejected_records=rejected_records(files).count(), load=load)
     return table, rejected, report

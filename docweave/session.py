@@ -38,6 +38,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/docweave/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a new table under the shared folder and return the stored rows."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 

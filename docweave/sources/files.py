@@ -84,26 +84,77 @@ def decode_csv_bytes(data: bytes):
     return None
 
 
+class _Lines:
+    """Lines of a text from a given one on, counting how many were taken."""
+
+    def __init__(self, lines: list[str], start: int):
+        self.lines, self.next, self.over = lines, start, False
+
+    def __iter__(self):
+        return self
+
+    def __next__(self) -> str:
+        if self.next == len(self.lines):
+            self.over = True
+            raise StopIteration
+        self.next += 1
+        return self.lines[self.next - 1]
+
+
+def _records(lines: list[str]):
+    """Records of CSV lines, None for one whose quote is never closed.
+
+    Such a quote swallows the lines after it: up to the end of the file, or up
+    to the next quote, after which text follows that belongs to neither field.
+    Reading then goes on at the line after the one that the record starts in.
+    """
+    start = 0
+    while start < len(lines):
+        taken = _Lines(lines, start)
+        for record in csv.reader(taken, strict=False):
+            several = taken.next - start > 1
+            if taken.over or (several and not _well_quoted(lines[start:taken.next])):
+                yield None
+                start += 1
+                break
+            yield record
+            start = taken.next
+        else:
+            return
+
+
+def _well_quoted(lines: list[str]) -> bool:
+    try:
+        return bool(list(csv.reader(lines, strict=True)))
+    except csv.Error:
+        return False
+
+
 def parse_csv_text(text: str, columns):
     """Records of a header CSV text: yields (row_num, values or None, problem).
 
     Columns bind by header name; absent ones are null. Empty cells and CSV
     null tokens are null, and so are cells missing at the end of a record. A
-    record with more fields than the header is reported (values None) and the
-    others are kept. Cells may be of any length.
+    record with more fields than the header, or with a quote that is never
+    closed, is reported (values None) and the others are kept. A header with
+    such a quote ends with its line. Cells may be of any length.
     """
     csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    try:
-        header = next(reader)
-    except StopIteration:
+    lines = list(io.StringIO(text, newline=""))
+    records = _records(lines)
+    header = next(records, ())
+    if header == ():
         return
+    if header is None:
+        header = next(csv.reader([lines[0].rstrip("\r\n")]))
     where = {name: header.index(name) for name in columns if name in header}
     row_num = 0
-    for record in reader:
-        if not record:
+    for record in records:
+        if record is None:
+            yield row_num, None, "a quote is never closed"
+        elif not record:
             continue
-        if len(record) > len(header):
+        elif len(record) > len(header):
             yield row_num, None, f"record has {len(record)} fields, header has {len(header)}"
         else:
             yield row_num, [None if (i := where.get(c)) is None or i >= len(record) or record[i] in _NULLS else record[i] for c in columns], None
@@ -156,6 +207,11 @@ def parse_csv_files(files: DataFrame, columns=SERP_COLUMNS) -> DataFrame:
 # ----------------------------------------------------------------------------
 # Text
 
+def clean_file_text(text) -> "F.Column":
+    """Text of a file with CRLF and CR made LF, stripped of white space at both ends."""
+    return strip_ws(F.regexp_replace(text, "\r\n?", "\n"))
+
+
 def read_text_files(files: DataFrame) -> DataFrame:
     """Text files as documents: path, filename, content and valid_utf8.
 
@@ -163,12 +219,11 @@ def read_text_files(files: DataFrame) -> DataFrame:
     at both ends; a BOM is kept. Decoding and cleaning are native expressions.
     """
     raw = F.col("content").cast("string")
-    text = strip_ws(F.regexp_replace(raw, "\r\n?", "\n"))
     return files.select(
         "path",
         F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("filename"),
         F.is_valid_utf8(raw).alias("valid_utf8"),
-        text.alias("text"),
+        clean_file_text(raw).alias("text"),
     ).select("path", "filename", F.when(F.col("valid_utf8"), F.col("text")).alias("content"), "valid_utf8")
 
 

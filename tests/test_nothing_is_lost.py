@@ -126,6 +126,24 @@ def test_streams_read_old_files_and_a_new_stream_keeps_earlier_output(spark, tmp
     assert sum(r.rows_loaded for r in read_batches(spark, str(tmp_path / "log")).collect()) == 2 + 3
 
 
+def test_an_old_file_that_arrives_late_replaces_nothing_newer(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+
+    def add(name, age_days, **contents):
+        (source / name).write_text("".join(json.dumps({"id": i, "content": c}) + "\n" for i, c in contents.items()))
+        os.utime(source / name, (time.time() - age_days * 86400,) * 2)
+
+    index = IndexTable(spark, str(tmp_path / "index"))
+    index.write_version(spark.createDataFrame([("a", "seeded"), ("z", "seeded")], "id string, content string"))
+    for name, age, contents in (("b", 5, {"a": "newer", "b": "newer"}), ("a", 9, {"a": "older", "c": "only"}), ("c", 1, {"a": "newest"})):
+        add(f"{name}.jsonl", age, **contents)
+        stream_load_checkpoints(spark, str(source), "jsonl", index, str(tmp_path / "p"), str(tmp_path / "aside"), str(tmp_path / "log"))
+        if name == "a":
+            assert dict(index.read().select("id", "content").collect()) == {"a": "newer", "b": "newer", "c": "only", "z": "seeded"}
+    assert dict(index.read().select("id", "content").collect()) == {"a": "newest", "b": "newer", "c": "only", "z": "seeded"}
+
+
 def test_a_missing_vocabulary_is_an_error(tmp_path):
     with pytest.raises(FileNotFoundError):
         BpeTokenizer.resolve(tokenizer_dir=str(tmp_path))
