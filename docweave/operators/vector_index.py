@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.operators.search import requests_of, top_k, vector_candidates
@@ -26,27 +26,42 @@ from docweave.session import checkpoint_root
 
 N_PARTITIONS = 64
 MAX_ITERATIONS = 20
-N_PROBE = 4
+MIN_PROBE = 4
 CANDIDATE_FACTOR = 8
 
+# Calibration: how many of the index's own vectors are searched for, how many
+# neighbours each, and the share of these that probing has to reach.
+CALIBRATION_QUERIES = 128
+CALIBRATION_K = 10
+CALIBRATION_RECALL = 0.95
+
 MAX_CENTROID_BYTES = 128 << 20
+BLOCK_PRODUCTS = 1 << 21  # distances held at once
 
 SUM_SCHEMA = "partition int, total array<double>, n long, mark long"
 KEEP_SCHEMA = "id string, partition int, distance double, embedding array<float>"
 
 
-def _nearest(vectors: np.ndarray, centroids: np.ndarray, block: int = 32):
-    """Index of the nearest centroid (ties to the lower index) and the distance."""
-    parts, dists = [], []
+def _nearest(vectors: np.ndarray, centroids: np.ndarray):
+    """Index of the nearest centroid (ties to the lower index) and the distance.
+
+    One matrix product per block of vectors compares all centroids; where
+    several are as near as its rounding can tell, their distances are computed
+    one by one.
+    """
+    parts = np.zeros(len(vectors), dtype=np.int64)
+    squares = np.einsum("ij,ij->i", centroids, centroids)
+    block = max(1, BLOCK_PRODUCTS // max(1, len(centroids)))
     for start in range(0, len(vectors), block):
         x = vectors[start:start + block]
-        d = np.linalg.norm(x[:, None, :] - centroids[None, :, :], axis=2)
-        p = np.argmin(d, axis=1)
-        parts.append(p)
-        dists.append(d[np.arange(len(x)), p])
-    if not parts:
-        return np.zeros(0, dtype=np.int64), np.zeros(0)
-    return np.concatenate(parts), np.concatenate(dists)
+        d = squares - 2 * (x @ centroids.T)
+        rounding = 1e-12 * (np.einsum("ij,ij->i", x, x) + squares.max(initial=0))
+        close = d <= (d.min(axis=1) + rounding)[:, None]
+        parts[start:start + block] = close.argmax(axis=1)
+        for row in np.flatnonzero(close.sum(axis=1) > 1):
+            among = np.flatnonzero(close[row])
+            parts[start + row] = among[np.argmin(np.linalg.norm(x[row] - centroids[among], axis=1))]
+    return parts, np.linalg.norm(vectors - centroids[parts], axis=1) if len(vectors) else np.zeros(0)
 
 
 def _unpack(batch) -> np.ndarray:
@@ -132,12 +147,56 @@ def kmeans_partitions(chunks: DataFrame, n_partitions: int = N_PARTITIONS, max_i
 
 @dataclass
 class VectorIndex:
-    """Chunk vectors grouped by k-means partition, with the centroids and the
-    partition sizes. Built once, then probed by queries."""
+    """Chunk vectors grouped by k-means partition, with the centroids, the
+    partition sizes, and the number of partitions that a query has to visit for
+    CALIBRATION_RECALL. Built once, then probed by queries."""
 
     vectors: DataFrame  # id, embedding, partition
     centroids: np.ndarray
     sizes: np.ndarray
+    n_probe: int = MIN_PROBE
+
+
+def probes_needed(vectors: DataFrame, centroids: np.ndarray) -> int:
+    """Partitions to visit so that searches reach CALIBRATION_RECALL on this index.
+
+    A bounded sample of the index's own vectors is searched for exactly, each
+    without itself, in one pass over the index. How far down a query's list of
+    partitions its true neighbours lie gives the number. Clustered vectors need
+    few partitions, evenly spread ones many.
+    """
+    order = F.xxhash64("id")
+    sample = vectors.select("id", "embedding", order.alias("_order")).orderBy("_order", "id").limit(CALIBRATION_QUERIES).collect()
+    if not sample:
+        return MIN_PROBE
+    queries = np.array([r["embedding"] for r in sample], dtype=np.float64)
+    bc = vectors.sparkSession.sparkContext.broadcast(([r["id"] for r in sample], queries / np.maximum(np.linalg.norm(queries, axis=1), 1e-300)[:, None]))
+
+    def run(batches):
+        ids, unit = bc.value
+        place = {name: n for n, name in enumerate(ids)}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = _unpack(batch)
+            score = unit @ (x / np.maximum(np.linalg.norm(x, axis=1), 1e-300)[:, None]).T
+            for n, name in enumerate(batch.column("id").to_pylist()):
+                if name in place:
+                    score[place[name], n] = -2
+            best = np.argsort(-score, axis=1)[:, :CALIBRATION_K]
+            query = np.repeat(np.arange(len(ids)), best.shape[1])
+            yield pa.record_batch({
+                "query": query, "score": score[query, best.ravel()], "partition": pa.array(batch.column("partition").to_numpy()[best.ravel()], pa.int32())})
+
+    found = vectors.select("id", "embedding", "partition").mapInArrow(run, "query long, score double, partition int").where("score > -2")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "partition"))
+    nearest = found.withColumn("rank", rank).where(F.col("rank") <= CALIBRATION_K).select("query", "partition").collect()
+    if not nearest:
+        return MIN_PROBE
+    away = np.stack([np.linalg.norm(centroids - q, axis=1) for q in queries])
+    visited = np.argsort(np.argsort(away, axis=1, kind="stable"), axis=1)
+    depth = np.sort([visited[r["query"], r["partition"]] for r in nearest])
+    return max(MIN_PROBE, int(depth[math.ceil(CALIBRATION_RECALL * len(depth)) - 1]) + 1)
 
 
 def partitions_for(vectors: int, dim: int) -> int:
@@ -161,25 +220,24 @@ def build_vector_index(chunks: DataFrame, path: str | None = None, n_partitions:
     sizes = np.zeros(len(centroids), dtype=np.int64)
     for r in vectors.groupBy("partition").count().collect():
         sizes[r["partition"]] = r["count"]
-    return VectorIndex(vectors, centroids, sizes)
+    return VectorIndex(vectors, centroids, sizes, probes_needed(vectors, centroids))
 
 
-def ann_topk(chunks: DataFrame, requests: DataFrame, n_probe: int = N_PROBE,
+def ann_topk(chunks: DataFrame, requests: DataFrame, n_probe: int | None = None,
              candidate_factor: int = CANDIDATE_FACTOR, chunk_block: int = 8192, mode: str | None = "vector",
              index: VectorIndex | None = None) -> DataFrame:
     """Approximate k nearest chunks per vector request.
 
     Each query visits its nearest partitions in order until they hold at least
-    `candidate_factor * k` vectors, and at least `n_probe` partitions. With the
-    default number of partitions the work per query grows with the square root
-    of the index, until the centroids reach their size limit. Only probed partitions
-    are read; candidates are scored exactly by cosine inside each (partition,
+    `candidate_factor * k` vectors, and at least `n_probe` partitions, by default
+    as many as the index was calibrated to. Only probed partitions are read; candidates are scored exactly by cosine inside each (partition,
     sub-block) group, so a very large partition still splits into groups of
     about `chunk_block` chunks. Without a prebuilt `index`, one is built in
     memory for this query.
     """
     req = requests_of(requests, mode).filter(F.col("query_vector").isNotNull() & (F.col("k") > 0))
     index = index or build_vector_index(chunks)
+    n_probe = n_probe or index.n_probe
     spark = chunks.sparkSession
     if index.centroids.size == 0:
         return spark.createDataFrame([], "request_id long, rank int, id string, score double")

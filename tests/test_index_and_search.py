@@ -322,3 +322,20 @@ def test_exact_vector_search_does_not_shuffle_the_chunks(spark):
     found = search.vector_candidates(chunks, requests, query_block=2)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r.request_id, r.id) for r in found.collect()} >= {(n, "a") for n in range(5)}
+
+
+def test_recall_holds_for_unclustered_vectors_of_any_number(spark):
+    """Vectors without clusters, made up for this test: their neighbours lie in many partitions."""
+    chance = np.random.default_rng(6)
+    for size in (1500, 12000):
+        data = chance.normal(size=(size, 16)).astype(np.float32)
+        chunks = spark.createDataFrame([(f"c{n:06d}", row.tolist()) for n, row in enumerate(data)], "id string, embedding array<float>").repartition(8)
+        index = vector_index.build_vector_index(chunks, n_partitions=64, max_iterations=4, dim=16)
+        asked = chance.normal(size=(60, 16)).astype(np.float32)
+        requests = spark.createDataFrame([(n, "vector", row.tolist(), 10) for n, row in enumerate(asked)], "request_id long, mode string, query_vector array<float>, k int")
+        found = {}
+        for r in vector_index.ann_topk(chunks, requests, index=index).collect():
+            found.setdefault(r.request_id, set()).add(int(r.id[1:]))
+        unit = data / np.linalg.norm(data, axis=1)[:, None]
+        recall = [len(found[n] & set(np.argsort(-(unit @ q))[:10].tolist())) / 10 for n, q in enumerate(asked)]
+        assert np.mean(recall) >= 0.9 and index.n_probe < 64
