@@ -325,9 +325,10 @@ def _write_and_read(spark, tables, fmt):
     folder = work_path(spark, f"checkpoint-{fmt}")
     if fmt == "json":
         checkpoint_sink.write_chunks_json(rows, folder)
+        units = checkpoint_source.parse_checkpoints(checkpoint_source.checkpoint_files(spark, folder, kind=fmt))
     else:
         checkpoint_sink.write_chunks_jsonl(rows, folder)
-    units = checkpoint_source.parse_checkpoints(checkpoint_source.checkpoint_files(spark, folder, kind=fmt))
+        units = checkpoint_source.parse_checkpoint_lines(checkpoint_source.checkpoint_lines(spark, folder))
     return checkpoint_source.fail_on_bad_units(units).select(*CHUNK_COLUMNS, "embedding")
 
 
