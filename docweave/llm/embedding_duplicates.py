@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,10 @@ from docweave.llm.families import Likeness, families, link_families
 from docweave.llm.shingles import scatter_bits
 from docweave.llm.stored import store
 
-TABLES = 10
+TABLES = 10  # at least
 PROBES = 2  # further buckets per table
+FOUND = 0.999  # wanted chance that a pair at the asked cosine shares a bucket
+TRIED = 500  # made-up pairs from which that chance is measured
 SLACK = 0.15  # how far below the asked cosine two members of a family may lie
 ROUNDING = 1e-4  # more than the error of a cosine in single precision
 
@@ -47,15 +50,36 @@ def rotations_for(rows: int) -> int:
     return max(3, math.ceil(math.log(40 * max(1, rows), 128)))
 
 
-def polytope_buckets(vectors: np.ndarray, rotations: int) -> np.ndarray:
-    """Bucket keys of every vector, TABLES * (1 + PROBES) of them."""
+@lru_cache(maxsize=64)
+def tables_for(rotations: int, dim: int, cosine: float) -> int:
+    """Tables with which a pair at the asked cosine is found with a chance of FOUND.
+
+    Longer keys and more dimensions make it less likely that a pair meets in one
+    table. How likely is measured on random pairs at that cosine, in two tables.
+    For vectors of fewer than 4 dimensions tables resemble each other, and about
+    2 % of such pairs may be missed among billions of different vectors.
+    """
+    random = np.random.default_rng(31)
+    one, other = random.normal(size=(2, TRIED, dim))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    pair = np.concatenate([one, cosine * one + math.sqrt(max(0.0, 1 - cosine * cosine)) * other]).astype(np.float32)
+    keys = polytope_buckets(pair, rotations, 2).reshape(2, TRIED, 2, 1 + PROBES)
+    met = float((keys[0][:, :, :, None] == keys[1][:, :, None, :]).any(axis=(2, 3)).mean())
+    least = min(max(met - 2 * math.sqrt(met * (1 - met) / (2 * TRIED)), 1 / TRIED), FOUND)
+    return max(TABLES, math.ceil(math.log(1 - FOUND) / math.log(1 - least)))
+
+
+def polytope_buckets(vectors: np.ndarray, rotations: int, tables: int = TABLES) -> np.ndarray:
+    """Bucket keys of every vector, 1 + PROBES of them for each table."""
     rows, dim = vectors.shape
-    size = 1 << max(1, (dim - 1).bit_length())
+    size = 1 << max(6, (dim - 1).bit_length())  # in fewer dimensions the rotations would be too much alike
     padded = np.zeros((rows, size), np.float32)
     padded[:, :dim] = vectors
     random = np.random.default_rng(29)
     keys = []
-    for table in range(TABLES):
+    for table in range(tables):
         nearest, second, gap = [], [], []
         for _ in range(rotations):
             turned = _rotate(padded, random.choice(np.array([-1, 1], np.float32), (3, size)))
@@ -134,7 +158,7 @@ def _likeness(cosine: float) -> Likeness:
         loose, math.cos(spare) + ROUNDING)
 
 
-def _hashed(rotations: int):
+def _hashed(rotations: int, cosine: float):
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.array([len(x) for x in batch.column("vector").to_pylist()], np.int64)
@@ -144,7 +168,7 @@ def _hashed(rotations: int):
                 yield pa.record_batch({
                     "id": part.column("id"),
                     "sketch": pa.array([row.tobytes() for row in unit], pa.binary()),
-                    "buckets": pa.array(list(polytope_buckets(unit, rotations)), pa.list_(pa.int64())),
+                    "buckets": pa.array(list(polytope_buckets(unit, rotations, tables_for(rotations, int(dim), cosine))), pa.list_(pa.int64())),
                 })
 
     return hash_vectors
@@ -165,7 +189,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     rows = vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     good = rows.where(usable("vector") & F.col("id").isNotNull())
     classes = store(good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "vectors")
-    hashed = _hashed(rotations_for(classes.count()))
+    hashed = _hashed(rotations_for(classes.count()), cosine)
     members = store(classes.select("id", "vector").mapInArrow(hashed, "id long, sketch binary, buckets array<long>"), "buckets")
     family = store(families(members, _likeness(cosine)), "families")
     links = link_families(classes.join(family, "id"), "vector", _similar_vectors(cosine))

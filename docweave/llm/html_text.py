@@ -3,15 +3,16 @@
 The standard-library parser reports a page as a stream of events, from which
 the page's lines are built: one for each block of text, with its length and
 the number of tags in it. The ratio of text to tags is smoothed along the page
-by a Gaussian, and lines above a threshold are content. An article element, or
-else the region that holds most of the content, is taken as a whole, so that
-its headings and short paragraphs stay. Without an article element, content
+by a Gaussian, and lines above a threshold are content. Article elements that
+consist mostly of content, or else the region that holds most of it, are taken
+as a whole, so that their headings and short paragraphs stay. Without an article element, content
 and main headings outside that region are joined to it.
 
 Parts that cannot be content by their kind (menus, footers, forms, scripts)
 are left out while parsing. Parts named like adverts, notices or reader
 comments are left out afterwards, unless they hold the article or most of the
-text: layout wrappers carry such names too.
+text: layout wrappers carry such names too. Reader comments stay out however
+long they are.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ SIDE_NAMES = frozenset((
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 ))
 COMMENT_NAMES = frozenset(("comment", "comments", "reply", "replies", "teaser"))
+# Names of reader comments, and words beside them that speak of a page's settings instead.
+READER_NAMES = frozenset(("comment", "comments", "disqus", "replies", "respond"))
+SETTING_WORDS = frozenset(("no", "has", "with", "without", "open", "closed", "enabled", "disabled", "allow", "count"))
 SPREAD = 1.0  # standard deviation of the smoothing, in lines
 MOST = 0.8  # share of a text from which a part counts as the text itself
 _NAME = re.compile(r"[a-z]+")
@@ -58,7 +62,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.parents, self.kinds, self.aside = [-1], ["page"], [False]
+        self.parents, self.kinds, self.aside, self.comments = [-1], ["page"], [False], [False]
         self.headings: set[int] = set()  # lines that are main headings
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
         self.text: list[str] = []
@@ -88,6 +92,11 @@ class _Page(HTMLParser):
                 names.update(_NAME.findall((value or "").lower()))
         return not names.isdisjoint(COMMENT_NAMES if tag == "article" else SIDE_NAMES)
 
+    def reader_comments(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether a part is named as reader comments, as in `comment-list` but not in `no-comments`."""
+        names = [set(_NAME.findall(name)) for key, value in attrs if key in ("class", "id") for name in (value or "").lower().split()]
+        return tag not in ("html", "body", "main") and any(name & READER_NAMES and not name & SETTING_WORDS for name in names)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         _, container, out = self.open[-1]
         if tag == "br":
@@ -105,6 +114,7 @@ class _Page(HTMLParser):
                 self.parents.append(container)
                 self.kinds.append(tag)
                 self.aside.append(aside)
+                self.comments.append(aside and self.reader_comments(tag, attrs))
                 container = len(self.parents) - 1
             self.open.append((tag, container, out))
         elif tag == "hr":
@@ -159,17 +169,19 @@ def _side_parts(page: _Page, size: np.ndarray) -> np.ndarray:
             while parent > 0:
                 wraps[parent] = True
                 parent = page.parents[parent]
-    side = np.zeros(len(size), bool)
+    side, comments = np.zeros(len(size), bool), np.zeros(len(size), bool)
     for k in range(1, len(size)):
-        named = page.aside[k] and not wraps[k] and size[k] < MOST * size[around[k]]
+        comments[k] = comments[page.parents[k]] or (page.comments[k] and not wraps[k])
+        named = comments[k] or (page.aside[k] and not wraps[k] and size[k] < MOST * size[around[k]])
         side[k] = side[page.parents[k]] or named
     own = np.array([len(text) * (not side[container]) for text, _, container in page.lines], np.float64)
     left = _sums(page, own, page.lines)
-    # Where such names are on nearly all of a text, they say nothing about its parts.
+    size = size - _sums(page, np.array([len(text) * comments[container] for text, _, container in page.lines], np.float64), page.lines)
+    # Where such names are on nearly all of a text but its comments, they say nothing about its parts.
     for k in range(len(size)):
         scope = around[k] if page.kinds[k] not in ("article", "main") else k
         if not side[scope] and left[scope] < (1 - MOST) * size[scope]:
-            side[k] = False
+            side[k] = comments[k]
     return side
 
 
@@ -193,13 +205,13 @@ def main_text(html: str | None) -> str:
     articles = [k for k, kind in enumerate(page.kinds) if kind == "article" and not side[k]] or [
         k for k, kind in enumerate(page.kinds) if kind == "main" and not side[k]]
     if articles:
-        region = max(articles, key=lambda k: (mass[k], -k))
+        whole = _sums(page, size, lines)
+        regions = {max(articles, key=lambda k: (mass[k], -k)), *(k for k in articles if mass[k] > whole[k] / 2)}
     else:
-        region = min((k for k in range(len(mass)) if mass[k] >= MOST * mass[0]), key=lambda k: (mass[k], -k))
+        regions = {min((k for k in range(len(mass)) if mass[k] >= MOST * mass[0]), key=lambda k: (mass[k], -k))}
     inside = np.zeros(len(mass), bool)
-    inside[region] = True
-    for container in range(region + 1, len(mass)):
-        inside[container] = inside[page.parents[container]] and page.kinds[container] != "form"
+    for container in range(len(mass)):
+        inside[container] = container in regions or (container > 0 and inside[page.parents[container]] and page.kinds[container] != "form")
     taken = np.array([inside[container] for _, _, container in lines])
     if not articles:
         form = np.zeros(len(mass), bool)

@@ -14,7 +14,7 @@ handles a shard, or the ring, row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.stored import store
@@ -23,11 +23,16 @@ CELLS = 1 << 16
 POINTS = 64  # virtual nodes per shard
 
 
+def _cell_of_point(shard: str, point: str) -> Column:
+    """Where a shard's point lies. It depends on nothing else, so a further shard moves none of the others' points."""
+    return F.pmod(F.xxhash64(F.lit("point"), F.col(shard).cast("long"), F.col(point).cast("long")), F.lit(CELLS))
+
+
 def _ring(rows_per_cell: DataFrame, shards: int) -> DataFrame:
     """(cell, n, shard) for every cell: its rows and the shard of the next point clockwise."""
     spark = rows_per_cell.sparkSession
-    points = spark.range(shards * POINTS).select(
-        F.pmod(F.xxhash64(F.lit("point"), "id"), F.lit(CELLS)).alias("cell"), (F.col("id") % shards).alias("owner"))
+    points = spark.range(shards * POINTS).select((F.col("id") % shards).alias("owner"), F.floor(F.col("id") / shards).alias("point")).select(
+        _cell_of_point("owner", "point").alias("cell"), "owner")
     owners = points.groupBy("cell").agg(F.min("owner").alias("owner"))
     backwards = Window.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everywhere = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -53,7 +58,7 @@ def _places(ring: DataFrame, shards: int) -> DataFrame:
         "shard", F.coalesce("filled", F.lit(0)).alias("filled"), (F.col("share") - F.coalesce("filled", F.lit(0))).alias("free"))
     free = (
         room.where("free > 0").withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(POINTS - 1)))).select(
-            F.pmod(F.xxhash64(F.lit("point"), F.col("point") * shards + F.col("shard")), F.lit(CELLS)).alias("cell"),
+            _cell_of_point("shard", "point").alias("cell"),
             F.lit(1).alias("kind"), "shard", "point", "filled",
             (F.floor(F.col("free") / POINTS) + (F.col("point") < F.col("free") % POINTS).cast("long")).alias("units"))
         .where("units > 0")

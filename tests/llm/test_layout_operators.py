@@ -26,6 +26,14 @@ def test_most_rows_keep_their_shard_when_some_go(spark):
     assert sum(before[k] == shard for k, shard in after.items()) > 0.85 * len(after)
 
 
+def test_a_further_shard_moves_few_rows(spark):
+    rows = spark.range(20_000)
+    before = dict(map(tuple, assign_shards(rows, "id", 8).select("id", "shard").collect()))
+    after = dict(map(tuple, assign_shards(rows, "id", 9).select("id", "shard").collect()))
+    moved = [n for n in before if before[n] != after[n]]
+    assert len(moved) < 0.2 * len(before) and sum(after[n] == 8 for n in moved) > len(moved) / 2
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     return spark.range(6000).selectExpr(

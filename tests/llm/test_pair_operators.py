@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm import families
 from docweave.llm.components import components
-from docweave.llm.embedding_duplicates import embedding_duplicates
+from docweave.llm.embedding_duplicates import embedding_duplicates, polytope_buckets, rotations_for, tables_for
 from docweave.llm.near_duplicates import near_duplicates
 from docweave.llm.nearest_neighbours import nearest_neighbours
 
@@ -92,6 +92,19 @@ def test_vector_duplicates_equal_brute_force(spark, monkeypatch):
     assert embedding_duplicates(rows.limit(0)).count() == 0
 
 
+def test_pairs_share_a_bucket_in_tables_of_any_size_and_dimension():
+    chance = np.random.default_rng(9)
+    for dim in (4, 64, 384):
+        for rows in (10_000, 10_000_000, 10**10):
+            one, other = chance.normal(size=(2, 400, dim))
+            one /= np.linalg.norm(one, axis=1)[:, None]
+            other -= (one * other).sum(axis=1)[:, None] * one
+            other = 0.951 * one + (1 - 0.951**2) ** 0.5 * other / np.linalg.norm(other, axis=1)[:, None]
+            rotations = rotations_for(rows)
+            keys = polytope_buckets(np.concatenate([one, other]).astype(np.float32), rotations, tables_for(rotations, dim, 0.95))
+            assert np.mean([bool(set(a) & set(b)) for a, b in zip(keys[:400], keys[400:], strict=True)]) >= 0.99
+
+
 def test_duplicates_in_a_bucket_whose_smallest_row_is_unlike(spark, monkeypatch):
     """Of 400 loosely similar vectors that all share one bucket, each of the last 200 is a near copy of one before."""
     monkeypatch.setattr("docweave.llm.embedding_duplicates.polytope_buckets", lambda vectors, *_: np.zeros((len(vectors), 1), np.int64))

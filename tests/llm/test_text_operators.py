@@ -39,6 +39,23 @@ def test_main_text_in_parts_named_like_side_parts():
     assert main_text(f"<article>{body}<div class='related'><p>More to read</p></div></article>") == want
 
 
+def test_long_reader_comments_stay_out():
+    article = "<h1>A title</h1><p>One short paragraph of the article itself.</p>"
+    comment = "<div class='comment'><p>" + "A reader says something long about this and that. " * 8 + "</p></div>"
+    want = "A title One short paragraph of the article itself."
+    for opening, closing in (("<article>", "</article>"), ("<main>", "</main>"), ("<div class='no-comments'>", "</div>")):
+        for name in ("comments", "reader-comments", "post comment-list"):
+            inside = f"<body>{opening}{article}<section class='{name}'>{comment * 12}</section>{closing}</body>"
+            after = f"<body>{opening}{article}{closing}<section id='{name}'>{comment * 12}</section></body>"
+            assert main_text(inside) == main_text(after) == want
+
+
+def test_all_articles_of_a_page_are_joined():
+    article = "<article><h2>Part {0}</h2><p>" + "Sentences of part {0} follow one another here. " * 5 + "</p></article>"
+    text = main_text("<div>" + "".join(article.format(n) for n in (1, 2, 3)) + "</div>")
+    assert [f"Part {n} Sentences" in text for n in (1, 2, 3)] == [True] * 3
+
+
 def test_main_text_outside_the_largest_part():
     text = "A sentence of the article that is long enough to count as content. " * 4
     page = f"<div><h1>Title</h1></div><div><p>{text}</p></div><div>{f'<p>{text}</p>' * 9}</div><div><p>{text}</p></div>"
