@@ -8,7 +8,9 @@ many short ones. The language that needs the fewest phrases per character wins.
 
 The automata are unrolled into one table of (state, letter) -> next state with
 a bit that marks the end of a phrase, so NumPy walks thousands of passages
-through all languages at once, one letter a step.
+through all languages at once, one letter a step. The table has a column for
+each of the commonest letters. Every other learned letter is spelled as a mark
+and a few of those, so scripts with thousands of letters are told apart too.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from docweave.llm.samples import held, labelled_texts
 
 UNKNOWN = "und"
 FOREIGN = 0.5  # phrases per letter of a text in an unknown language, where there are too few texts to measure it
-LETTERS = 62  # commonest letters of the learned text; all others share one class
+LETTERS = 61  # commonest letters of the learned text, which have a code each
 PASSAGE = 512  # letters walked as one passage; each passage starts a new phrase
 BLOCK = 1_000_000  # characters handled at once
-_SPACE, _OTHER = 0, 1
+_SPACE, _OTHER, _SPELLED, _FIRST = 0, 1, 2, 3
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -95,11 +97,16 @@ class CrossParser:
 
     def __init__(self, model: LanguageModel):
         counts = Counter(c for text in model.texts for c in text.lower() if _LETTER.match(c))
-        classes = {c: k + 2 for k, (c, _) in enumerate(counts.most_common(LETTERS))}
-        self.width = LETTERS + 2
+        ranks = {c: k for k, (c, _) in enumerate(counts.most_common())}
+        self.width = LETTERS + _FIRST
+        self.digits = 1
+        while LETTERS ** self.digits < len(ranks) - LETTERS:
+            self.digits += 1
         every = map(chr, range(0x110000))
-        self.classes = np.fromiter(
-            (classes.get(c.lower()[:1], _OTHER) if c.isalpha() else _SPACE for c in every), np.uint8, 0x110000)
+        # The rank of a letter among the learned ones, -1 for letters that no language has, -2 for all else.
+        self.ranks = np.fromiter((ranks.get(c.lower()[:1], -1) if c.isalpha() else -2 for c in every), np.int32, 0x110000)
+        self.classes = np.select(
+            [self.ranks == -2, self.ranks == -1, self.ranks >= LETTERS], [_SPACE, _OTHER, _SPELLED], self.ranks + _FIRST).astype(np.uint8)
         sequences = [self.encode([text])[0] for text in model.texts]
         # An automaton has at most two states a letter. Rows beyond those in use are never touched and take no memory.
         table = np.empty((sum(2 * len(codes) + 2 for codes in sequences), self.width), np.int32)
@@ -119,13 +126,22 @@ class CrossParser:
         self.table = table[:offset].reshape(-1)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Letter classes of all texts in a row with single spaces between words, and where each text starts and ends."""
+        """Letter codes of all texts in a row with single spaces between words, and where each text starts and ends."""
         joined = "".join(f" {text} " for text in texts)
-        codes = self.classes[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = self.classes[points]
         ends = np.cumsum([0, *(len(text) + 2 for text in texts)])
-        kept = np.ones(len(codes), bool)
-        kept[1:] = (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)
-        return codes[kept], np.concatenate([[0], np.cumsum(kept)])[ends]
+        length = np.ones(len(codes), np.int8)
+        length[1:] = (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)
+        spelled = np.flatnonzero(codes == _SPELLED)
+        length[spelled] += self.digits
+        places = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+        codes = np.repeat(codes, length)
+        rest = self.ranks[points[spelled]] - LETTERS
+        for digit in range(1, self.digits + 1):
+            codes[places[spelled] + digit] = rest % LETTERS + _FIRST
+            rest //= LETTERS
+        return codes, places[ends]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases by text and language, and the letters and spaces of each text."""

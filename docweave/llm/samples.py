@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _HELD: dict[tuple, object] = {}
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> dict[object, list[str]]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int, max_labels: int = 200) -> dict[object, list[str]]:
     """Up to `per_label` different texts of every label, as {label: texts}.
 
     `docs` has doc_id and text, `labels` has doc_id and label; rows without a
@@ -20,13 +20,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, max_chars
     the same sample however they are partitioned.
 
     Only ids, hashes and labels are shuffled. At most `per_label` rows of each
-    label reach the driver, each of at most `max_chars` characters.
+    label reach the driver, each of at most `max_chars` characters. Of more
+    than `max_labels` labels, those with the most texts are learned.
     """
     hashed = docs.where(F.length("text") <= max_chars).select("doc_id", F.xxhash64("text").alias("_hash"))
     marked = labels.where(F.col("label").isNotNull()).select("doc_id", "label")
     texts = hashed.join(marked, "doc_id").groupBy("_hash").agg(F.min("label").alias("label"), F.min("doc_id").alias("doc_id"))
     # Hashes are uniform, so a cut slightly above the wanted share leaves the ranking a bounded number of rows.
-    sizes = texts.groupBy("label").agg(F.count("*").alias("_n"))
+    sizes = texts.groupBy("label").agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), "label").limit(max_labels)
     place = F.col("_hash") / float(1 << 64) + 0.5
     texts = texts.join(F.broadcast(sizes), "label").where(place <= (1.2 * per_label + 100) / F.col("_n"))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("_hash"))
