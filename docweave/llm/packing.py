@@ -37,23 +37,26 @@ class _Bins:
         self.by_room: dict[int, dict[int, list[tuple[int, int, int]]]] = defaultdict(lambda: defaultdict(list))
 
     def place(self, tokens: int, source: int, cluster: int) -> tuple[int, int]:
-        """Put a document into the tightest compatible bin, or a new one; returns the bin and the position in it."""
+        """Put a document into the tightest compatible bin, or a new one; returns the bin and the position in it.
+
+        `source` has all bits of the document's source; it takes the lowest that is free in the bin.
+        """
         room, rest = tokens, self.levels >> tokens
         while rest:
             step = (rest & -rest).bit_length() - 1
             room, rest = room + step, rest >> step
             for sources, bins in self.by_room[room].items():
-                if not sources & source:
+                if free := source & ~sources:
                     for k, (number, held, clusters) in enumerate(bins):
                         if not clusters & cluster:
                             bins[k] = bins[-1]
                             bins.pop()
                             self.tidy(room, sources)
-                            self.keep(room - tokens, number, held + 1, sources | source, clusters | cluster)
+                            self.keep(room - tokens, number, held + 1, sources | free & -free, clusters | cluster)
                             return number, held
             room, rest = room + 1, rest >> 1
         self.count += 1
-        self.keep(self.capacity - tokens, self.count - 1, 1, source, cluster)
+        self.keep(self.capacity - tokens, self.count - 1, 1, source & -source, cluster)
         return self.count - 1, 0
 
     def tidy(self, room: int, sources: int) -> None:
@@ -75,7 +78,6 @@ def _pack(capacity: int, per_source: int):
             copies = Counter(group.column("cluster").to_pylist())
             cluster_bits = {key: 1 << k for k, key in enumerate(sorted(key for key, n in copies.items() if n > 1))}
             source_bits: dict[int, int] = {}
-            taken: Counter = Counter()
             bins, out = _Bins(capacity), []
             pieces = []
             for row in group.select(["doc_id", "tokens", "source", "cluster"]).to_pylist():
@@ -85,10 +87,8 @@ def _pack(capacity: int, per_source: int):
                     pieces.append((rest, full, row))
             pieces.sort(key=lambda piece: -piece[0])
             for tokens, piece, row in pieces:
-                # Each source owns `per_source` bits and its documents take turns, which limits them in any bin.
-                first = source_bits.setdefault(row["source"], len(source_bits) * per_source)
-                source = 1 << (first + taken[first] % per_source)
-                taken[first] += 1
+                # Each source owns `per_source` bits, and every document of it in a bin holds one of them.
+                source = source_bits.setdefault(row["source"], ((1 << per_source) - 1) << (len(source_bits) * per_source))
                 at, position = bins.place(tokens, source, cluster_bits.get(row["cluster"], 0))
                 out.append((row["doc_id"], piece, piece * capacity, tokens, number + at, position))
             names = (("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("tokens", pa.int64()),
