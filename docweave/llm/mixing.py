@@ -12,11 +12,12 @@ probability.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.stored import store
@@ -53,7 +54,9 @@ def rake(cells: DataFrame, shares: Mapping[str, DataFrame]) -> DataFrame:
     """Add `weight` to cells of tokens, so that its sums follow the shares of every margin.
 
     `shares` has (value, share) for each margin column. A value without a share
-    is left out of the mix (weight 0). The weights sum to 1.
+    is left out of the mix (weight 0). The weights sum to 1. Shares that cannot
+    all hold, such as those of two margins that split the same documents, give
+    a compromise, and a warning names the share that is missed most.
     """
     fitted = store(cells.withColumn("weight", F.col("tokens").cast("double")), "raking")
     for _ in range(SWEEPS):
@@ -70,10 +73,23 @@ def rake(cells: DataFrame, shares: Mapping[str, DataFrame]) -> DataFrame:
         change = fitted.agg(F.max("change")).first()[0]
         fitted = fitted.drop("change")
         if change is None or change < TOLERANCE:
-            break
+            return fitted
+    missed = [_most_missed(fitted, margin, wanted) for margin, wanted in shares.items()]
+    worst = max(filter(None, missed), key=lambda row: abs(row["present"] - row["share"]))
+    if abs(worst["present"] - worst["share"]) >= TOLERANCE:
+        warnings.warn(f"the wanted shares cannot all hold: {worst['margin']} {worst['value']} "
+                      f"gets {worst['present']:.1%} instead of {worst['share']:.1%}", stacklevel=2)
     return fitted
 
 
+def _most_missed(fitted: DataFrame, margin: str, wanted: DataFrame) -> Row | None:
+    """The value of a margin whose present share is farthest from the wanted one."""
+    present = fitted.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("present"))
+    both = present.join(wanted, "value", "full_outer").select(
+        F.lit(margin).alias("margin"), "value", F.coalesce("present", F.lit(0.0)).alias("present"), F.coalesce("share", F.lit(0.0)).alias("share"))
+    return both.orderBy(F.desc(F.abs(F.col("present") - F.col("share"))), "value").first()
+
+
 def _probabilities(cells: DataFrame, budget: float | None) -> DataFrame:
     """Add `probability`: least(1, factor * weight / tokens)."""
     ratio = cells.where("tokens > 0").withColumn("ratio", F.col("weight") / F.col("tokens"))
@@ -109,8 +125,10 @@ def mixing_plan(docs: DataFrame, shares: Mapping[str, DataFrame] | None = None,
     as that allows. With one, the share of all tokens to keep, groups too small
     for their share are kept whole, since documents are never repeated. A
     missing source or language is a group of its own, `(none)`. Null and empty
-    texts have no tokens, and stay. An empty table stays empty.
+    texts have no tokens, and stay. An empty table stays empty. Columns of
+    `docs` that are named like an added one are replaced.
     """
+    docs = docs.drop("_source", "_lang", "_topic", "_tokens", "_probability", "_kept")
     tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
     cells = store(docs.select(*_cell(docs), tokens.alias("tokens")).groupBy("_source", "_lang", "_topic").agg(
         F.sum("tokens").alias("tokens")).toDF(*MARGINS, "tokens"), "cells")
@@ -124,4 +142,5 @@ def mixing_plan(docs: DataFrame, shares: Mapping[str, DataFrame] | None = None,
 
 def mix(docs: DataFrame, shares: Mapping[str, DataFrame] | None = None, budget: float | None = None) -> DataFrame:
     """The documents that the mixing plan keeps, with the columns they had."""
-    return mixing_plan(docs, shares, budget).where("_kept").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
+    return mixing_plan(rows, shares, budget).where("_kept").select("row.*")

@@ -22,14 +22,25 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores added until no column of the table has it."""
+    taken = {column.lower() for column in table.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 BITMAP_BITS = 1 << 23
 
 
-def _bitmap(ids: DataFrame, key: str) -> tuple[Column, Column, DataFrame]:
-    """The word and bit of a key, and the words that hold the bits of all `ids`: 131,072 rows at most."""
+def _bitmap(ids: DataFrame, key: str, at: str, bits: str) -> tuple[Column, Column, DataFrame]:
+    """The word and bit of a key, and the words (`at`, `bits`) that hold the bits of all `ids`: 131,072 rows at most."""
     spot = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
     word, bit = F.shiftright(spot, 6), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64({key}), 64) AS INT))")
-    return word, bit, ids.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return word, bit, ids.select(word.alias(at), bit.alias(bits)).groupBy(at).agg(F.bit_or(bits).alias(bits))
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
@@ -39,17 +50,20 @@ def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     they lie, so that only the others are shuffled. With very many keys it
     fills up and drops less; the result is the same.
     """
-    word, bit, words = _bitmap(few, key)
-    likely = rows.join(F.broadcast(words), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
-    return likely.drop("_word", "_bits").join(few, key)
+    at, bits = free_names(rows, "_word", "_bits")
+    word, bit, words = _bitmap(few, key, at, bits)
+    likely = rows.join(F.broadcast(words), word == F.col(at)).where(F.col(bits).bitwiseAND(bit) != 0)
+    return likely.drop(at, bits).join(few, key)
 
 
 def drop_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The wide rows whose key is not in `few`; only rows that the bitmap can't rule out are shuffled."""
-    word, bit, words = _bitmap(few, key)
-    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(
-        "_likely", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits")
-    return marked.where("NOT _likely").union(marked.where("_likely").join(few.select(key), key, "left_anti").select(*marked.columns)).drop("_likely")
+    at, bits, likely = free_names(rows, "_word", "_bits", "_likely")
+    word, bit, words = _bitmap(few, key, at, bits)
+    marked = rows.join(F.broadcast(words), word == F.col(at), "left").withColumn(
+        likely, F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))).drop(at, bits)
+    checked = marked.where(F.col(likely)).join(few.select(key), key, "left_anti").select(*marked.columns)
+    return marked.where(~F.col(likely)).union(checked).drop(likely)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
