@@ -47,6 +47,7 @@ class PartVisitor:
     def __init__(self) -> None:
         self.pieces: list[str] = []
         self.length = 0
+        self.last = ""
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
@@ -55,9 +56,12 @@ class PartVisitor:
     def write(self, piece: str) -> None:
         self.pieces.append(piece)
         self.length += len(piece)
+        self.last = piece[-1:] or self.last
 
     def visit_text(self, part: dict) -> None:
-        self.write(escape(part["text"] or ""))
+        text = escape(part["text"] or "")
+        # A control string may also begin in one text and go on in the next.
+        self.write("\\" + text if self.last == "<" and text.startswith("|") else text)
 
     def attach(self, part: dict, kind: str) -> None:
         tokens = math.ceil((part["size"] or 0.0) * TOKENS_PER_UNIT[kind])
