@@ -7,7 +7,7 @@ reaches the best lower bounds are recomputed in double precision, and a heap
 per query merges the blocks.
 
 The work is queries times candidates by definition. Each task holds one tile
-of queries and one Arrow batch of candidates.
+of queries and one Arrow batch of candidates, and their products block by block.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from docweave.llm.embedding_duplicates import unit_rows, usable
 
 TILE_QUERIES = 4096
+BLOCK_CANDIDATES = 1024  # that meet a tile at once, which bounds the products held
 _ROUNDING = 1e-5  # covers single-precision rounding of the code products
 
 
@@ -92,7 +93,8 @@ def _search(k: int):
                     if waiting:
                         tile = _Tile(np.concatenate([i for i, _ in waiting]), np.concatenate([v for _, v in waiting]), k)
                         waiting = []
-                    tile.meet(ids, vectors)
+                    for at in range(0, len(ids), BLOCK_CANDIDATES):
+                        tile.meet(ids[at:at + BLOCK_CANDIDATES], vectors[at:at + BLOCK_CANDIDATES])
         if tile:
             yield tile.result()
 
