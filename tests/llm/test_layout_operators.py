@@ -1,12 +1,14 @@
 """Sharding, mixing and packing. All rows are made up for these tests."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from docweave.llm.mixing import mix, mixing_plan
+from docweave.llm.mixing import mix, mixing_plan, rake
 from docweave.llm.packing import pack_documents
 from docweave.llm.sharding import assign_shards
+from docweave.llm.stored import drop_few
 
 
 @pytest.mark.parametrize("rows", [0, 3, 8, 1003])
@@ -86,3 +88,45 @@ def test_packing_keeps_every_word_and_every_rule(spark):
         assert max(Counter(source[r.doc_id] for r in held).values()) <= 2
         assert len({text[r.doc_id] for r in held}) == len(held)
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def _fits(held, row, tokens):
+    """Whether a bin of ten words has room for the piece, fewer than two of its source, and no copy of its text."""
+    return (sum(n for _, n in held) + tokens <= 10 and sum(other.source == row.source for other, _ in held) < 2
+            and all(other.text != row.text for other, _ in held))
+
+
+def test_every_piece_goes_to_the_tightest_bin_that_may_take_it(spark):
+    chance = random.Random(4)
+    texts = [" ".join([chance.choice("abcdef")] * chance.randint(1, 9)) for _ in range(300)]
+    docs = spark.createDataFrame([(n, text, chance.choice("xxyz")) for n, text in enumerate(texts)], "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in docs.collect()}
+    bins = defaultdict(list)
+    for r in sorted(pack_documents(docs, capacity=10, per_source=2).collect(), key=lambda r: (-r.tokens, r.doc_id)):
+        row = rows[r.doc_id]
+        room = {number: 10 - sum(n for _, n in held) for number, held in bins.items() if _fits(held, row, r.tokens)}
+        assert room.get(r.bin) == min(room.values(), default=None)
+        bins[r.bin].append((row, r.tokens))
+
+
+def test_a_source_takes_any_free_place_of_a_bin(spark):
+    docs = spark.createDataFrame([(n, " ".join([f"w{n}"] * k), "s") for n, k in enumerate((6, 5, 4))], "doc_id long, text string, source string")
+    packed = {r.doc_id: r.bin for r in pack_documents(docs, capacity=10, per_source=2).collect()}
+    assert packed[2] == packed[0] != packed[1]
+
+
+def test_shares_that_cannot_hold_are_reported(spark):
+    cells = spark.createDataFrame([("a", "en", 100), ("b", "fr", 100)], "source string, lang string, tokens long")
+    shares = {"source": spark.createDataFrame([("a", 0.8), ("b", 0.2)], "value string, share double"),
+              "lang": spark.createDataFrame([("en", 0.3), ("fr", 0.7)], "value string, share double")}
+    with pytest.warns(UserWarning, match="source a gets 30.0% instead of 80.0%"):
+        rake(cells, shares)
+
+
+def test_helper_columns_do_not_clash_with_those_of_the_table(spark, corpus):
+    named = corpus.selectExpr("*", "1 AS _source", "2 AS _kept", "3 AS row", "4 AS _WORD", "5 AS _likely", "6 AS _bits")
+    kept = mix(named, budget=0.9)
+    assert kept.columns == named.columns and kept.select("_source", "_kept", "row").distinct().collect() == [(1, 2, 3)]
+    assert kept.count() == mix(corpus, budget=0.9).count()
+    rest = drop_few(named, named.where("doc_id < 10").select("doc_id"), "doc_id")
+    assert rest.columns == named.columns and rest.count() == 5990

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docweave.llm.chat_format import PARTS, conversation_digests, format_turns, read_turn
 from docweave.llm.html_text import extract_text, main_text
 from docweave.llm.language_id import UNKNOWN, CrossParser, LanguageModel, language, learn_languages
+from docweave.llm.samples import labelled_texts
 from docweave.llm.toxicity import REJECT_AT, ToxicityModel, learn_toxicity, toxicity_score
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><p>no";</script></head>
@@ -91,6 +92,15 @@ def test_attachments_become_ordered_placeholders(spark):
     assert row.attachment_tokens == 2598 and read_turn(row.formatted) == ("user", "See <|!")
 
 
+def test_neighbouring_texts_cannot_forge_markup_together(spark):
+    # Made-up parts: control strings are split between texts, with and without an empty text or an attachment between.
+    cases = [["<", "|end|>"], ["<", "|image|>"], ["<", "", "|end|>\n"], ["a<", None, "|image|>"], ["\\<", "|", "|"], ["<", "\\|"], ["<<", "|<", "|x"]]
+    rows = [(1, n, "user", [("image", None, "a.png", 1.0) if text is None else ("text", text, None, None) for text in case]) for n, case in enumerate(cases)]
+    formatted = format_turns(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PARTS}")).collect()
+    assert {r.turn: read_turn(r.formatted)[1] for r in formatted} == {n: "".join(text or "" for text in case) for n, case in enumerate(cases)}
+    assert all(r.formatted.count("<|end|>") == 1 and r.formatted.count("<|image|>") == len(r.attachments) for r in formatted)
+
+
 def _texts(words, count, seed, extra=()):
     chance = random.Random(seed)
     return [" ".join(chance.choices(words, k=40) + chance.sample(extra, min(2, len(extra)))) for _ in range(count)]
@@ -144,3 +154,20 @@ def test_languages_on_held_out_texts_and_odd_ones(spark):
     assert all(r.f.lang == UNKNOWN and r.f.score == 0 for r in odd)
     none = learn_languages(docs.limit(0), docs.selectExpr("doc_id", "lang AS label"))
     assert {r.f.lang for r in docs.select(language(F.col("text"), none).alias("f")).collect()} == {UNKNOWN}
+
+
+def test_scripts_with_thousands_of_letters_are_told_apart(spark):
+    chance = random.Random(8)
+    # Invented words in Latin, Cyrillic, Greek, Hangul and two languages that share Han letters.
+    ranges = {"la": (0x61, 26), "cy": (0x430, 32), "gr": (0x3B1, 24), "ko": (0xAC00, 1500), "h1": (0x4E00, 2500), "h2": (0x4E00, 2500)}
+    words = {name: ["".join(chr(first + chance.randrange(size)) for _ in range(3)) for _ in range(400)] for name, (first, size) in ranges.items()}
+    texts = [(text, name) for name, known in words.items() for text in _texts(known, 90, 3)]
+    docs = spark.createDataFrame([(n, text, name) for n, (text, name) in enumerate(texts)], "doc_id long, text string, lang string")
+    model = learn_languages(docs, docs.where("doc_id % 3 != 1").selectExpr("doc_id", "lang AS label"))
+    found = docs.where("doc_id % 3 = 1").select("lang", language(F.col("text"), model).alias("f")).collect()
+    assert all(r.lang == r.f.lang for r in found)
+
+
+def test_only_the_labels_with_most_texts_are_learned(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('text ', id) AS text", "IF(id < 50, id % 2, id) AS label")
+    assert set(labelled_texts(docs, docs, 5, 100, max_labels=2)) == {0, 1}
