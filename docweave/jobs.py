@@ -241,9 +241,9 @@ def _index_rows(spark, tables):
 
 
 def _seeded_index(spark, tables) -> IndexTable:
-    """A new index table whose first version holds the current index rows."""
+    """A new index table that holds the current index rows."""
     index = IndexTable(spark, work_path(spark, "index"))
-    index.write_version(_index_rows(spark, tables))
+    index.replace(_index_rows(spark, tables))
     return index
 
 
@@ -314,10 +314,11 @@ def audit_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return index_checks.audit_vectors(read_table(spark, tables, "index_chunks"))
 
 
-def reset_index_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The index after a requested reset: empty, with the index schema."""
+def reset_index_table(spark: SparkSession, tables: str, reset: bool = True) -> DataFrame:
+    """The index after a requested reset: empty, with the index schema. Without
+    `reset` it keeps its rows."""
     index = _seeded_index(spark, tables)
-    return index.reset()
+    return index.reset() if reset else index.ensure()
 
 
 def _write_and_read(spark, tables, fmt):

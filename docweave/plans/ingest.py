@@ -107,7 +107,6 @@ class LoadReport:
     chunks: int
     loaded: int
     checkpoint: str
-    index_version: int | None
 
 
 def checkpoint_and_load(chunks: DataFrame, checkpoint: str, index: IndexTable, reset: bool = True,
@@ -132,6 +131,5 @@ def checkpoint_and_load(chunks: DataFrame, checkpoint: str, index: IndexTable, r
         chunks=saved.count(),
         loaded=table.count(),
         checkpoint=checkpoint,
-        index_version=index.current_version(),
     )
     return table, report

@@ -23,7 +23,6 @@ class ReloadReport:
     records_read: int
     set_aside: int
     loaded: int
-    index_version: int | None
 
 
 def winning_records(files: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
@@ -53,6 +52,5 @@ def reload_checkpoints(files: DataFrame, index: IndexTable, reset: bool = True,
         records_read=int(counts["n"]),
         set_aside=aside.count(),
         loaded=table.count(),
-        index_version=index.current_version(),
     )
     return table, aside, report

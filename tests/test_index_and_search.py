@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from docweave import jobs
 from docweave.config import CHUNK_SCHEMA
 from docweave.operators import search, vector_index
 from docweave.functions.requests import RequestFailed, ask
 from docweave.operators.embedding import HashingEmbedder, embed_column
-from docweave.session import work_path
+from docweave.session import read_table, work_path
 from docweave.sinks.checkpoints import write_chunks_json, write_chunks_jsonl
 from docweave.sinks.delivery import deliver
 from docweave.sinks.index_table import IndexTable
@@ -61,7 +62,7 @@ def test_checkpoint_summary(spark):
 
 def test_upsert_is_whole_row_and_idempotent(spark):
     index = IndexTable(spark, work_path(spark, "test-index"))
-    index.write_version(_chunks(spark, [("a", "t", None, None, None, None, "old a", None), ("b", None, None, None, None, None, "old b", None)]))
+    index.replace(_chunks(spark, [("a", "t", None, None, None, None, "old a", None), ("b", None, None, None, None, None, "old b", None)]))
     new = _chunks(spark, [("b", None, None, None, None, None, "new b", None), ("c", None, None, None, None, None, "c", None)])
     once = sorted((r.id, r.content, r.search_result_title) for r in index.upsert(new).collect())
     twice = sorted((r.id, r.content, r.search_result_title) for r in index.upsert(new).collect())
@@ -297,23 +298,26 @@ def test_serve_equals_the_operator_of_each_mode(spark):
     assert {m for m, _, _ in served.values()} == {"keyword", "vector", "hybrid", "text"}
 
 
-def test_a_load_writes_only_its_rows_and_the_latest_load_of_an_id_wins(spark, tmp_path):
+def test_the_latest_load_of_an_id_wins_and_an_interrupted_one_is_not_seen(spark, tmp_path):
     index = IndexTable(spark, str(tmp_path / "index"), dim=2)
+    assert not index.exists() and index.ensure().count() == 0 and index.exists()
     rows = "id string, content string"
     index.upsert(spark.createDataFrame([(f"c{n}", "first") for n in range(50)], rows))
     index.upsert(spark.createDataFrame([("c1", "second"), ("c2", "second")], rows))
+    (tmp_path / "index" / "000000009").mkdir()  # a load that was interrupted
+    expected = {f"c{n}": "first" for n in range(50)} | {"c1": "second", "c2": "second"}
+    assert sorted(index.ensure().select("id", "content").collect()) == sorted(expected.items())
+
     index.upsert(spark.createDataFrame([("c2", "third"), ("new", "third")], rows))
-    (tmp_path / "index" / "load-000009").mkdir()  # a load that was interrupted
+    expected |= {"c2": "third", "new": "third"}
+    assert sorted(index.read().select("id", "content").collect()) == sorted(expected.items())
+    assert index.reset().count() == 0
 
-    expected = {f"c{n}": "first" for n in range(50)} | {"c1": "second", "c2": "third", "new": "third"}
-    found = [(r.id, r.content) for r in index.read().collect()]
-    assert len(found) == len(expected) and dict(found) == expected
-    assert spark.read.parquet(str(tmp_path / "index" / "load-000003")).count() == 2
 
-    merged = index.merge()
-    assert {(r.id, r.content) for r in merged.collect()} == set(expected.items())
-    assert index.current_version() == 10 and "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
-    assert index.reset().count() == 0
+def test_a_reset_is_made_only_when_asked_for(spark, tables):
+    kept = jobs.reset_index_table(spark, tables, reset=False)
+    assert kept.count() == read_table(spark, tables, "index_chunks").count()
+    assert jobs.reset_index_table(spark, tables).count() == 0
 
 
 def test_exact_vector_search_does_not_shuffle_the_chunks(spark):

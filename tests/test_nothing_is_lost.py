@@ -135,7 +135,7 @@ def test_an_old_file_that_arrives_late_replaces_nothing_newer(spark, tmp_path):
         os.utime(source / name, (time.time() - age_days * 86400,) * 2)
 
     index = IndexTable(spark, str(tmp_path / "index"))
-    index.write_version(spark.createDataFrame([("a", "seeded"), ("z", "seeded")], "id string, content string"))
+    index.replace(spark.createDataFrame([("a", "seeded"), ("z", "seeded")], "id string, content string"))
     for name, age, contents in (("b", 5, {"a": "newer", "b": "newer"}), ("a", 9, {"a": "older", "c": "only"}), ("c", 1, {"a": "newest"})):
         add(f"{name}.jsonl", age, **contents)
         stream_load_checkpoints(spark, str(source), "jsonl", index, str(tmp_path / "p"), str(tmp_path / "aside"), str(tmp_path / "log"))
