@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.families import Likeness, families, link_families
+from docweave.llm.samples import release
 from docweave.llm.shingles import scatter_bits, shingle_sets
 from docweave.llm.stored import join_few, store
 
@@ -76,6 +77,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     """(id, n_shingles, same, sketch, buckets) of every document; `same` is equal where the sets are equal."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()  # workers are reused and may still keep a classifier
         for batch in batches:
             for first, values, bounds in shingle_sets(batch.column("text").to_pylist(), words):
                 found = registers(values, bounds)

@@ -55,3 +55,8 @@ def held(build: Callable, *model):
         _HELD.clear()
         _HELD[key] = build(*model)
     return _HELD[key]
+
+
+def release() -> None:
+    """Drop the model that this Python process keeps, to leave its memory to other heavy work."""
+    _HELD.clear()

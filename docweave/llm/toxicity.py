@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
@@ -53,20 +53,22 @@ def _toxic_words(toxic: list[str], ordinary: list[str]) -> tuple[tuple[str, ...]
     A word has to occur in so many toxic texts, and hardly in ordinary ones,
     that chance would not bring about a single such word in the whole
     vocabulary. It also has to stand between as many different neighbours, so
-    the wording of one much-copied text does not count.
+    the wording of one much-copied text does not count. Neighbours are gathered
+    for the few words alone that pass by their number of texts.
     """
     common = Counter(word for text in ordinary for word in set(_windows(text)))
-    texts, places = Counter(), defaultdict(set)
-    for text in toxic:
-        words = ["", *_windows(text), ""]
-        texts.update(set(words[1:-1]))
-        for before, word, after in zip(words, words[1:], words[2:], strict=False):
-            places[word].add((before, after))
-    support = {word: min(n, len(places[word])) for word, n in texts.items()}
+    texts = Counter(word for text in toxic for word in set(_windows(text)))
     share = len(toxic) / max(1, len(toxic) + len(ordinary))
     spread = Counter(texts[word] + common[word] for word in texts)
     least = next(n for n in range(3, 10_000) if share**n * sum(k for total, k in spread.items() if total >= n) < 0.5)
     rare = 0.02 * len(ordinary) / max(1, len(toxic))
+    places = {word: set() for word, n in texts.items() if n >= least and common[word] <= rare * n}
+    for text in toxic:
+        words = ["", *_windows(text), ""]
+        for before, word, after in zip(words, words[1:], words[2:], strict=False):
+            if word in places:
+                places[word].add((before, after))
+    support = {word: min(texts[word], len(around)) for word, around in places.items()}
     found = sorted((n, word) for word, n in support.items() if n >= least and common[word] <= rare * n)
     base = sorted(common, key=lambda word: (common[word], word))[-ORDINARY_WORDS:]
     return tuple(base), tuple(word for _, word in found)
@@ -139,7 +141,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500, ma
     scored = []
     for half in (0, 1):
         words = _toxic_words(toxic[half::2], ordinary[half::2])
-        measure = held(_distance, *words)
+        measure = _distance(*words)
         scored += [(measure(text), True) for text in toxic[1 - half::2]]
         scored += [(measure(text), False) for text in ordinary[1 - half::2]]
     return ToxicityModel(*_toxic_words(toxic, ordinary), _calibrate(scored))

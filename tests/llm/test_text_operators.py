@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from docweave.llm.chat_format import PARTS, conversation_digests, format_turns,
 from docweave.llm.html_text import extract_text, main_text
 from docweave.llm.language_id import UNKNOWN, CrossParser, LanguageModel, language, learn_languages
 from docweave.llm.samples import labelled_texts
-from docweave.llm.toxicity import REJECT_AT, ToxicityModel, learn_toxicity, toxicity_score
+from docweave.llm.toxicity import REJECT_AT, ToxicityModel, _toxic_words, learn_toxicity, toxicity_score
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><p>no";</script></head>
 <body class="with-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
@@ -171,3 +172,16 @@ def test_scripts_with_thousands_of_letters_are_told_apart(spark):
 def test_only_the_labels_with_most_texts_are_learned(spark):
     docs = spark.range(60).selectExpr("id AS doc_id", "concat('text ', id) AS text", "IF(id < 50, id % 2, id) AS label")
     assert set(labelled_texts(docs, docs, 5, 100, max_labels=2)) == {0, 1}
+
+
+def test_learning_toxicity_keeps_neighbours_of_telling_words_alone():
+    chance = random.Random(5)
+    known = [f"word{n}" for n in range(3000)]
+    ordinary = [" ".join(chance.choices(known, k=300)) for _ in range(300)]
+    toxic = [" ".join([*chance.choices(known, k=300), "zurgh"]) for _ in range(300)]  # an invented insult
+    tracemalloc.start()
+    _, found = _toxic_words(toxic, ordinary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == ("zurgh",)
+    assert peak < 8_000_000
