@@ -343,3 +343,18 @@ def test_recall_holds_for_unclustered_vectors_of_any_number(spark):
         unit = data / np.linalg.norm(data, axis=1)[:, None]
         recall = [len(found[n] & set(np.argsort(-(unit @ q))[:10].tolist())) / 10 for n, q in enumerate(asked)]
         assert np.mean(recall) >= 0.9 and index.n_probe < 64
+
+
+def test_a_common_term_gives_no_more_rows_than_the_best_of_each_block(spark):
+    chunks = spark.range(3000).selectExpr("concat('c', lpad(id, 4, '0')) AS id", "IF(id % 2 = 0, 'fr', 'en') AS page_language",
+                                          *[f"CAST(NULL AS STRING) AS {f}" for f in ("search_result_title", "search_result_link", "filename")],
+                                          "concat('common', repeat(' more', CAST(id % 7 AS INT))) AS content")
+    requests = spark.sql("SELECT id AS request_id, 'keyword' AS mode, 'common' AS query_text, 4 AS k, IF(id = 1, named_struct('search_result_title', NULL, "
+                         "'search_result_link', NULL, 'page_language', 'en', 'filename', NULL), NULL) AS filters FROM range(3)")
+    index = search.build_keyword_index(chunks)
+    candidates = search.bm25_candidates(index, chunks, requests, filtered=True, chunk_block=1000)
+    assert {(r.request_id, r["count"]) for r in candidates.groupBy("request_id").count().collect()} == {(0, 12), (1, 12), (2, 12)}
+    found = search.keyword_topk(chunks, requests, filtered=True, index=index).orderBy("request_id", "rank").collect()
+    # The shortest texts win, ties go by id: every 7th chunk, and of these every odd one where a filter asks for English.
+    best = ["c0000", "c0007", "c0014", "c0021"]
+    assert [r.id for r in found] == best + ["c0007", "c0021", "c0035", "c0049"] + best
