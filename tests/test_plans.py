@@ -41,6 +41,12 @@ def test_top_k_is_cut_before_the_shuffle(spark, tables):
     assert any(i > e for i in limits for e in exchanges)
 
 
+def test_filtered_pairs_are_not_shuffled(spark, tables):
+    plan = plan_of(search.filter_chunks(read_table(spark, tables, "index_chunks"), read_table(spark, tables, "search_requests")), "simple")
+    assert plan.count("Join") == 1
+    assert not any(f"Exchange hashpartitioning({key}#" in plan for key in ("id", "request_id"))
+
+
 def test_vector_index_reads_only_probed_partitions(spark):
     rng = np.random.default_rng(5)
     rows = [(f"c{i}", None, None, None, None, None, "x", rng.normal(size=4).tolist()) for i in range(40)]
@@ -60,5 +66,5 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = plan_of(search.filter_chunks(read_table(spark, tables, "index_chunks"),
                                         read_table(spark, tables, "search_requests")))
     schemas = [line for line in plan.splitlines() if "ReadSchema:" in line]
-    assert len(schemas) == 3
+    assert len(schemas) == 2
     assert not any("embedding" in line or "loaded_at" in line for line in schemas)
