@@ -41,6 +41,13 @@ def test_top_k_is_cut_before_the_shuffle(spark, tables):
     assert any(i > e for i in limits for e in exchanges)
 
 
+def test_keyword_search_hands_no_arrays_to_python(spark, tables):
+    chunks, requests = read_table(spark, tables, "index_chunks"), read_table(spark, tables, "search_requests")
+    found = search.bm25_candidates(search.build_keyword_index(chunks), chunks, search.requests_of(requests, "keyword"), filtered=True)
+    scored = found._jdf.queryExecution().analyzed().children().head().output()
+    assert {scored.apply(i).dataType().typeName() for i in range(scored.size())} == {"integer", "boolean", "string", "double", "long"}
+
+
 def test_filtered_pairs_are_not_shuffled(spark, tables):
     plan = plan_of(search.filter_chunks(read_table(spark, tables, "index_chunks"), read_table(spark, tables, "search_requests")), "simple")
     assert plan.count("Join") == 1
