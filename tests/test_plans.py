@@ -48,6 +48,11 @@ def test_keyword_search_hands_no_arrays_to_python(spark, tables):
     assert {scored.apply(i).dataType().typeName() for i in range(scored.size())} == {"integer", "boolean", "string", "double", "long"}
 
 
+def test_serving_searches_once(spark, tables):
+    plan = plan_of(jobs.serve_search_requests(spark, tables), "simple")
+    assert "MapInArrow" not in plan  # the rows that both searches found are read back, for direct and for fused answers
+
+
 def test_filtered_pairs_are_not_shuffled(spark, tables):
     plan = plan_of(search.filter_chunks(read_table(spark, tables, "index_chunks"), read_table(spark, tables, "search_requests")), "simple")
     assert plan.count("Join") == 1
