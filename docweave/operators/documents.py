@@ -26,7 +26,7 @@ def assembled_content(df: DataFrame, fields=CONTENT_FIELDS):
     cleaned fields are joined with a newline, invalid fields skipped, and the
     result stripped. A valid field that cleans to nothing keeps its place.
     """
-    parts = [F.when(null_invalid(_field(df, f)).isNotNull(), clean_text(null_invalid(_field(df, f)))) for f in fields]
+    parts = [clean_text(null_invalid(_field(df, f))) for f in fields]
     return strip_ws(F.concat_ws("\n", *parts))
 
 

@@ -25,6 +25,11 @@ def test_html_is_parsed_once_per_field(spark, tables):
     assert "ReadSchema: struct<file_path:string,row_num:bigint,name:string," in plan
 
 
+def test_page_texts_are_cleaned_without_regular_expressions(spark, tables):
+    plan = plan_of(serp_documents(read_table(spark, tables, "serp_rows")))
+    assert "regexp_replace" not in plan  # each would copy every page once more
+
+
 def test_word_chunking_stays_in_the_jvm(spark, tables):
     docs = read_table(spark, tables, "documents").select("doc_id", F.col("text").alias("content"))
     plan = plan_of(chunk_words(docs))
