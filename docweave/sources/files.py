@@ -15,6 +15,7 @@ import codecs
 import csv
 import io
 import sys
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.config import CONTENT_FIELDS, METADATA_FIELDS, NULL_TOKENS
+from docweave.functions.batches import SLICE_ROWS, slices
 from docweave.functions.text import WS, strip_ws
 
 EXTENSIONS = (".csv", ".txt")
@@ -175,31 +177,27 @@ def parse_csv_files(files: DataFrame, columns=SERP_COLUMNS) -> DataFrame:
     Columns: path, row_num, the wanted columns, problem. A good record has a
     null problem. A malformed record has its row_num and the problem. A file
     that decodes neither as UTF-8 nor as UTF-16 gives one row with row_num -1
-    and problem 'undecodable_csv'.
+    and problem 'undecodable_csv'. Files are parsed one after the other, and
+    their records handed on a few at a time.
     """
     schema = _csv_schema(columns)
-    names = [f.name for f in schema.fields]
+    arrow = pa.schema([pa.field(f.name, pa.int64() if f.name == "row_num" else pa.string()) for f in schema.fields])
+    blank = [None] * len(columns)
+
+    def records(batches):
+        for file in slices(batches, 1):
+            path, data = (file.column(name)[0].as_py() for name in ("path", "content"))
+            text = decode_csv_bytes(data or b"")
+            if text is None:
+                yield path, -1, *blank, "undecodable_csv"
+                continue
+            for row_num, values, problem in parse_csv_text(text, columns):
+                yield path, row_num, *(values or blank), problem
 
     def run(batches):
-        for batch in batches:
-            out = {n: [] for n in names}
-
-            def add(path, row_num, values, problem):
-                out["path"].append(path)
-                out["row_num"].append(row_num)
-                for c, v in zip(columns, values or [None] * len(columns)):
-                    out[c].append(v)
-                out["problem"].append(problem)
-
-            for path, data in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                text = decode_csv_bytes(data or b"")
-                if text is None:
-                    add(path, -1, None, "undecodable_csv")
-                    continue
-                for row_num, values, problem in parse_csv_text(text, columns):
-                    add(path, row_num, values, problem)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [pa.field(n, pa.int64() if n == "row_num" else pa.string()) for n in names]))
+        rows = records(batches)
+        while part := list(islice(rows, SLICE_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*part), arrow.types)], schema=arrow)
 
     return files.select("path", "content").mapInArrow(run, schema)
 

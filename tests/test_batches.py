@@ -2,8 +2,9 @@ import tracemalloc
 
 import pyarrow as pa
 
-from docweave.functions.batches import map_values, slices
+from docweave.functions.batches import SLICE_ROWS, map_values, slices
 from docweave.functions.text import html_to_text, strip_html
+from docweave.sources.files import parse_csv_files
 
 
 def test_a_batch_is_never_held_as_python_objects_as_a_whole():
@@ -25,3 +26,22 @@ def test_slices_keep_every_row_in_order():
 def test_values_are_mapped_and_nulls_stay():
     assert map_values(len, pa.array(["a", None, "bcd"]), pa.int64(), rows=2).to_pylist() == [1, None, 3]
     assert map_values(len, pa.array([], pa.string()), pa.int64()).to_pylist() == []
+
+
+class _Files:
+    """Stands for a frame of files and gives back the function that is to run on its batches."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_records_of_a_large_csv_file_are_handed_on_a_few_at_a_time():
+    text = "name\n" + "".join(f"company {n}\n" for n in range(1_000))  # made-up records
+    files = pa.record_batch({"path": ["a.csv", "b.csv"], "content": [text.encode(), b"\xff\xff\xff"]})
+    parts = list(parse_csv_files(_Files(), ("name",))([files]))
+    assert max(part.num_rows for part in parts) <= SLICE_ROWS
+    rows = [tuple(row.values()) for part in parts for row in part.to_pylist()]
+    assert rows == [("a.csv", n, f"company {n}", None) for n in range(1_000)] + [("b.csv", -1, None, "undecodable_csv")]
