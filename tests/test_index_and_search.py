@@ -358,3 +358,10 @@ def test_a_common_term_gives_no_more_rows_than_the_best_of_each_block(spark):
     # The shortest texts win, ties go by id: every 7th chunk, and of these every odd one where a filter asks for English.
     best = ["c0000", "c0007", "c0014", "c0021"]
     assert [r.id for r in found] == best + ["c0007", "c0021", "c0035", "c0049"] + best
+
+
+def test_blocks_of_chunks_grow_before_there_are_more_than_cores(spark):
+    rows, _, chunks, req = _vector_fixture(spark)
+    asked = req.filter("request_id = 3").withColumn("k", F.lit(2))
+    found = search.bm25_candidates(search.build_keyword_index(chunks), chunks, asked, chunk_block=1).count()
+    assert 2 <= found <= 2 * spark.sparkContext.defaultParallelism < len(rows)
