@@ -365,3 +365,13 @@ def test_blocks_of_chunks_grow_before_there_are_more_than_cores(spark):
     asked = req.filter("request_id = 3").withColumn("k", F.lit(2))
     found = search.bm25_candidates(search.build_keyword_index(chunks), chunks, asked, chunk_block=1).count()
     assert 2 <= found <= 2 * spark.sparkContext.defaultParallelism < len(rows)
+
+
+def test_only_the_best_of_all_chunks_of_a_task_leave_it(spark):
+    rows, _, chunks, req = _vector_fixture(spark)
+    copies = _chunks(spark, [(f"copy{n}", *rows[7][1:]) for n in range(30)])
+    together = chunks.unionByName(copies).repartition(1)
+    asked = req.withColumn("query_vector", F.lit(rows[7][7]).cast("array<float>")).filter("k = 5")
+    found = search.vector_candidates(together, asked, chunk_block=4)
+    assert sorted(r.id for r in found.collect()) == ["c007", "copy0", "copy1", "copy10", "copy11"]
+    assert search.vector_candidates(chunks.repartition(20), asked).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
