@@ -4,6 +4,7 @@ import pyarrow as pa
 
 from docweave.functions.batches import SLICE_ROWS, map_values, slices
 from docweave.functions.text import html_to_text, strip_html
+from docweave.functions.tokens import bpe_encode
 from docweave.sources.files import parse_csv_files
 
 
@@ -45,3 +46,23 @@ def test_records_of_a_large_csv_file_are_handed_on_a_few_at_a_time():
     assert max(part.num_rows for part in parts) <= SLICE_ROWS
     rows = [tuple(row.values()) for part in parts for row in part.to_pylist()]
     assert rows == [("a.csv", n, f"company {n}", None) for n in range(1_000)] + [("b.csv", -1, None, "undecodable_csv")]
+
+
+class _Letters:
+    """Stands for a tokenizer: every letter is a token."""
+
+    def load(self):
+        return self
+
+    def encode_ordinary(self, text):
+        return [ord(letter) for letter in text]
+
+    def decode(self, tokens):
+        return "".join(map(chr, tokens))
+
+
+def test_token_ids_are_handed_on_a_few_rows_at_a_time():
+    texts = pa.array([None, "", *map(str, range(1_000))])
+    parts = list(bpe_encode(_Letters()).func(iter([texts, texts])))
+    assert max(map(len, parts)) <= SLICE_ROWS
+    assert pa.concat_arrays(parts).to_pylist() == 2 * [None, [], *([ord(letter) for letter in str(n)] for n in range(1_000))]
