@@ -4,7 +4,7 @@ import pyarrow as pa
 
 from docweave.functions.batches import SLICE_ROWS, map_values, slices
 from docweave.functions.text import html_to_text, strip_html
-from docweave.functions.tokens import bpe_encode
+from docweave.functions.tokens import bpe_decode, bpe_encode
 from docweave.sources.files import parse_csv_files
 
 
@@ -66,3 +66,11 @@ def test_token_ids_are_handed_on_a_few_rows_at_a_time():
     parts = list(bpe_encode(_Letters()).func(iter([texts, texts])))
     assert max(map(len, parts)) <= SLICE_ROWS
     assert pa.concat_arrays(parts).to_pylist() == 2 * [None, [], *([ord(letter) for letter in str(n)] for n in range(1_000))]
+
+
+def test_decoded_windows_are_handed_on_a_few_rows_at_a_time():
+    words = [None, "", *map(str, range(1_000))]
+    tokens = pa.array([word if word is None else [ord(letter) for letter in word] for word in words], pa.list_(pa.int32()))
+    parts = list(bpe_decode(_Letters()).func(iter([tokens, tokens])))
+    assert max(map(len, parts)) <= SLICE_ROWS
+    assert pa.concat_arrays(parts).to_pylist() == 2 * words
